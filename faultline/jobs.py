@@ -14,7 +14,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultline.operators import conform, fact, questions
+from faultline.operators import conform, dimensions, fact, quality, questions, sensors, timeseries
 from faultline.sources import equipment_json, landed, sensor_csv
 
 
@@ -180,3 +180,166 @@ def failures_by_level(spark: SparkSession, folder: str) -> DataFrame:
 def failure_pivot_group_by_level(spark: SparkSession, folder: str) -> DataFrame:
     """Failures per group split into error, warning, critical and other."""
     return questions.failure_pivot_group_by_level(Landed(spark, folder).counts("level"))
+
+
+# Failures over time ----------------------------------------------------------------------------
+
+
+def _timed_counts(src: Landed, *keys: str) -> DataFrame:
+    return src.counts(*keys, log=timeseries.with_time_keys(src.log))
+
+
+def daily_failures_by_equipment(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures per equipment per UTC day."""
+    return timeseries.daily_failures_by_equipment(_timed_counts(Landed(spark, folder), "date"))
+
+
+def monthly_failures_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures per group per calendar month."""
+    return timeseries.monthly_failures_by_group(_timed_counts(Landed(spark, folder), "year", "month"))
+
+
+def month_over_month_change_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly failures per group against the previous calendar month."""
+    monthly = timeseries.monthly_failures_by_group(_timed_counts(Landed(spark, folder), "year", "month"))
+    return timeseries.month_over_month_change_by_group(monthly)
+
+
+def failures_by_hour_of_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures per UTC hour of day and their share."""
+    return timeseries.failures_by_hour_of_day(_timed_counts(Landed(spark, folder), "hour"))
+
+
+def cumulative_failures_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Running total of failures per group by UTC day."""
+    return timeseries.cumulative_failures_by_group(_timed_counts(Landed(spark, folder), "date"))
+
+
+def rolling_7day_failures_by_equipment(spark: SparkSession, folder: str) -> DataFrame:
+    """Each equipment's failures over the seven days ending on each day it failed."""
+    daily = timeseries.daily_failures_by_equipment(_timed_counts(Landed(spark, folder), "date"))
+    return timeseries.rolling_7day_failures_by_equipment(daily)
+
+
+DEFAULT_RANGE = (dt.date(2023, 3, 1), dt.date(2023, 3, 31))
+
+
+def failures_in_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures per sensor of each equipment in March 2023 (inclusive UTC dates)."""
+    src = Landed(spark, folder)
+    in_range = timeseries.in_date_range(src.log, *DEFAULT_RANGE)
+    return questions.failures_by_sensor(src.counts(log=in_range))
+
+
+def equipment_failure_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every failure of the top equipment, in time order."""
+    src = Landed(spark, folder)
+    top = questions.top_equipment(src.counts()).collect()
+    if not top:
+        return fact.build_fact(src.log, src.sensor_map, src.equipment).limit(0).select(
+            "equipment_group_name", "equipment_name", "sensor_id", "timestamp", "level"
+        )
+    return timeseries.failure_history(fact.build_fact(src.log, src.sensor_map, src.equipment), top[0]["equipment_name"])
+
+
+# Per-sensor reports ----------------------------------------------------------------------------
+
+
+def first_last_failure_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's first and last failure time, lines and levels."""
+    return sensors.first_last_failure_by_sensor(Landed(spark, folder).log)
+
+
+def latest_reading_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's latest failure line with its readings."""
+    parsed = conform.parse_log(Landed(spark, folder).failure_log, keep=("file_name", "line_no"))
+    return sensors.latest_reading_by_sensor(parsed)
+
+
+def top_k_sensors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten sensors with the most failure lines."""
+    return sensors.top_k_sensors(Landed(spark, folder).log, k=10)
+
+
+def mean_gap_between_failures_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and largest time between consecutive failure lines of each sensor."""
+    return sensors.mean_gap_between_failures_by_sensor(Landed(spark, folder).log)
+
+
+def failure_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's failure lines grouped into episodes split by 30-minute quiet gaps."""
+    return sensors.failure_episodes(Landed(spark, folder).log)
+
+
+def sensor_failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive UTC days with failures per sensor."""
+    return sensors.sensor_failure_streaks(Landed(spark, folder).log)
+
+
+def unmapped_sensors(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors that write failure lines but that no map lists."""
+    src = Landed(spark, folder)
+    return sensors.unmapped_sensors(src.log, src.sensor_map)
+
+
+# Data quality ----------------------------------------------------------------------------------
+
+
+def log_file_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed log file: lines, blanks, parse failures and time range."""
+    return quality.log_file_profile(Landed(spark, folder).failure_log)
+
+
+def repeated_log_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Log rows landed more than once."""
+    return quality.repeated_log_rows(Landed(spark, folder).failure_log)
+
+
+def duplicate_failure_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Identical line texts found at several places."""
+    return quality.duplicate_failure_lines(Landed(spark, folder).failure_log)
+
+
+def late_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file, lines older than data landed before it."""
+    return quality.late_log_lines(Landed(spark, folder).failure_log)
+
+
+def rejected_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines without a usable time, level or sensor."""
+    return quality.rejected_log_lines(Landed(spark, folder).failure_log)
+
+
+# Dimension checks ------------------------------------------------------------------------------
+
+
+def conflicting_sensor_mappings(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors mapped to more than one equipment."""
+    return dimensions.conflicting_sensor_mappings(Landed(spark, folder).sensor_map)
+
+
+def duplicate_equipment_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Equipment ids in more than one register record."""
+    return dimensions.duplicate_equipment_ids(Landed(spark, folder).equipment)
+
+
+def equipment_name_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Names used by more than one equipment id."""
+    return dimensions.equipment_name_collisions(Landed(spark, folder).equipment)
+
+
+def unknown_equipment_in_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Map equipment ids that no register lists."""
+    src = Landed(spark, folder)
+    return dimensions.unknown_equipment_in_map(src.sensor_map, src.equipment)
+
+
+def idle_equipment(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered equipment with no failure line."""
+    src = Landed(spark, folder)
+    return dimensions.idle_equipment(src.log, src.sensor_map, src.equipment)
+
+
+def shared_sensor_equipment_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Equipment clusters linked through shared sensors."""
+    return dimensions.shared_sensor_equipment_clusters(Landed(spark, folder).sensor_map)

@@ -12,7 +12,7 @@ import os
 import pytest
 
 from faultline import jobs
-from faultline.operators import conform, fact, questions
+from faultline.operators import conform, dimensions, fact, quality, questions, sensors, timeseries
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -39,9 +39,39 @@ CASES = {
     "median_failures_by_group": (jobs.median_failures_by_group, questions.MEDIAN_FAILURES_BY_GROUP_SQL),
     "failures_by_level": (jobs.failures_by_level, questions.FAILURES_BY_LEVEL_SQL),
     "failure_pivot_group_by_level": (jobs.failure_pivot_group_by_level, questions.FAILURE_PIVOT_GROUP_BY_LEVEL_SQL),
+    "daily_failures_by_equipment": (jobs.daily_failures_by_equipment, timeseries.DAILY_FAILURES_BY_EQUIPMENT_SQL),
+    "monthly_failures_by_group": (jobs.monthly_failures_by_group, timeseries.MONTHLY_FAILURES_BY_GROUP_SQL),
+    "month_over_month_change_by_group": (
+        jobs.month_over_month_change_by_group, timeseries.MONTH_OVER_MONTH_CHANGE_BY_GROUP_SQL),
+    "failures_by_hour_of_day": (jobs.failures_by_hour_of_day, timeseries.FAILURES_BY_HOUR_OF_DAY_SQL),
+    "cumulative_failures_by_group": (jobs.cumulative_failures_by_group, timeseries.CUMULATIVE_FAILURES_BY_GROUP_SQL),
+    "rolling_7day_failures_by_equipment": (
+        jobs.rolling_7day_failures_by_equipment, timeseries.ROLLING_7DAY_FAILURES_BY_EQUIPMENT_SQL),
+    "failures_in_date_range": (jobs.failures_in_date_range, timeseries.FAILURES_IN_DATE_RANGE_SQL),
+    "equipment_failure_history": (jobs.equipment_failure_history, timeseries.EQUIPMENT_FAILURE_HISTORY_SQL),
+    "first_last_failure_by_sensor": (jobs.first_last_failure_by_sensor, sensors.FIRST_LAST_FAILURE_BY_SENSOR_SQL),
+    "latest_reading_by_sensor": (jobs.latest_reading_by_sensor, sensors.LATEST_READING_BY_SENSOR_SQL),
+    "top_k_sensors": (jobs.top_k_sensors, sensors.TOP_K_SENSORS_SQL),
+    "mean_gap_between_failures_by_sensor": (
+        jobs.mean_gap_between_failures_by_sensor, sensors.MEAN_GAP_BETWEEN_FAILURES_BY_SENSOR_SQL),
+    "failure_episodes": (jobs.failure_episodes, sensors.FAILURE_EPISODES_SQL),
+    "sensor_failure_streaks": (jobs.sensor_failure_streaks, sensors.SENSOR_FAILURE_STREAKS_SQL),
+    "unmapped_sensors": (jobs.unmapped_sensors, dimensions.UNMAPPED_SENSORS_SQL),
+    "log_file_profile": (jobs.log_file_profile, quality.LOG_FILE_PROFILE_SQL),
+    "repeated_log_rows": (jobs.repeated_log_rows, quality.REPEATED_LOG_ROWS_SQL),
+    "duplicate_failure_lines": (jobs.duplicate_failure_lines, quality.DUPLICATE_FAILURE_LINES_SQL),
+    "late_log_lines": (jobs.late_log_lines, quality.LATE_LOG_LINES_SQL),
+    "rejected_log_lines": (jobs.rejected_log_lines, quality.REJECTED_LOG_LINES_SQL),
+    "conflicting_sensor_mappings": (jobs.conflicting_sensor_mappings, dimensions.CONFLICTING_SENSOR_MAPPINGS_SQL),
+    "duplicate_equipment_ids": (jobs.duplicate_equipment_ids, dimensions.DUPLICATE_EQUIPMENT_IDS_SQL),
+    "equipment_name_collisions": (jobs.equipment_name_collisions, dimensions.EQUIPMENT_NAME_COLLISIONS_SQL),
+    "unknown_equipment_in_map": (jobs.unknown_equipment_in_map, dimensions.UNKNOWN_EQUIPMENT_IN_MAP_SQL),
+    "idle_equipment": (jobs.idle_equipment, dimensions.IDLE_EQUIPMENT_SQL),
+    "shared_sensor_equipment_clusters": (
+        jobs.shared_sensor_equipment_clusters, dimensions.SHARED_SENSOR_EQUIPMENT_CLUSTERS_SQL),
 }
 
-ORDERED = {"average_failures_by_group"}
+ORDERED = {"average_failures_by_group", "top_k_sensors"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
