@@ -15,6 +15,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from faultline.operators import conform, dimensions, fact, quality, questions, sensors, timeseries
+from faultline.plans import incremental, ingest, lake, refresh
+from faultline.schemas import FACT_COLUMNS, RAW_EQUIPMENT, RAW_LOG, RAW_SENSOR_MAP
+from faultline.session import scratch_dir
 from faultline.sources import equipment_json, landed, sensor_csv
 
 
@@ -343,3 +346,95 @@ def idle_equipment(spark: SparkSession, folder: str) -> DataFrame:
 def shared_sensor_equipment_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Equipment clusters linked through shared sensors."""
     return dimensions.shared_sensor_equipment_clusters(Landed(spark, folder).sensor_map)
+
+
+# Lake jobs (they write below the session's checkpoint folder and return what they wrote) ---------
+
+
+def ingest_failure_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse every landed line into the date-partitioned raw log; returns the raw log."""
+    dst = scratch_dir(spark, "raw-log")
+    ingest.ingest_failure_log(Landed(spark, folder).failure_log, dst)
+    return lake.read_table(spark, dst, RAW_LOG)
+
+
+def date_partitioned_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the typed log by year, month and day and read it back."""
+    src = Landed(spark, folder)
+    dst = scratch_dir(spark, "raw-log-roundtrip")
+    ingest.ingest_failure_log(src.failure_log, dst)
+    return lake.read_table(spark, dst, RAW_LOG)
+
+
+def ingest_sensor_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Type every landed CSV row into the raw sensor map; returns it."""
+    dst = scratch_dir(spark, "raw-sensor-map")
+    ingest.ingest_sensor_map(Landed(spark, folder).sensor_map_files, dst)
+    return lake.read_table(spark, dst, RAW_SENSOR_MAP)
+
+
+def ingest_equipment(spark: SparkSession, folder: str) -> DataFrame:
+    """Type every object of every valid register into the raw equipment table; returns it."""
+    dst = scratch_dir(spark, "raw-equipment")
+    ingest.ingest_equipment(Landed(spark, folder).equipment_files, dst, dst + "-rejects")
+    return lake.read_table(spark, dst, RAW_EQUIPMENT)
+
+
+def build_failure_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and publish the fact (group / name / sensor folders); returns the published fact."""
+    src = Landed(spark, folder)
+    root = scratch_dir(spark, "prepared-fact")
+    ingest.publish_fact(src.log, src.sensor_map, src.equipment, root, hot=src.hot_sensors())
+    return lake.read_published(spark, root)
+
+
+def prepared_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the fact in the three-level layout and read the latest version back."""
+    src = Landed(spark, folder)
+    root = scratch_dir(spark, "prepared-roundtrip")
+    ingest.publish_fact(src.log, src.sensor_map, src.equipment, root, hot=src.hot_sensors())
+    return lake.read_published(spark, root)
+
+
+def preview_fact(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """A few fact rows for a quick look (any rows)."""
+    src = Landed(spark, folder)
+    return fact.build_fact(src.log, src.sensor_map, src.equipment).limit(n)
+
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Three ingests, the fact publish and the four written answers; returns the published fact."""
+    src = Landed(spark, folder)
+    root = scratch_dir(spark, "lake")
+    return refresh.full_refresh(spark, src.failure_log, src.sensor_map_files, src.equipment_files, root)
+
+
+def failure_log_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the lake, then answer the four questions in SQL over the published fact's view."""
+    src = Landed(spark, folder)
+    root = scratch_dir(spark, "lake")
+    refresh.full_refresh(spark, src.failure_log, src.sensor_map_files, src.equipment_files, root)
+    return refresh.failure_log_analysis(spark, refresh.LakeLayout(root).fact)
+
+
+def ingest_new_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the landed files in two incremental runs (oldest half first, then the rest)."""
+    src = Landed(spark, folder)
+    root = scratch_dir(spark, "raw-log-incremental")
+    files = src.failure_log.select("file_name").distinct().count()
+    incremental.ingest_new_log_files(src.failure_log, root, max_files=max(1, files // 2))
+    incremental.ingest_new_log_files(src.failure_log, root)
+    incremental.ingest_new_log_files(src.failure_log, root)  # nothing left: a no-op
+    return incremental.read_incremental_log(spark, root)
+
+
+def upsert_equipment(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every landed register into an empty equipment table; returns the current records."""
+    root = scratch_dir(spark, "equipment-current")
+    return incremental.upsert_equipment(Landed(spark, folder).equipment_files, root)
+
+
+def current_sensor_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every landed sensor map into an empty mapping table; returns the current mapping."""
+    root = scratch_dir(spark, "sensor-map-current")
+    return incremental.current_sensor_map(Landed(spark, folder).sensor_map_files, root)

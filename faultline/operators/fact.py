@@ -76,6 +76,15 @@ def hot_sensors(landed_log: DataFrame, share: float = HOT_SHARE, fraction: float
     return sorted(r["sensor_id"] for r in hot.select("sensor_id").limit(int(1 / share) + 1).collect())
 
 
+def hot_sensor_ids(log: DataFrame, share: float = HOT_SHARE, fraction: float = HOT_SAMPLE_FRACTION,
+                   seed: int = 17) -> list[int]:
+    """Like :func:`hot_sensors`, for typed log rows (for instance the raw log read from the lake)."""
+    threshold = max(1.0, share * fraction * log.count())
+    sample = log.select("sensor_id").sample(fraction=fraction, seed=seed).where(F.col("sensor_id").isNotNull())
+    hot = sample.groupBy("sensor_id").count().where(F.col("count") >= threshold)
+    return sorted(r["sensor_id"] for r in hot.select("sensor_id").limit(int(1 / share) + 1).collect())
+
+
 def join_sensor_dimension(rows: DataFrame, dimension: DataFrame, hot: Sequence[int] = ()) -> DataFrame:
     """Left join of log rows to the sensor dimension on ``sensor_id``, splitting out hot sensors.
 

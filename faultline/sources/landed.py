@@ -21,9 +21,20 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
-def failure_log(spark: SparkSession, folder: str) -> DataFrame:
+def spread(df: DataFrame, keys: tuple[str, ...], min_partitions: int | None = None) -> DataFrame:
+    """Hash-distribute rows over at least the session's default parallelism when the input
+    arrives in fewer splits than that (a few large files with one row group each), so parsing
+    uses every core. Inputs that already split into many tasks are returned unchanged."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)
+
+
+def failure_log(spark: SparkSession, folder: str, spread_input: bool = True) -> DataFrame:
     """file_name, line_no, line, landed_at: one row per landed log line."""
-    return read_landed(spark, folder, FAILURE_LOG)
+    df = read_landed(spark, folder, FAILURE_LOG)
+    return spread(df, ("file_name", "line_no")) if spread_input else df
 
 
 def sensor_map_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,13 +37,17 @@ def read_sensor_map_csv(files: DataFrame) -> DataFrame:
     file's landed_at. Blank lines are skipped; repeated header lines and exact repeats stay.
     """
     lines = F.split(F.regexp_replace(F.col("content"), "^" + BYTE_ORDER_MARK, ""), "\n")
-    header = F.transform(F.split(_without_cr(F.get(lines, 0)), ","), lambda name: unquote(strip_white_space(name)))
-    exploded = files.select(
+    header = F.transform(F.split(_without_cr(F.get(F.col("_lines"), 0)), ","), lambda name: unquote(strip_white_space(name)))
+    # Split each file and find its two columns once, before one row per line is produced.
+    per_file = files.select("file_name", "landed_at", lines.alias("_lines")).select(
         "file_name",
         "landed_at",
+        "_lines",
         F.array_position(header, "equipment_id").cast("int").alias("_equipment_at"),
         F.array_position(header, "sensor_id").cast("int").alias("_sensor_at"),
-        F.posexplode(lines).alias("_pos", "_raw"),
+    )
+    exploded = per_file.select(
+        "file_name", "landed_at", "_equipment_at", "_sensor_at", F.posexplode("_lines").alias("_pos", "_raw")
     )
     body = exploded.where(F.col("_pos") >= 1).withColumn("_line", _without_cr(F.col("_raw")))
     body = body.where(~F.col("_line").rlike(r"^\s*$"))
