@@ -1,7 +1,6 @@
 """Column expressions used by the operators."""
 
 from faultline.functions.logline import (
-    date_part_of_text,
     level_text,
     normalize_dates,
     parse_utc_timestamp,
@@ -14,7 +13,6 @@ from faultline.functions.logline import (
 from faultline.functions.timeparts import epoch_seconds, floor_seconds, month_index, utc_date, utc_hour
 
 __all__ = [
-    "date_part_of_text",
     "epoch_seconds",
     "floor_seconds",
     "level_text",

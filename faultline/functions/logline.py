@@ -57,38 +57,21 @@ def reading_text(line: Column, label: str) -> Column:
 
     ``71e1`` gives ``71``; ``+5`` and ``err`` give ``''``.
     """
-    after_label = F.get(F.split(line, label + "\t", 2), 1)
-    return F.coalesce(F.regexp_extract(after_label, READING_VALUE, 1), F.lit(""))
+    marker = label + "\t"
+    at = F.instr(line, marker)
+    after_label = F.substr(line, at + len(marker))
+    return F.when(at > 0, F.regexp_extract(after_label, READING_VALUE, 1)).otherwise(F.lit(""))
 
 
 def parse_utc_timestamp(text: Column) -> Column:
     """Parse validated time text as a UTC instant, independent of the session time zone.
 
     NULL unless the text is a real calendar date ``y-M-d`` with an optional ``H:m:s[.ffffff]``
-    (hours < 24, minutes and seconds < 60).
+    (hours < 24, minutes and seconds < 60). The text is cast with an explicit ``Z`` zone, so the
+    session time zone plays no part.
     """
-    parts = F.split(text, "[-: ]")
-    seconds = F.coalesce(F.get(parts, 5).try_cast("decimal(8,6)"), F.lit(0).cast("decimal(8,6)"))
-    made = F.call_function(
-        "try_make_timestamp",
-        F.get(parts, 0).try_cast("int"),
-        F.get(parts, 1).try_cast("int"),
-        F.get(parts, 2).try_cast("int"),
-        F.coalesce(F.get(parts, 3).try_cast("int"), F.lit(0)),
-        F.coalesce(F.get(parts, 4).try_cast("int"), F.lit(0)),
-        seconds,
-        F.lit("UTC"),
-    )
-    return F.when(text.rlike(TIME_TEXT) & (seconds < 60), made)
-
-
-def date_part_of_text(text: Column, index: int, ts: Column) -> Column:
-    """Year (0), month (1) or day (2) of validated time text, NULL where the timestamp is NULL.
-
-    Taken from the text rather than from the instant, so it is the UTC calendar date whatever
-    the session time zone.
-    """
-    return F.when(ts.isNotNull(), F.get(F.split(text, "[-: ]"), index).try_cast("int"))
+    with_time = F.when(text.contains(":"), text).otherwise(F.concat(text, F.lit(" 00:00:00")))
+    return F.when(text.rlike(TIME_TEXT), F.concat(with_time, F.lit("Z")).try_cast("timestamp"))
 
 
 def strict_int(text: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions import logline as L
+from faultline.functions.timeparts import utc_date
 from faultline.schemas import RAW_LOG_COLUMNS
 from faultline.sources.equipment_json import read_equipment_json, typed_equipment_id
 from faultline.sources.sensor_csv import read_sensor_map_csv, typed_id
@@ -44,22 +45,26 @@ def log_fields(landed_log: DataFrame, keep: Sequence[str] = ("file_name", "line_
 
 def type_log_fields(fields: DataFrame, keep: Sequence[str] = (), at: dt.datetime | None = None) -> DataFrame:
     """Cast the five text fields and add the UTC date parts and ``ts_load``."""
-    ts = L.parse_utc_timestamp(F.col("timestamp"))
     typed = fields.select(
         *keep,
-        ts.alias("timestamp"),
+        L.parse_utc_timestamp(F.col("timestamp")).alias("timestamp"),
         F.col("level"),
         F.when(F.col("sensor_id") != "", F.col("sensor_id").try_cast("int")).alias("sensor_id"),
         L.reading_value(F.col("temperature")).alias("temperature"),
         L.reading_value(F.col("vibration")).alias("vibration"),
-        F.col("timestamp").alias("_time_text"),
     )
-    parts = [
-        L.date_part_of_text(F.col("_time_text"), i, F.col("timestamp")).alias(name)
-        for i, name in enumerate(("year", "month", "day"))
-    ]
+    day = utc_date(F.col("timestamp"))
     return typed.select(
-        *keep, "timestamp", "level", "sensor_id", "temperature", "vibration", *parts, load_time(at).alias("ts_load")
+        *keep,
+        "timestamp",
+        "level",
+        "sensor_id",
+        "temperature",
+        "vibration",
+        F.year(day).alias("year"),
+        F.month(day).alias("month"),
+        F.dayofmonth(day).alias("day"),
+        load_time(at).alias("ts_load"),
     )
 
 

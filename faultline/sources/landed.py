@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faultline.session import checkpoint_root
+
 FAILURE_LOG = "failure_log"
 SENSOR_MAP_FILES = "sensor_map_files"
 EQUIPMENT_FILES = "equipment_files"
@@ -24,11 +26,17 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def spread(df: DataFrame, keys: tuple[str, ...], min_partitions: int | None = None) -> DataFrame:
     """Hash-distribute rows over at least the session's default parallelism when the input
     arrives in fewer splits than that (a few large files with one row group each), so parsing
-    uses every core. Inputs that already split into many tasks are returned unchanged."""
+    uses every core. Inputs that already split into many tasks are returned unchanged.
+
+    The redistributed rows are checkpointed to the shared checkpoint folder: without that
+    boundary the optimizer would move filters on parsed fields (which carry the parsing work)
+    below the redistribution, back into the few scan tasks.
+    """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, *keys)
+    checkpoint_root(df.sparkSession)
+    return df.repartition(target, *keys).checkpoint(eager=True)
 
 
 def failure_log(spark: SparkSession, folder: str, spread_input: bool = True) -> DataFrame:
