@@ -14,7 +14,18 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultline.operators import conform, dimensions, fact, quality, questions, sensors, timeseries
+from faultline.operators import (
+    conform,
+    dimensions,
+    fact,
+    models,
+    quality,
+    questions,
+    readings,
+    sensors,
+    sketches,
+    timeseries,
+)
 from faultline.plans import incremental, ingest, lake, refresh
 from faultline.schemas import FACT_COLUMNS, RAW_EQUIPMENT, RAW_LOG, RAW_SENSOR_MAP
 from faultline.session import scratch_dir
@@ -309,8 +320,10 @@ def late_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_log_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines without a usable time, level or sensor."""
-    return quality.rejected_log_lines(Landed(spark, folder).failure_log)
+    """Lines without a usable time, level or sensor, written to the quarantine table; returns it."""
+    dst = scratch_dir(spark, "quarantine")
+    ingest.quarantine_log_lines(Landed(spark, folder).failure_log, dst)
+    return spark.read.schema("file_name STRING, line_no BIGINT, line STRING, missing STRING").parquet(dst)
 
 
 # Dimension checks ------------------------------------------------------------------------------
@@ -438,3 +451,73 @@ def current_sensor_map(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every landed sensor map into an empty mapping table; returns the current mapping."""
     root = scratch_dir(spark, "sensor-map-current")
     return incremental.current_sensor_map(Landed(spark, folder).sensor_map_files, root)
+
+
+# Approximate answers and samples -----------------------------------------------------------------
+
+
+def approx_distinct_sensors_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct sensors and exact failures per group."""
+    return sketches.approx_distinct_sensors_by_group(Landed(spark, folder).counts())
+
+
+def approx_reading_quantiles_by_equipment(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile temperature per equipment."""
+    src = Landed(spark, folder)
+    rows = fact.enriched_readings(src.log, src.sensor_map, src.equipment, hot=src.hot_sensors())
+    return sketches.approx_reading_quantiles_by_equipment(rows)
+
+
+def approx_top_sensors(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors writing at least 1% of all lines, from one bounded-memory pass."""
+    return sketches.approx_top_sensors(Landed(spark, folder).log)
+
+
+def sample_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """A reproducible 1% sample of landed log rows."""
+    return sketches.sample_rows(landed.failure_log(spark, folder, spread_input=False), fraction=0.01, seed=42)
+
+
+# Readings --------------------------------------------------------------------------------------
+
+
+def reading_stats_by_equipment(spark: SparkSession, folder: str) -> DataFrame:
+    """Temperature and vibration summaries per equipment."""
+    src = Landed(spark, folder)
+    return readings.reading_stats_by_equipment(src.log, src.sensor_map, src.equipment)
+
+
+def top_temperature_readings_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """The three hottest readings of each group, ties included."""
+    src = Landed(spark, folder)
+    rows = fact.enriched_readings(src.log, src.sensor_map, src.equipment, hot=src.hot_sensors())
+    return readings.top_temperature_readings_by_group(rows)
+
+
+def co_failing_equipment_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Equipment pairs of one group failing in the same minute at least twice."""
+    src = Landed(spark, folder)
+    return readings.co_failing_equipment_pairs(src.log, src.sensor_map, src.equipment)
+
+
+# Models ----------------------------------------------------------------------------------------
+
+
+def reading_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How unusual each reading is for its equipment."""
+    src = Landed(spark, folder)
+    rows = fact.enriched_readings(src.log, src.sensor_map, src.equipment, hot=src.hot_sensors())
+    return models.reading_anomaly_scores(rows)
+
+
+def reading_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical failure modes (reading clusters) per group."""
+    src = Landed(spark, folder)
+    rows = fact.enriched_readings(src.log, src.sensor_map, src.equipment, hot=src.hot_sensors())
+    return models.reading_clusters(rows)
+
+
+def failure_forecast_by_equipment(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-day daily failure forecast per equipment."""
+    daily = timeseries.daily_failures_by_equipment(_timed_counts(Landed(spark, folder), "date"))
+    return models.failure_forecast_by_equipment(daily)

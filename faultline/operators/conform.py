@@ -236,6 +236,10 @@ raw_equipment AS (
 
 RAW_TABLE_CTES = RAW_LOG_CTES + "," + RAW_SENSOR_MAP_CTES + "," + RAW_EQUIPMENT_CTES
 
+RAW_LOG_SQL = "WITH " + RAW_LOG_CTES + " SELECT * FROM raw_log"
+RAW_SENSOR_MAP_SQL = "WITH " + RAW_SENSOR_MAP_CTES + " SELECT equipment_id, sensor_id FROM raw_sensor_map"
+RAW_EQUIPMENT_SQL = "WITH " + RAW_EQUIPMENT_CTES + " SELECT equipment_id, name, group_name FROM raw_equipment"
+
 EXTRACT_LOG_FIELDS_SQL = "WITH " + RAW_LOG_CTES + """
 SELECT file_name, line_no, time_text AS "timestamp", level, sensor_text AS sensor_id,
        temperature_text AS temperature, vibration_text AS vibration

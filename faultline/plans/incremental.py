@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from faultline.operators import conform
+from faultline.operators.conform import RAW_EQUIPMENT_CTES, RAW_SENSOR_MAP_CTES
 from faultline.plans import lake
 from faultline.schemas import DATE_PARTITIONS, RAW_LOG, RAW_LOG_COLUMNS
 from faultline.sources.equipment_json import read_equipment_json, typed_equipment_id
@@ -128,3 +129,17 @@ def current_sensor_map(sensor_map_files: DataFrame, table_root: str) -> DataFram
         typed_id(F.col("equipment_id")).alias("equipment_id"),
     ).where(F.col("sensor_id").isNotNull() & F.col("equipment_id").isNotNull())
     return _merge(sensor_map_files.sparkSession, typed, table_root, "sensor_id", ["equipment_id"], SENSOR_STATE)
+
+
+# Reference SQL (DuckDB) for the merged state after all landed files.
+UPSERT_EQUIPMENT_SQL = "WITH " + RAW_EQUIPMENT_CTES + """
+SELECT equipment_id, name, group_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY equipment_id ORDER BY landed_at DESC, file_name DESC, position DESC) AS r
+    FROM raw_equipment WHERE equipment_id IS NOT NULL
+) WHERE r = 1"""
+
+CURRENT_SENSOR_MAP_SQL = "WITH " + RAW_SENSOR_MAP_CTES + """
+SELECT sensor_id, equipment_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY landed_at DESC, file_name DESC, line_number DESC) AS r
+    FROM raw_sensor_map WHERE sensor_id IS NOT NULL AND equipment_id IS NOT NULL
+) WHERE r = 1"""

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-from collections import Counter
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -29,7 +28,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        return round(value, 6) if abs(value) < 1e12 else float(f"{value:.10g}")
+        return value
     if isinstance(value, dt.datetime):
         if value.tzinfo is None:
             value = value.replace(tzinfo=dt.timezone.utc)
@@ -45,21 +44,37 @@ def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def multiset(rows: list[tuple]) -> Counter:
-    return Counter(tuple(_norm(v) for v in row) for row in rows)
+def _sort_key(row: tuple) -> tuple:
+    key = []
+    for v in row:
+        if isinstance(v, float):
+            key.append((1, float(f"{v:.4g}"), ""))
+        elif v is None:
+            key.append((0, 0.0, ""))
+        else:
+            key.append((2, 0.0, repr(v)))
+    return tuple(key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _normalized(rows: list[tuple]) -> list[tuple]:
+    return [tuple(_norm(v) for v in row) for row in rows]
 
 
 def assert_same(df: DataFrame, folder: str, sql: str, ordered: bool = False) -> None:
     s_names, s_rows = spark_rows(df)
     d_names, d_rows = duckdb_rows(folder, sql)
     assert s_names == d_names, (s_names, d_names)
-    if ordered:
-        assert [tuple(_norm(v) for v in r) for r in s_rows] == [tuple(_norm(v) for v in r) for r in d_rows]
-        return
-    left, right = multiset(s_rows), multiset(d_rows)
-    only_spark = left - right
-    only_duck = right - left
-    assert not only_spark and not only_duck, (
-        f"{sum(only_spark.values())} rows only in Spark, e.g. {list(only_spark)[:3]}; "
-        f"{sum(only_duck.values())} only in DuckDB, e.g. {list(only_duck)[:3]}"
-    )
+    left, right = _normalized(s_rows), _normalized(d_rows)
+    assert len(left) == len(right), f"{len(left)} rows from Spark, {len(right)} from DuckDB"
+    if not ordered:
+        left, right = sorted(left, key=_sort_key), sorted(right, key=_sort_key)
+    bad = [(a, b) for a, b in zip(left, right) if not _close(a, b)]
+    assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"

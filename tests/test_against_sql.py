@@ -12,7 +12,8 @@ import os
 import pytest
 
 from faultline import jobs
-from faultline.operators import conform, dimensions, fact, quality, questions, sensors, timeseries
+from faultline.operators import conform, dimensions, fact, quality, questions, readings, sensors, timeseries
+from faultline.plans import incremental
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -69,6 +70,24 @@ CASES = {
     "idle_equipment": (jobs.idle_equipment, dimensions.IDLE_EQUIPMENT_SQL),
     "shared_sensor_equipment_clusters": (
         jobs.shared_sensor_equipment_clusters, dimensions.SHARED_SENSOR_EQUIPMENT_CLUSTERS_SQL),
+    "reading_stats_by_equipment": (jobs.reading_stats_by_equipment, readings.READING_STATS_BY_EQUIPMENT_SQL),
+    "top_temperature_readings_by_group": (
+        jobs.top_temperature_readings_by_group, readings.TOP_TEMPERATURE_READINGS_BY_GROUP_SQL),
+    "co_failing_equipment_pairs": (jobs.co_failing_equipment_pairs, readings.CO_FAILING_EQUIPMENT_PAIRS_SQL),
+    "build_failure_fact": (jobs.build_failure_fact, fact.BUILD_FAILURE_FACT_SQL),
+    "prepared_roundtrip": (jobs.prepared_roundtrip, fact.BUILD_FAILURE_FACT_SQL),
+    "full_refresh": (jobs.full_refresh, fact.BUILD_FAILURE_FACT_SQL),
+    "upsert_equipment": (jobs.upsert_equipment, incremental.UPSERT_EQUIPMENT_SQL),
+    "current_sensor_map": (jobs.current_sensor_map, incremental.CURRENT_SENSOR_MAP_SQL),
+}
+
+# Jobs whose output carries a load time set per run: compared without it.
+WITHOUT_LOAD_TIME = {
+    "ingest_failure_log": (jobs.ingest_failure_log, conform.RAW_LOG_SQL),
+    "date_partitioned_roundtrip": (jobs.date_partitioned_roundtrip, conform.RAW_LOG_SQL),
+    "ingest_new_log_files": (jobs.ingest_new_log_files, conform.RAW_LOG_SQL),
+    "ingest_sensor_map": (jobs.ingest_sensor_map, conform.RAW_SENSOR_MAP_SQL),
+    "ingest_equipment": (jobs.ingest_equipment, conform.RAW_EQUIPMENT_SQL),
 }
 
 ORDERED = {"average_failures_by_group", "top_k_sensors"}
@@ -80,3 +99,14 @@ def test_job_matches_reference_sql(spark, name, folder):
     job, sql = CASES[name]
     path = os.path.join(data_dir(), folder)
     assert_same(job(spark, path), path, sql, ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(WITHOUT_LOAD_TIME))
+def test_lake_job_matches_reference_sql(spark, name, folder):
+    job, sql = WITHOUT_LOAD_TIME[name]
+    path = os.path.join(data_dir(), folder)
+    result = job(spark, path)
+    if name != "ingest_new_log_files":  # one load time per incremental run
+        assert result.select("ts_load").distinct().count() <= 1
+    assert_same(result.drop("ts_load"), path, sql)
