@@ -239,21 +239,32 @@ DEFAULT_RANGE = (dt.date(2023, 3, 1), dt.date(2023, 3, 31))
 
 
 def failures_in_date_range(spark: SparkSession, folder: str) -> DataFrame:
-    """Failures per sensor of each equipment in March 2023 (inclusive UTC dates)."""
+    """Failures per sensor of each equipment in March 2023 (inclusive UTC dates).
+
+    The log is ingested into its date-partitioned raw table first; the range then prunes the
+    partitions, so only the dates in range are read.
+    """
     src = Landed(spark, folder)
-    in_range = timeseries.in_date_range(src.log, *DEFAULT_RANGE)
-    return questions.failures_by_sensor(src.counts(log=in_range))
+    raw_dir = scratch_dir(spark, "raw-log")
+    ingest.ingest_failure_log(src.failure_log, raw_dir)
+    raw = lake.read_table(spark, raw_dir, RAW_LOG)
+    in_range = timeseries.in_date_range(raw, *DEFAULT_RANGE)
+    return questions.failures_by_sensor(fact.fact_counts(in_range, src.sensor_map, src.equipment))
 
 
 def equipment_failure_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Every failure of the top equipment, in time order."""
+    """Every failure of the top equipment, in time order, read from the published fact.
+
+    The fact is published in group / name / sensor folders, so the name filter reads only that
+    equipment's folders.
+    """
     src = Landed(spark, folder)
-    top = questions.top_equipment(src.counts()).collect()
-    if not top:
-        return fact.build_fact(src.log, src.sensor_map, src.equipment).limit(0).select(
-            "equipment_group_name", "equipment_name", "sensor_id", "timestamp", "level"
-        )
-    return timeseries.failure_history(fact.build_fact(src.log, src.sensor_map, src.equipment), top[0]["equipment_name"])
+    root = scratch_dir(spark, "prepared-fact")
+    ingest.publish_fact(src.log, src.sensor_map, src.equipment, root, hot=src.hot_sensors())
+    published = lake.read_published(spark, root)
+    top = questions.top_equipment(fact.counts_of_fact(published)).collect()
+    name = top[0]["equipment_name"] if top else None
+    return timeseries.failure_history(published, name)
 
 
 # Per-sensor reports ----------------------------------------------------------------------------
