@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultline.functions.timeparts import utc_date
 from faultline.operators.conform import RAW_LOG_CTES, parse_log
 
 BLANK = r"^\s*$"
@@ -57,13 +58,22 @@ def late_log_lines(landed_log: DataFrame) -> DataFrame:
     """Per file: the latest event time landed before it (high_water), its lines older than that and
     the largest delay in seconds.
 
-    Work per line stays per line: files are summarised first (one row each), the high water is a
-    running maximum over those summaries, and lines meet their file's high water in a join.
+    Files are summarised first (one row each). The high water of a file is the larger of the
+    newest event time of all earlier landing days (a running maximum over one row per day) and of
+    the files landed earlier on its own day (a window within the day), so no task holds every
+    file. Lines then meet their file's high water in a join.
     """
     parsed = parse_log(landed_log, keep=("file_name", "landed_at"))
     files = parsed.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"), F.max("timestamp").alias("newest"))
-    earlier = Window.orderBy(F.unix_micros("landed_at")).rangeBetween(Window.unboundedPreceding, -1)
-    files = files.withColumn("high_water", F.max("newest").over(earlier))
+    files = files.withColumn("landing_day", utc_date(F.col("landed_at")))
+    days = files.groupBy("landing_day").agg(F.max("newest").alias("day_newest"))
+    before_day = Window.orderBy("landing_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("landing_day", F.max("day_newest").over(before_day).alias("earlier_days"))
+    earlier_same_day = (
+        Window.partitionBy("landing_day").orderBy(F.unix_micros("landed_at")).rangeBetween(Window.unboundedPreceding, -1)
+    )
+    files = files.withColumn("earlier_today", F.max("newest").over(earlier_same_day)).join(days, "landing_day")
+    files = files.withColumn("high_water", F.greatest("earlier_days", "earlier_today"))
     rows = parsed.select("file_name", "timestamp").join(files.select("file_name", "high_water"), "file_name")
     late = F.col("timestamp") < F.col("high_water")
     delay = (F.unix_micros("high_water") - F.unix_micros("timestamp")) / 1e6

@@ -249,3 +249,27 @@ def test_episodes_split_only_after_more_than_thirty_minutes(spark):
     gaps = sensors.mean_gap_between_failures_by_sensor(log).orderBy("sensor_id").collect()
     assert gaps[0]["max_gap_seconds"] == 1801.0 and gaps[0]["timed_lines"] == 4
     assert gaps[1]["max_gap_seconds"] == 120.0
+
+
+def test_late_lines_use_files_landed_strictly_earlier(spark):
+    from faultline.operators import quality
+
+    def line(day, hour):
+        return f"[2022-01-{day:02d} {hour:02d}:00:00]{T}ERROR{T}sensor[1]:{T}(temperature{T}1, vibration{T}2)"
+
+    def at(d, h):
+        return dt.datetime(2022, 2, d, h, tzinfo=UTC)
+
+    # Made-up files: a and d land at the same instant; b lands later that day; c the next day.
+    rows = [("a", 1, line(10, 0), at(1, 10)), ("d", 1, line(2, 0), at(1, 10)),
+            ("b", 1, line(5, 0), at(1, 12)), ("b", 2, line(11, 0), at(1, 12)),
+            ("c", 1, line(8, 0), at(2, 9)), ("c", 2, "junk", at(2, 9))]
+    landed_log = spark.createDataFrame(rows, "file_name STRING, line_no BIGINT, line STRING, landed_at TIMESTAMP")
+    got = {r["file_name"]: (r["high_water"], r["late_lines"], r["max_delay_seconds"])
+           for r in quality.late_log_lines(landed_log).collect()}
+    def hw(d):
+        return dt.datetime(2022, 1, d, tzinfo=UTC)
+
+    assert got["a"] == (None, 0, None) and got["d"] == (None, 0, None)
+    assert (got["b"][0].astimezone(UTC), got["b"][1], got["b"][2]) == (hw(10), 1, 5 * 86400.0)
+    assert (got["c"][0].astimezone(UTC), got["c"][1], got["c"][2]) == (hw(11), 1, 3 * 86400.0)
