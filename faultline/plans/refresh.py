@@ -120,11 +120,20 @@ def failure_log_analysis(spark: SparkSession, fact_root: str) -> DataFrame:
     return result
 
 
+# The refresh publishes one folder per equipment group, with rows sorted by equipment name,
+# sensor and time inside the files: readers still skip groups by folder and names by Parquet
+# statistics, and the number of files does not grow with the number of sensors.
+REFRESH_FACT_PARTITIONS = ("equipment_group_name",)
+REFRESH_FACT_ORDER = ("equipment_name", "sensor_id", "timestamp")
+
+
 def full_refresh(spark: SparkSession, failure_log: DataFrame, sensor_map_files: DataFrame,
-                 equipment_files: DataFrame, lake_root: str, at: dt.datetime | None = None) -> DataFrame:
+                 equipment_files: DataFrame, lake_root: str, at: dt.datetime | None = None,
+                 fact_partitions: tuple[str, ...] = REFRESH_FACT_PARTITIONS) -> DataFrame:
     """Landed inputs -> raw tables -> published fact -> view -> four written answers.
 
-    Returns the published fact as read back.
+    Returns the published fact as read back. ``fact_partitions`` may name the three-level
+    layout (group, name, sensor) for readers that prune by equipment or sensor folder.
     """
     layout = LakeLayout(lake_root)
     # The three ingests are independent; the fact build starts only after all three committed.
@@ -136,7 +145,8 @@ def full_refresh(spark: SparkSession, failure_log: DataFrame, sensor_map_files:
     raw_map = lake.read_table(spark, layout.raw_sensor_map, RAW_SENSOR_MAP)
     raw_equipment = lake.read_table(spark, layout.raw_equipment, RAW_EQUIPMENT)
     hot = fact.hot_sensor_ids(raw_log)
-    ingest.publish_fact(raw_log, raw_map, raw_equipment, layout.fact, hot=hot)
+    order = tuple(c for c in REFRESH_FACT_ORDER if c not in fact_partitions)
+    ingest.publish_fact(raw_log, raw_map, raw_equipment, layout.fact, fact_partitions, hot=hot, sort_by=order)
 
     published = lake.read_published(spark, layout.fact)
     register_fact(published)

@@ -273,3 +273,23 @@ def test_late_lines_use_files_landed_strictly_earlier(spark):
     assert got["a"] == (None, 0, None) and got["d"] == (None, 0, None)
     assert (got["b"][0].astimezone(UTC), got["b"][1], got["b"][2]) == (hw(10), 1, 5 * 86400.0)
     assert (got["c"][0].astimezone(UTC), got["c"][1], got["c"][2]) == (hw(11), 1, 3 * 86400.0)
+
+
+def test_full_refresh_writes_the_four_answers_and_reruns_cleanly(spark, landed, workdir):
+    from faultline.plans import refresh
+
+    _, _, _, landed_log = landed()
+    maps = spark.createDataFrame([("m.csv", SENSOR_MAP, LANDED)], "file_name STRING, content STRING, landed_at TIMESTAMP")
+    registers = spark.createDataFrame([("e.json", REGISTER, LANDED)], "file_name STRING, content STRING, landed_at TIMESTAMP")
+    root = f"{workdir}/lake"
+    for _ in range(2):  # a second run must give the same tables and answers
+        published = refresh.full_refresh(spark, landed_log, maps, registers, root)
+        assert published.count() == 13
+        layout = refresh.LakeLayout(root)
+        assert spark.read.parquet(layout.answer("total_failures")).collect()[0][0] == 13
+        assert [tuple(r) for r in spark.read.parquet(layout.answer("top_equipment")).collect()] == [("PUMP_A", 6)]
+        averages = spark.read.parquet(layout.answer("average_failures_by_group"))
+        assert sorted(tuple(r) for r in averages.collect()) == sorted(
+            [("G2", 1.0), ("G3", 1.0), ("G1", 3.5), (None, 4.0)], key=repr)
+        assert spark.read.parquet(layout.answer("sensor_ranking")).count() == 9
+        assert spark.sql("SELECT count(*) FROM equipment_failures").collect()[0][0] == 13
