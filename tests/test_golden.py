@@ -289,7 +289,7 @@ def test_full_refresh_writes_the_four_answers_and_reruns_cleanly(spark, landed,
         assert spark.read.parquet(layout.answer("total_failures")).collect()[0][0] == 13
         assert [tuple(r) for r in spark.read.parquet(layout.answer("top_equipment")).collect()] == [("PUMP_A", 6)]
         averages = spark.read.parquet(layout.answer("average_failures_by_group"))
-        assert sorted(tuple(r) for r in averages.collect()) == sorted(
+        assert sorted((tuple(r) for r in averages.collect()), key=repr) == sorted(
             [("G2", 1.0), ("G3", 1.0), ("G1", 3.5), (None, 4.0)], key=repr)
         assert spark.read.parquet(layout.answer("sensor_ranking")).count() == 9
         assert spark.sql("SELECT count(*) FROM equipment_failures").collect()[0][0] == 13
