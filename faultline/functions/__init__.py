@@ -10,13 +10,11 @@ from faultline.functions.logline import (
     strict_int,
     time_text,
 )
-from faultline.functions.timeparts import epoch_seconds, floor_seconds, month_index, utc_date, utc_hour
+from faultline.functions.timeparts import floor_seconds, utc_date, utc_hour
 
 __all__ = [
-    "epoch_seconds",
     "floor_seconds",
     "level_text",
-    "month_index",
     "normalize_dates",
     "parse_utc_timestamp",
     "reading_text",

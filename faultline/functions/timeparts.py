@@ -28,13 +28,3 @@ def floor_seconds(ts: Column, seconds: int) -> Column:
     """The instant rounded down to a multiple of ``seconds`` since the epoch (UTC minute, hour...)."""
     step = MICROS_PER_SECOND * seconds
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / step) * step)
-
-
-def epoch_seconds(ts: Column) -> Column:
-    """Seconds since the epoch with microsecond fraction, as DOUBLE."""
-    return F.unix_micros(ts) / float(MICROS_PER_SECOND)
-
-
-def month_index(year: Column, month: Column) -> Column:
-    """Months since year 0, so that consecutive calendar months differ by one."""
-    return year * 12 + month - 1

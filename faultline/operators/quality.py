@@ -47,11 +47,23 @@ def repeated_log_rows(landed_log: DataFrame) -> DataFrame:
 
 
 def duplicate_failure_lines(landed_log: DataFrame) -> DataFrame:
-    """Non-blank texts (one trailing CR removed) found at two or more (file_name, line_no) places."""
-    places = landed_log.select("file_name", "line_no", "line").distinct()
+    """Non-blank texts (one trailing CR removed) found at two or more (file_name, line_no) places.
+
+    Places are first counted per 64-bit hash of the text, which moves only (hash, file, line)
+    through the shuffle; the full text of the few lines whose hash occurs at two or more places is
+    then grouped exactly, so a hash collision cannot merge different texts.
+    """
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    texts = places.select(text.alias("line")).where(~F.col("line").rlike(BLANK))
-    return texts.groupBy("line").agg(F.count(F.lit(1)).alias("places")).where(F.col("places") >= 2)
+    keyed = landed_log.select("file_name", "line_no", text.alias("text")).where(~F.col("text").rlike(BLANK))
+    keyed = keyed.withColumn("h", F.xxhash64("text"))
+    places = keyed.select("h", "file_name", "line_no").distinct()
+    repeated = places.groupBy("h").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("h")
+    candidates = keyed.join(repeated, "h", "left_semi").select("file_name", "line_no", "text").distinct()
+    return (
+        candidates.groupBy(F.col("text").alias("line"))
+        .agg(F.count(F.lit(1)).alias("places"))
+        .where(F.col("places") >= 2)
+    )
 
 
 def late_log_lines(landed_log: DataFrame) -> DataFrame:
