@@ -75,12 +75,21 @@ def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
 
 
 def publish(df: DataFrame, root: str, partition_by: Sequence[str] = FACT_PARTITIONS,
-            sort_by: Sequence[str] = ("timestamp",)) -> str:
+            sort_by: Sequence[str] = ("timestamp",), table_format: str = "parquet") -> str:
     """Publish ``df`` as a new version below ``root``; returns the version's path.
 
     The data is written under a fresh folder first; the version becomes visible only when its
-    row is appended to ``_versions`` after the write committed.
+    row is appended to ``_versions`` after the write committed. With a transactional
+    ``table_format`` (such as ``delta``, when installed) the table at ``root`` is overwritten in
+    place and the format provides the all-or-nothing replacement.
     """
+    if table_format != "parquet":
+        data = df.hint("rebalance", *partition_by) if partition_by else df
+        writer = data.write.format(table_format).mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(root)
+        return root
     spark = df.sparkSession
     current = latest_version(spark, root)
     version = 0 if current is None else current[0] + 1
@@ -100,8 +109,10 @@ def publish(df: DataFrame, root: str, partition_by: Sequence[str] = FACT_PARTITI
 
 
 def read_published(spark: SparkSession, root: str, schema: str = FAILURE_FACT,
-                   columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
+                   columns: Sequence[str] = FACT_COLUMNS, table_format: str = "parquet") -> DataFrame:
     """The newest complete version under ``root``, with the given schema and column order."""
+    if table_format != "parquet":
+        return spark.read.format(table_format).load(root).select(*columns)
     current = latest_version(spark, root)
     if current is None:
         raise FileNotFoundError(f"nothing published under {root}")
