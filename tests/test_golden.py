@@ -293,3 +293,22 @@ def test_full_refresh_writes_the_four_answers_and_reruns_cleanly(spark, landed,
             [("G2", 1.0), ("G3", 1.0), ("G1", 3.5), (None, 4.0)], key=repr)
         assert spark.read.parquet(layout.answer("sensor_ranking")).count() == 9
         assert spark.sql("SELECT count(*) FROM equipment_failures").collect()[0][0] == 13
+
+
+def test_register_validation(spark):
+    from faultline.sources.equipment_json import is_register
+
+    # Made-up register contents, valid and broken.
+    cases = [
+        ('[{"equipment_id": 1}]', True),
+        ('  [ ]  ', True),
+        ('[{"equipment_id": 1}] trailing', False),
+        ('{"equipment_id": 1}', False),
+        ('[1, {"equipment_id": 2}]', False),
+        ('[{"equipment_id": 1}, null]', False),
+        ('[{"equipment_id": 1', False),
+        ('', False),
+    ]
+    df = spark.createDataFrame([(c,) for c, _ in cases], "content STRING")
+    got = [r[0] for r in df.select(is_register(F.col("content"))).collect()]
+    assert got == [ok for _, ok in cases]
