@@ -135,6 +135,7 @@ raw_log_text AS (
 raw_log_typed AS (
     SELECT *,
            CASE WHEN regexp_full_match(time_text, '\d{4}-\d{1,2}-\d{1,2}( \d{1,2}:\d{1,2}:\d{1,2}(\.\d{1,6})?)?')
+                 AND coalesce(TRY_CAST(NULLIF(regexp_extract(time_text, ' (\d+):', 1), '') AS INTEGER), 0) < 24
                 THEN timezone('UTC', TRY_CAST(time_text AS TIMESTAMP)) END AS "timestamp",
            TRY_CAST(NULLIF(sensor_text, '') AS INTEGER) AS sensor_id,
            TRY_CAST(NULLIF(temperature_text, '') AS DOUBLE) AS temperature,
