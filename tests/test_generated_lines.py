@@ -70,3 +70,87 @@ def test_typed_rows_agree(spark, generated_folder):
     raw = conform.raw_log(landed)
     assert raw.count() == landed.count()
     assert_same(raw.drop("ts_load"), generated_folder, conform.RAW_LOG_SQL)
+
+
+VALUES = ["12", "0012", '"12"', " 12 ", '" 12 "', "", "n/a", "NULL", "#REF!", "12O7", "3.0", "+7", "-7",
+          "2147483648", '""', '"', "１２"]
+
+
+def make_csv(rng: random.Random) -> str:
+    columns = rng.choice([["equipment_id", "sensor_id"], ["sensor_id", "equipment_id"],
+                          ["equipment_id", "sensor_id", "installed_on"], [" sensor_id", '"equipment_id"']])
+    end = "\r\n" if rng.random() < 0.5 else "\n"
+    lines = [",".join(columns)]
+    for _ in range(rng.randint(0, 30)):
+        roll = rng.random()
+        if roll < 0.05:
+            lines.append(",".join(c.strip().strip('"') for c in columns))
+        elif roll < 0.1:
+            lines.append(rng.choice(["", "  ", "\t"]))
+        else:
+            lines.append(",".join(rng.choice(VALUES) for _ in columns[: rng.randint(1, len(columns))]))
+    text = end.join(lines) + (end if rng.random() < 0.5 else "")
+    return ("\ufeff" + text) if rng.random() < 0.2 else text
+
+
+def test_csv_rows_agree(spark, tmp_path):
+    from faultline.sources import sensor_csv
+
+    rng = random.Random(11)
+    landed = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
+    files = [(f"landing/map_{i}.csv", make_csv(rng), landed) for i in range(60)]
+    folder = str(tmp_path)
+    df = spark.createDataFrame(files, "file_name STRING, content STRING, landed_at TIMESTAMP")
+    df.write.parquet(os.path.join(folder, "sensor_map_files.parquet"))
+    df.limit(0).write.parquet(os.path.join(folder, "equipment_files.parquet"))
+    spark.createDataFrame([], "file_name STRING, line_no BIGINT, line STRING, landed_at TIMESTAMP").write.parquet(
+        os.path.join(folder, "failure_log.parquet"))
+    rows = sensor_csv.read_sensor_map_csv(df).select("file_name", "line_number", "equipment_id", "sensor_id")
+    assert_same(rows, folder, conform.READ_SENSOR_MAP_CSV_SQL)
+    typed = conform.raw_sensor_map(df).select("equipment_id", "sensor_id")
+    assert_same(typed, folder, conform.RAW_SENSOR_MAP_SQL)
+
+
+IDS = ['1', '"2"', '" 3 "', '-4', '5.0', '"6a"', '99999999999', 'null', None, '"0007"', '1e3']
+NAMES = ['"AB12CD34"', '"00012345"', '"ab12cd34 "', '12345678', '1.5', 'null', None, '"Sjøvik"', '""']
+
+
+def make_register(rng: random.Random) -> str:
+    objects = []
+    for _ in range(rng.randint(0, 8)):
+        fields = []
+        for key, choices in (("equipment_id", IDS), ("name", NAMES), ("group_name", NAMES)):
+            value = rng.choice(choices)
+            if value is not None:
+                fields.append(f'"{key}": {value}')
+        if rng.random() < 0.2:
+            fields.append('"manufacturer": "Kessler & Söhne"')
+        objects.append("{" + ", ".join(fields) + "}")
+    text = "[\n  " + ",\n  ".join(objects) + "\n]"
+    roll = rng.random()
+    if roll < 0.1:
+        text = text[: rng.randint(1, max(1, len(text) - 1))]
+    elif roll < 0.15:
+        text = text.replace("[", "[1, ", 1) if objects else text
+    elif roll < 0.2:
+        text = text + " trailing"
+    return text
+
+
+def test_register_rows_agree(spark, tmp_path):
+    from faultline.sources import equipment_json
+
+    rng = random.Random(5)
+    landed = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
+    files = [(f"landing/equipment_{i}.json", make_register(rng), landed) for i in range(80)]
+    folder = str(tmp_path)
+    df = spark.createDataFrame(files, "file_name STRING, content STRING, landed_at TIMESTAMP")
+    df.write.parquet(os.path.join(folder, "equipment_files.parquet"))
+    df.limit(0).write.parquet(os.path.join(folder, "sensor_map_files.parquet"))
+    spark.createDataFrame([], "file_name STRING, line_no BIGINT, line STRING, landed_at TIMESTAMP").write.parquet(
+        os.path.join(folder, "failure_log.parquet"))
+    records = equipment_json.read_equipment_json(df).select("file_name", "position", "equipment_id", "name", "group_name")
+    assert_same(records, folder, conform.READ_EQUIPMENT_JSON_SQL)
+    assert_same(equipment_json.rejected_registers(df), folder, conform.EQUIPMENT_FILE_REJECTS_SQL)
+    typed = conform.raw_equipment(df).select("equipment_id", "name", "group_name")
+    assert_same(typed, folder, conform.RAW_EQUIPMENT_SQL)
