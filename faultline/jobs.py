@@ -501,8 +501,7 @@ def reading_stats_by_equipment(spark: SparkSession, folder: str) -> DataFrame:
 def top_temperature_readings_by_group(spark: SparkSession, folder: str) -> DataFrame:
     """The three hottest readings of each group, ties included."""
     src = Landed(spark, folder)
-    rows = fact.enriched_readings(src.log, src.sensor_map, src.equipment, hot=src.hot_sensors())
-    return readings.top_temperature_readings_by_group(rows)
+    return readings.top_temperature_readings(src.log, src.sensor_map, src.equipment)
 
 
 def co_failing_equipment_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -524,8 +523,7 @@ def reading_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 def reading_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Typical failure modes (reading clusters) per group."""
     src = Landed(spark, folder)
-    rows = fact.enriched_readings(src.log, src.sensor_map, src.equipment, hot=src.hot_sensors())
-    return models.reading_clusters(rows)
+    return models.reading_clusters_from_log(src.log, src.sensor_map, src.equipment)
 
 
 def failure_forecast_by_equipment(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultline.operators.fact import sensor_dimension
 from faultline.operators.ranking import join_null_safe
 
 GROUP = "equipment_group_name"
@@ -49,6 +50,7 @@ def reading_anomaly_scores(readings: DataFrame) -> DataFrame:
 
 def _weighted_kmeans(k: int, iterations: int):
     def fit(cells: pd.DataFrame) -> pd.DataFrame:
+        cells = cells.sort_values(["t", "v"], kind="stable")  # the fit must not depend on row order
         points = cells[["t", "v"]].to_numpy(dtype=float)
         weights = cells["n"].to_numpy(dtype=float)
         group = cells[GROUP].iloc[0]
@@ -79,6 +81,25 @@ def _weighted_kmeans(k: int, iterations: int):
     return fit
 
 
+def _grid(df: DataFrame, temperature_step: float, vibration_step: float) -> list[F.Column]:
+    return [
+        (F.round(F.col("temperature") / temperature_step) * temperature_step).alias("t"),
+        (F.round(F.col("vibration") / vibration_step) * vibration_step).alias("v"),
+    ]
+
+
+def _with_both_readings(df: DataFrame) -> DataFrame:
+    return df.where(
+        F.col("temperature").isNotNull() & F.col("vibration").isNotNull()
+        & ~F.isnan("temperature") & ~F.isnan("vibration")
+    )
+
+
+def _fit_cells(cells: DataFrame, k: int, iterations: int) -> DataFrame:
+    schema = f"{GROUP} string, cluster int, center_temperature double, center_vibration double, readings long"
+    return cells.groupBy(GROUP).applyInPandas(_weighted_kmeans(k, iterations), schema)
+
+
 def reading_clusters(readings: DataFrame, k: int = 3, temperature_step: float = 1.0,
                      vibration_step: float = 0.5, iterations: int = 20) -> DataFrame:
     """Typical failure modes per group: ``k`` weighted k-means centers of (temperature, vibration).
@@ -87,17 +108,24 @@ def reading_clusters(readings: DataFrame, k: int = 3, temperature_step: float =
     group's cells, bounded by the grid and not by the number of readings, are fitted in one
     pandas task. Rows with a NULL group or reading are left out.
     """
-    both = readings.where(
-        F.col(GROUP).isNotNull() & F.col("temperature").isNotNull() & F.col("vibration").isNotNull()
-        & ~F.isnan("temperature") & ~F.isnan("vibration")
+    both = _with_both_readings(readings).where(F.col(GROUP).isNotNull())
+    cells = both.groupBy(GROUP, *_grid(both, temperature_step, vibration_step)).agg(F.count(F.lit(1)).alias("n"))
+    return _fit_cells(cells, k, iterations)
+
+
+def reading_clusters_from_log(log: DataFrame, sensor_map: DataFrame, equipment: DataFrame, k: int = 3,
+                              temperature_step: float = 1.0, vibration_step: float = 0.5,
+                              iterations: int = 20) -> DataFrame:
+    """:func:`reading_clusters` over the fact's readings, without building the row-level fact: the
+    log is counted per (sensor, grid cell) and the cells reach their groups through the sensor
+    dimension."""
+    both = _with_both_readings(log)
+    per_sensor = both.groupBy("sensor_id", *_grid(both, temperature_step, vibration_step)).agg(
+        F.count(F.lit(1)).alias("n")
     )
-    cells = both.groupBy(
-        GROUP,
-        (F.round(F.col("temperature") / temperature_step) * temperature_step).alias("t"),
-        (F.round(F.col("vibration") / vibration_step) * vibration_step).alias("v"),
-    ).agg(F.count(F.lit(1)).alias("n"))
-    schema = f"{GROUP} string, cluster int, center_temperature double, center_vibration double, readings long"
-    return cells.groupBy(GROUP).applyInPandas(_weighted_kmeans(k, iterations), schema)
+    grouped = per_sensor.join(sensor_dimension(sensor_map, equipment), "sensor_id").where(F.col(GROUP).isNotNull())
+    cells = grouped.groupBy(GROUP, "t", "v").agg(F.sum("n").alias("n"))
+    return _fit_cells(cells, k, iterations)
 
 
 def failure_forecast_by_equipment(daily: DataFrame, horizon: int = 7, window_days: int = 28) -> DataFrame:
