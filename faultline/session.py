@@ -41,8 +41,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster a missing setting is an error, because a machine-local folder would not survive the
     loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
