@@ -473,10 +473,9 @@ def approx_distinct_sensors_by_group(spark: SparkSession, folder: str) -> DataFr
 
 
 def approx_reading_quantiles_by_equipment(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated median, 90th and 99th percentile temperature per equipment."""
+    """Median, 90th and 99th percentile temperature per equipment (nearest rank)."""
     src = Landed(spark, folder)
-    rows = fact.enriched_readings(src.log, src.sensor_map, src.equipment, hot=src.hot_sensors())
-    return sketches.approx_reading_quantiles_by_equipment(rows)
+    return sketches.reading_quantiles_by_equipment(src.log, src.sensor_map, src.equipment)
 
 
 def approx_top_sensors(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Approximate answers with bounded error and bounded memory, and reproducible samples.
 
 * Distinct sensors per group: HyperLogLog++ (``approx_count_distinct``).
-* Temperature quantiles per equipment: Spark's mergeable quantile summary (``percentile_approx``).
+* Temperature quantiles per equipment: nearest-rank values from (equipment, temperature) counts,
+  which stay exact and never gather an equipment's lines; ``percentile_approx`` (a mergeable
+  quantile summary) for fact rows that are already built.
 * Heavy-hitter sensors: Misra-Gries summaries. Each task keeps at most ``k`` counters while it
   reads its lines (one pass, memory independent of the number of sensors); summaries are merged
   by adding counts and subtracting the (k+1)-th largest, which keeps the guarantee that every
@@ -13,9 +15,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultline.operators.fact import FACT_CTES, sensor_dimension
+
 GROUP = "equipment_group_name"
 NAME = "equipment_name"
 
@@ -50,6 +54,33 @@ def approx_reading_quantiles_by_equipment(readings: DataFrame, accuracy: int = 1
     )
 
 
+def reading_quantiles_by_equipment(log: DataFrame, sensor_map: DataFrame, equipment: DataFrame,
+                                   quantiles: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
+    """Per (group, name): rows with a temperature and the nearest-rank temperature percentiles.
+
+    Computed without the row-level fact: lines are counted per (sensor, temperature), those counts
+    reach their equipment through the sensor dimension, and a running count over each equipment's
+    distinct temperatures gives the smallest value whose rank reaches q * n. Each window
+    partition holds one row per distinct temperature of one equipment.
+    """
+    timed = log.where(F.col("temperature").isNotNull())
+    per_sensor = timed.groupBy("sensor_id", "temperature").agg(F.count(F.lit(1)).alias("rows"))
+    per_value = per_sensor.join(sensor_dimension(sensor_map, equipment), "sensor_id", "left").groupBy(
+        GROUP, NAME, "temperature"
+    ).agg(F.sum("rows").alias("rows"))
+    running = Window.partitionBy(GROUP, NAME).orderBy("temperature").rowsBetween(Window.unboundedPreceding, 0)
+    everything = Window.partitionBy(GROUP, NAME)
+    ranked = per_value.select(
+        GROUP, NAME, "temperature",
+        F.sum("rows").over(running).alias("upto"),
+        F.sum("rows").over(everything).alias("n"),
+    )
+    names = [f"temperature_p{round(q * 100)}" for q in quantiles]
+    picks = [F.min(F.when(F.col("upto") >= F.col("n") * q, F.col("temperature"))).alias(name)
+             for q, name in zip(quantiles, names)]
+    return ranked.groupBy(GROUP, NAME).agg(F.max("n").cast("bigint").alias("n"), *picks)
+
+
 def _misra_gries(k: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
@@ -97,8 +128,21 @@ def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFr
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
-# Reference SQL (DuckDB): exact distinct sensors; the approximate answer must lie within
-# max(5%, 2) of it.
-EXACT_DISTINCT_SENSORS_BY_GROUP_SQL = """
-SELECT equipment_group_name, count(DISTINCT sensor_id) AS sensors_exact, count(*) AS failures
-FROM fact GROUP BY 1"""
+# Reference SQL (DuckDB): nearest-rank temperature percentiles per equipment.
+READING_QUANTILES_BY_EQUIPMENT_SQL = FACT_CTES + """,
+per_value AS (
+    SELECT equipment_group_name, equipment_name, temperature, count(*) AS rows
+    FROM enriched WHERE temperature IS NOT NULL GROUP BY 1, 2, 3
+),
+ranked AS (
+    SELECT *,
+           sum(rows) OVER (PARTITION BY equipment_group_name, equipment_name ORDER BY temperature
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS upto,
+           sum(rows) OVER (PARTITION BY equipment_group_name, equipment_name) AS n
+    FROM per_value
+)
+SELECT equipment_group_name, equipment_name, max(n) AS n,
+       min(temperature) FILTER (WHERE upto >= n * 0.5) AS temperature_p50,
+       min(temperature) FILTER (WHERE upto >= n * 0.9) AS temperature_p90,
+       min(temperature) FILTER (WHERE upto >= n * 0.99) AS temperature_p99
+FROM ranked GROUP BY 1, 2"""

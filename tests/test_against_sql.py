@@ -12,7 +12,17 @@ import os
 import pytest
 
 from faultline import jobs
-from faultline.operators import conform, dimensions, fact, quality, questions, readings, sensors, timeseries
+from faultline.operators import (
+    conform,
+    dimensions,
+    fact,
+    quality,
+    questions,
+    readings,
+    sensors,
+    sketches,
+    timeseries,
+)
 from faultline.plans import incremental
 from tests.compare import assert_same
 from tests.conftest import data_dir
@@ -74,6 +84,8 @@ CASES = {
     "top_temperature_readings_by_group": (
         jobs.top_temperature_readings_by_group, readings.TOP_TEMPERATURE_READINGS_BY_GROUP_SQL),
     "co_failing_equipment_pairs": (jobs.co_failing_equipment_pairs, readings.CO_FAILING_EQUIPMENT_PAIRS_SQL),
+    "approx_reading_quantiles_by_equipment": (
+        jobs.approx_reading_quantiles_by_equipment, sketches.READING_QUANTILES_BY_EQUIPMENT_SQL),
     "build_failure_fact": (jobs.build_failure_fact, fact.BUILD_FAILURE_FACT_SQL),
     "prepared_roundtrip": (jobs.prepared_roundtrip, fact.BUILD_FAILURE_FACT_SQL),
     "full_refresh": (jobs.full_refresh, fact.BUILD_FAILURE_FACT_SQL),
