@@ -515,8 +515,7 @@ def co_failing_equipment_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def reading_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How unusual each reading is for its equipment."""
     src = Landed(spark, folder)
-    rows = fact.enriched_readings(src.log, src.sensor_map, src.equipment, hot=src.hot_sensors())
-    return models.reading_anomaly_scores(rows)
+    return models.reading_anomaly_scores_from_log(src.log, src.sensor_map, src.equipment, hot=src.hot_sensors())
 
 
 def reading_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultline.operators.fact import sensor_dimension
+from faultline.operators.fact import join_sensor_dimension, sensor_dimension
 from faultline.operators.ranking import join_null_safe
 
 GROUP = "equipment_group_name"
@@ -24,7 +24,7 @@ def reading_anomaly_scores(readings: DataFrame) -> DataFrame:
     score sqrt(z_t^2 + z_v^2) over the readings present (NULL when neither is).
 
     ``readings`` are fact rows with temperature and vibration. Per-equipment moments are one small
-    aggregate (sums and sums of squares), joined back to the rows by equipment.
+    aggregate (one row per equipment), joined back to the rows by equipment.
     """
     moments = readings.groupBy(GROUP, NAME).agg(
         F.avg("temperature").alias("t_mean"),
@@ -32,8 +32,50 @@ def reading_anomaly_scores(readings: DataFrame) -> DataFrame:
         F.avg("vibration").alias("v_mean"),
         F.stddev_pop("vibration").alias("v_sd"),
     )
-    rows = join_null_safe(readings, moments, [GROUP, NAME], "left")
+    return _score(join_null_safe(readings, moments, [GROUP, NAME], "left"))
 
+
+def _equipment_moments(log: DataFrame, sensor_map: DataFrame, equipment: DataFrame) -> DataFrame:
+    """Per (group, name): mean and population standard deviation of each reading over fact rows.
+
+    Count, mean and squared deviations are taken per sensor and combined through the sensor
+    dimension with the parallel-variance rule, so no equipment's lines are gathered.
+    """
+    per_sensor = log.groupBy("sensor_id").agg(
+        *[agg for col in ("temperature", "vibration") for agg in (
+            F.count(col).alias(f"{col}_n"),
+            F.avg(col).alias(f"{col}_mean"),
+            (F.var_pop(col) * F.count(col)).alias(f"{col}_m2"),
+        )]
+    )
+    joined = per_sensor.join(sensor_dimension(sensor_map, equipment), "sensor_id", "left")
+    sums = []
+    for col in ("temperature", "vibration"):
+        n, mean, m2 = F.col(f"{col}_n"), F.col(f"{col}_mean"), F.col(f"{col}_m2")
+        sums += [F.sum(n).alias(f"{col}_n"), F.sum(n * mean).alias(f"{col}_s1"),
+                 F.sum(n * mean * mean).alias(f"{col}_s2"), F.sum(m2).alias(f"{col}_m2")]
+    totals = joined.groupBy(GROUP, NAME).agg(*sums)
+    out = [GROUP, NAME]
+    for col, short in (("temperature", "t"), ("vibration", "v")):
+        n, s1, s2, m2 = (F.col(f"{col}_{x}") for x in ("n", "s1", "s2", "m2"))
+        mean = s1 / n
+        variance = F.greatest((m2 + s2 - n * mean * mean) / n, F.lit(0.0))
+        out += [mean.alias(f"{short}_mean"), F.sqrt(variance).alias(f"{short}_sd")]
+    return totals.select(*out)
+
+
+def reading_anomaly_scores_from_log(log: DataFrame, sensor_map: DataFrame, equipment: DataFrame,
+                                    hot: list[int] | tuple[int, ...] = ()) -> DataFrame:
+    """:func:`reading_anomaly_scores` with the moments taken from per-sensor aggregates, so the
+    lines are joined to the dimension once, for the scores themselves."""
+    moments = _equipment_moments(log, sensor_map, equipment)
+    rows = join_sensor_dimension(
+        log.select("sensor_id", "timestamp", "temperature", "vibration"), sensor_dimension(sensor_map, equipment), hot
+    )
+    return _score(join_null_safe(rows, moments, [GROUP, NAME], "left"))
+
+
+def _score(rows: DataFrame) -> DataFrame:
     def z(value: str, mean: str, sd: str) -> F.Column:
         return F.when(F.col(sd) > 0, (F.col(value) - F.col(mean)) / F.col(sd)).when(
             F.col(value).isNotNull(), F.lit(0.0)

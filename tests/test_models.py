@@ -54,3 +54,15 @@ def test_forecast_has_seven_days_per_equipment(spark, src):
     last = daily.agg(F.max("date")).collect()[0][0]
     dates = sorted(r[0] for r in forecast.select("date").distinct().collect())
     assert [(d - last).days for d in dates] == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_anomaly_scores_from_log_equal_scores_from_fact_rows(src):
+    rows = fact.enriched_readings(src.log, src.sensor_map, src.equipment)
+    a = sorted((tuple(r) for r in models.reading_anomaly_scores(rows).collect()), key=repr)
+    b = sorted((tuple(r) for r in models.reading_anomaly_scores_from_log(
+        src.log, src.sensor_map, src.equipment, hot=[1]).collect()), key=repr)
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert x[:6] == y[:6]
+        for u, v in zip(x[6:], y[6:]):
+            assert (u is None and v is None) or u == pytest.approx(v, rel=1e-6, abs=1e-6)
