@@ -69,7 +69,8 @@ class Landed:
         return fact.fact_counts(self.log if log is None else log, self.sensor_map, self.equipment, keys)
 
     def hot_sensors(self) -> list[int]:
-        return fact.hot_sensors(self.failure_log)
+        """Sensors writing a large share of lines, from a sample of a bounded number of files."""
+        return fact.hot_sensors(landed.failure_log_file_sample(self.spark, self.folder))
 
 
 # Parsing steps -------------------------------------------------------------------------------

@@ -45,6 +45,18 @@ def failure_log(spark: SparkSession, folder: str, spread_input: bool = True) ->
     return spread(df, ("file_name", "line_no")) if spread_input else df
 
 
+def failure_log_file_sample(spark: SparkSession, folder: str, max_files: int = 64) -> DataFrame:
+    """Landed log rows from at most ``max_files`` of the table's files, spread evenly over them
+    (the whole table when it has fewer files). For statistics that steer a plan, such as which
+    sensors are hot, at a cost that does not grow with the table."""
+    df = read_landed(spark, folder, FAILURE_LOG)
+    files = sorted(df.inputFiles())
+    if len(files) <= max_files:
+        return df
+    step = len(files) / max_files
+    return spark.read.parquet(*[files[int(i * step)] for i in range(max_files)])
+
+
 def sensor_map_files(spark: SparkSession, folder: str) -> DataFrame:
     """file_name, content, landed_at: one row per landed sensor-map CSV."""
     return read_landed(spark, folder, SENSOR_MAP_FILES)

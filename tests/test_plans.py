@@ -103,3 +103,18 @@ def test_raw_file_readers(spark, workdir):
         handle.write("sensor_id,equipment_id\n1,7\n")
     rows = read_sensor_map_csv(files.landed_text_files(spark, csv_path)).collect()
     assert [(r["equipment_id"], r["sensor_id"]) for r in rows] == [("7", "1")]
+
+
+def test_file_sample_reads_a_bounded_number_of_files(spark, workdir):
+    from faultline.sources import landed
+
+    folder = os.path.join(workdir, "landed")
+    rows = spark.range(1000).select(
+        F.lit("f").alias("file_name"), F.col("id").alias("line_no"),
+        F.lit("[2022-01-01 00:00:00]\tERROR\tsensor[1]:\t(temperature\t1, vibration\t2)").alias("line"),
+        F.current_timestamp().alias("landed_at"),
+    )
+    rows.repartition(10).write.parquet(os.path.join(folder, "failure_log.parquet"))
+    assert len(landed.failure_log_file_sample(spark, folder, max_files=3).inputFiles()) == 3
+    assert len(landed.failure_log_file_sample(spark, folder, max_files=64).inputFiles()) == 10
+    assert jobs.Landed(spark, folder).hot_sensors() == [1]
