@@ -182,9 +182,18 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that hold a passage of the benchmark; rows with a null doc_id are judged too."""
-    hit = find_matches(documents, benchmark).where(F.size("matches") > 0).select(F.col("doc_id").alias("hit_id")).distinct()
-    return documents.join(hit, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left_anti")
+    """``documents`` without those that hold a passage of the benchmark; all columns stay as they are."""
+    for suffixes in _blocks(benchmark):
+        shared = documents.sparkSession.sparkContext.broadcast(suffixes)
+
+        def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in slices(batch["text"]):
+                    bounds = _matches(part, shared.value)[2]
+                    yield batch.slice(part.first, len(part)).filter(pa.array(np.diff(bounds) == 0))
+
+        documents = documents.mapInArrow(keep, documents.schema)
+    return documents
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,6 +62,17 @@ def score_quality(documents: DataFrame, network: ByteNetwork) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, score double")
 
 
+def accepted_documents(documents: DataFrame, network: ByteNetwork, least: float = ACCEPTED) -> DataFrame:
+    """``documents`` that score ``least`` or more; all columns stay as they are."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"]):
+                yield batch.slice(part.first, len(part)).filter(pa.array(network.probabilities(part) >= least))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document, holding out a fifth of the labels to measure accuracy on."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
