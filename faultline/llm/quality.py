@@ -19,7 +19,8 @@ from faultline.llm.words import slices
 #: Labelled documents to learn from, at most, and at most so many bytes of each. These bounds hold for learning only.
 SAMPLE_DOCUMENTS = 4_000
 SAMPLE_BYTES = 8_000
-PASSES = 10
+#: Steps of learning, at least, and times that each document is learned from, at least.
+STEPS, PASSES = 800, 8
 #: Documents that score less are rejected.
 ACCEPTED = 0.3
 
@@ -45,8 +46,8 @@ def learn_quality(documents: DataFrame, labels: DataFrame) -> ByteNetwork:
     if not len(rows):
         return network
     quality = rows["quality"].to_numpy()
-    parts = list(slices(rows["text"].combine_chunks(), 200_000))
-    return network.fit(parts, [quality[p.first : p.first + len(p)] for p in parts], PASSES)
+    parts = list(slices(rows["text"].combine_chunks(), 50_000))
+    return network.fit(parts, [quality[p.first : p.first + len(p)] for p in parts], max(PASSES, STEPS // len(parts)))
 
 
 def score_quality(documents: DataFrame, network: ByteNetwork) -> DataFrame:
