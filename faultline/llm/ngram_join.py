@@ -2,7 +2,7 @@
 
 1. Equal sets are one node, so copies cost no more than a single text.
 2. Of every set, the smallest shingle hashes are its prefix, so long that similar sets share one.
-   Sets that share a prefix shingle form a block.
+   Sets of about the same size that share a prefix shingle form a block.
 3. In each block a signature tree holds the sets' bitmaps: a tree node has the OR of its children's
    bitmaps and their range of sizes. Two trees are walked together, and pairs of tree nodes whose largest
    possible overlap is too small are left out with all that is below them.
@@ -48,8 +48,8 @@ def set_code(own: np.ndarray) -> int:
 
 
 def bitmap(own: np.ndarray) -> np.ndarray:
-    """One bit for each hash, in a power of two of bits that is at least twice the set's size."""
-    bits = max(256, 1 << (2 * len(own) - 1).bit_length())
+    """One bit for each hash, in a power of two of bits that is at least the set's size."""
+    bits = max(256, 1 << (len(own) - 1).bit_length())
     flags = np.zeros(bits, bool)
     flags[(own & np.uint64(bits - 1)).astype(np.int64)] = True
     return np.packbits(flags)
@@ -250,11 +250,17 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
         F.first("size").alias("size"), F.first("prefix").alias("prefix"), F.first("bitmap").alias("bitmap")
     ).checkpoint()
 
-    prefix = nodes.select("node", F.explode("prefix").alias("block"))
-    blocks = prefix.groupBy("block").agg(F.count("*").alias("members"), F.sum(F.shiftright(F.xxhash64("node"), 24)).alias("code"))
+    prefix = nodes.select("node", "size", F.explode("prefix").alias("shingle"))
+    shared = prefix.join(prefix.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingle")
+    # Similar sets lie in the same class of sizes or in neighbouring ones, so each set enters its own and the next.
+    size_class = F.floor(F.log("size") / (1.0001 * F.log(F.lit(100 / percent)) + 1e-9))
+    in_blocks = shared.select("node", F.explode(F.array(size_class, size_class + 1)).alias("class"), "shingle").select(
+        "node", F.xxhash64("shingle", "class").alias("block")
+    )
+    blocks = in_blocks.groupBy("block").agg(F.count("*").alias("members"), F.sum(F.shiftright(F.xxhash64("node"), 24)).alias("code"))
     # Near copies share many blocks with the same members; one of these is enough.
     blocks = blocks.where("members > 1").groupBy("members", "code").agg(F.min("block").alias("block"))
-    in_blocks = prefix.join(blocks.select("block", "members"), "block").join(nodes.select("node", "size", "bitmap"), "node")
+    in_blocks = in_blocks.join(blocks.select("block", "members"), "block").join(nodes.select("node", "size", "bitmap"), "node")
     candidates = _links_in_groups(
         _tiles(in_blocks, "block", F.col("members")).select("block", "node", "size", "bitmap"), "block",
         lambda group: candidate_links(group["size"].to_numpy(), group["bitmap"].to_pylist(), percent),
