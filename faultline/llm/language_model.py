@@ -7,6 +7,7 @@ pair's key holds both numbers and no two pairs share one.
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -161,50 +162,48 @@ def train(texts: DataFrame) -> LanguageModel:
         return mix(numbers[before] << np.uint64(32) | numbers[places])
 
     def keep_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered = []
         for bucket, keys, counts in _gather(batches):
-            save(pair_folder, bucket, keys=keys, counts=counts.astype(np.uint32) if counts.max() < 1 << 32 else counts)
-            pair = unmix(keys)
-            before, word = (pair >> np.uint64(32)).astype(np.int64), (pair & np.uint64(0xFFFFFFFF)).astype(np.int64)
-            numbers, place = distinct_with_places(np.concatenate([before, word]))
-            before, word = place[: len(pair)], place[len(pair) :]
-            add = lambda at, weights=None: np.bincount(at, weights, len(numbers))
-            table = np.stack([add(word), add(before, counts), *(add(before, x) for x in (counts == 1, counts == 2, counts > 2))], axis=1)
-            bounds = np.append(np.searchsorted(numbers, words.first[:-1]), len(numbers))
-            some = np.flatnonzero(np.diff(bounds) > 0)
-            cut = lambda x: pa.array([np.ascontiguousarray(x[bounds[b] : bounds[b + 1]]).tobytes() for b in some], pa.binary())
-            frequent = np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
-            yield pa.RecordBatch.from_pydict({
-                "bucket": pa.array(some, pa.int32()), "numbers": cut(numbers), "table": cut(table.astype(np.float64)),
-                "of": pa.array([bucket] * len(some), pa.int32()), "size": pa.array([len(keys)] * len(some), pa.int64()),
-                "frequent": pa.array([frequent] * len(some), pa.list_(pa.int64())),
-            })
-
-    shares = (
-        _count(texts, pair_keys).repartition("bucket")
-        .mapInArrow(keep_pairs, "bucket int, numbers binary, table binary, of int, size long, frequent array<long>").checkpoint()
-    )
-    sizes = {r.of: r for r in shares.select("of", "size", "frequent").distinct().collect()}  # one row for each bucket
-    pairs = Mapped(pair_folder, [sizes[b]["size"] if b in sizes else 0 for b in range(BUCKETS)])
+            frequent = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
+            save(pair_folder, bucket, keys=keys, counts=counts.astype(np.min_scalar_type(counts.max())), about=np.append(len(keys), frequent))
+            gathered.append((unmix(keys), counts))
+        if not gathered:
+            return
+        pair, counts = (np.concatenate(x) for x in zip(*gathered, strict=True))
+        numbers, place = distinct_with_places(np.concatenate([pair >> np.uint64(32), pair & np.uint64(0xFFFFFFFF)]).astype(np.int64))
+        before, word = place[: len(pair)], place[len(pair) :]
+        add = lambda at, weights=None: np.bincount(at, weights, len(numbers)).astype(np.uint64)
+        table = [numbers, add(word), add(before, counts), *(add(before, x) for x in (counts == 1, counts == 2, counts > 2))]
+        bounds = np.append(np.searchsorted(numbers, words.first[:-1]), len(numbers))
+        some = np.flatnonzero(np.diff(bounds) > 0)
+        cut = lambda x: pa.array([x[bounds[b] : bounds[b + 1]].tobytes() for b in some], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), *map(cut, table)], ["bucket", "numbers", *STATISTICS])
+
+    columns = ", ".join(f"{name} binary" for name in ("numbers", *STATISTICS))
+    shares = _count(texts, pair_keys).repartition("bucket").mapInArrow(keep_pairs, f"bucket int, {columns}")
 
     def keep_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables: dict[int, np.ndarray] = {}
         for batch in batches:
-            for bucket, numbers, table in zip(*(batch[c].to_pylist() for c in ("bucket", "numbers", "table")), strict=True):
+            for bucket, numbers, *table in zip(*(batch[c].to_pylist() for c in ("bucket", "numbers", *STATISTICS)), strict=True):
                 if bucket not in tables:
-                    tables[bucket] = np.zeros((words.first[bucket + 1] - words.first[bucket], len(STATISTICS)))
-                own = np.frombuffer(table, np.float64).reshape(-1, len(STATISTICS))
-                tables[bucket][np.frombuffer(numbers, np.int64) - words.first[bucket]] += own
+                    tables[bucket] = np.zeros((len(STATISTICS), words.first[bucket + 1] - words.first[bucket]), np.uint64)
+                at = np.frombuffer(numbers, np.int64) - words.first[bucket]
+                for own, values in zip(tables[bucket], table, strict=True):
+                    own[at] += np.frombuffer(values, np.uint64)
         for bucket, table in tables.items():
-            save(word_folder, bucket, **{name: table[:, k].copy() for k, name in enumerate(STATISTICS)})
-            frequent = np.bincount(np.minimum(table[:, 0], 5).astype(np.int64), minlength=6)[1:].tolist()
+            save(word_folder, bucket, **{name: x.astype(np.min_scalar_type(x.max())) for name, x in zip(STATISTICS, table, strict=True)})
+            frequent = np.bincount(np.minimum(table[0], 5).astype(np.int64), minlength=6)[1:].tolist()
             yield pa.RecordBatch.from_pydict({"frequent": pa.array([frequent], pa.list_(pa.int64()))})
 
-    of_words = shares.select("bucket", "numbers", "table").repartition("bucket").mapInArrow(keep_statistics, "frequent array<long>").collect()
+    of_words = shares.repartition("bucket").mapInArrow(keep_statistics, "frequent array<long>").collect()
+    about = {b: np.load(f"{pair_folder}/about-{b}.npy") for b in range(BUCKETS) if os.path.exists(f"{pair_folder}/about-{b}.npy")}
+    pairs = Mapped(pair_folder, [int(about[b][0]) if b in about else 0 for b in range(BUCKETS)])
     word_kinds = np.sum([r.frequent for r in of_words] or [[0] * 5], axis=0)
     word_discounts = _discounts(*word_kinds[:4])
     kinds = int(pairs.first[-1])
     taken = word_discounts[1] * word_kinds[0] + word_discounts[2] * word_kinds[1] + word_discounts[3] * word_kinds[2:].sum()
-    pair_discounts = _discounts(*np.sum([r.frequent for r in sizes.values()] or [[0] * 4], axis=0))
+    pair_discounts = _discounts(*np.sum([x[1:] for x in about.values()] or [[0] * 4], axis=0))
     return LanguageModel(words, pairs, tokens, pair_discounts, word_discounts, kinds, taken / kinds if kinds else 1.0)
 
 

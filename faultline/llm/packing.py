@@ -108,7 +108,7 @@ def _token_ids(part: Slice, table: Mapped) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(part, NOT_SPACE)
     keys, places = distinct_with_places(words.hash)
     numbers = table.find(keys)
-    size = table.take("size", numbers).astype(np.int64)
+    size = table.take("size", numbers)
     # The distinct words' ids, one word after the other.
     pool = []
     bounds = np.append(np.searchsorted(numbers, table.first[:-1]), len(numbers))

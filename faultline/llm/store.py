@@ -12,7 +12,6 @@ from urllib.parse import urlparse
 import numpy as np
 from pyspark.sql import SparkSession
 
-from faultline.llm.words import distinct_with_places
 from faultline.session import scratch_dir
 
 BUCKETS = 256
@@ -76,18 +75,10 @@ class Mapped:
         return numbers
 
     def take(self, name: str, numbers: np.ndarray) -> np.ndarray:
-        """Values of sorted numbers; 0 for -1."""
-        out = None
+        """Integer values of sorted numbers; 0 for -1."""
+        out = np.zeros(len(numbers), np.int64)  # buckets may keep theirs in fewer bytes
         bounds = np.append(np.searchsorted(numbers, self.first[:-1]), len(numbers))
         for bucket in np.flatnonzero(np.diff(bounds) > 0):
-            found = self.part(name, bucket)[numbers[bounds[bucket] : bounds[bucket + 1]] - self.first[bucket]]
-            if out is None:
-                out = np.zeros(len(numbers), found.dtype)
-            out[bounds[bucket] : bounds[bucket + 1]] = found
-        return np.zeros(len(numbers), np.int64) if out is None else out
-
-
-def unsorted(values: np.ndarray, find) -> np.ndarray:
-    """``find`` of every value, asked once for each distinct one and in sorted order."""
-    keys, places = distinct_with_places(values)
-    return find(keys)[places]
+            own = slice(bounds[bucket], bounds[bucket + 1])
+            out[own] = self.part(name, bucket)[numbers[own] - self.first[bucket]]
+        return out
