@@ -68,9 +68,10 @@ def word_tokens(documents: DataFrame, tokenizer: str) -> Mapped:
                 buckets = bucket_of(keys)
                 bounds = np.searchsorted(buckets, np.arange(BUCKETS + 1))
                 some = np.flatnonzero(np.diff(bounds) > 0)
+                text, begins = joined_words(part, found, order)
                 yield pa.RecordBatch.from_pydict({
                     "bucket": pa.array(some, pa.int32()),
-                    "words": [joined_words(part, found, order[bounds[b] : bounds[b + 1]]) for b in some],
+                    "words": pa.array([text[begins[bounds[b]] : begins[bounds[b + 1]]] for b in some], pa.binary()),
                 })
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
