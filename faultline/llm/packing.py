@@ -94,9 +94,11 @@ def word_tokens(documents: DataFrame, tokenizer: str) -> Mapped:
             )
             yield pa.RecordBatch.from_pydict({"bucket": pa.array([bucket], pa.int32()), "size": [len(each)]})
 
+    # A stated number, as few bytes of words mean much work here and are not to be put together in one task.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = (
         documents.select("text").mapInArrow(words, "bucket int, words binary")
-        .repartition("bucket").mapInArrow(tokenize, "bucket int, size long").collect()
+        .repartition(tasks, "bucket").mapInArrow(tokenize, "bucket int, size long").collect()
     )
     sizes = [0] * BUCKETS
     for row in found:
