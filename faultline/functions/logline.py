@@ -28,7 +28,7 @@ TEMPERATURE_LABEL = "temperature"
 VIBRATION_LABEL = "vibration"
 
 # Time text the parser accepts: y-M-d, optionally ' H:m:s' with up to 6 fraction digits.
-TIME_TEXT = r"^\d{4}-\d{1,2}-\d{1,2}( \d{1,2}:\d{1,2}:\d{1,2}(\.\d{1,6})?)?$"
+TIME_TEXT = r"^\d{4}-\d{1,2}-\d{1,2}( \d{1,2}:\d{1,2}:\d{1,2}(\.\d{1,6})?)?\z"
 
 
 def normalize_dates(line: Column) -> Column:
@@ -76,7 +76,7 @@ def parse_utc_timestamp(text: Column) -> Column:
 
 def strict_int(text: Column) -> Column:
     """Digits (optionally signed) as INT; NULL for anything else or beyond the INT range."""
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))
 
 
 def reading_value(text: Column) -> Column:

@@ -194,18 +194,16 @@ def failure_forecast_by_equipment(daily: DataFrame, horizon: int = 7, window_day
         F.sum("failures").alias("weekday_total")
     )
     days = F.datediff(F.lit(last), F.col("first")) + 1
-    daily_mean = F.col("total") / days
-    # Weekday mean over overall mean, with four flat weeks added as a prior.
-    factor = 7.0 * (F.col("weekday_total") + 4.0 * daily_mean) / (F.col("total") + 28.0 * daily_mean)
-    profile = join_null_safe(by_weekday, history, [GROUP, NAME]).select(GROUP, NAME, "weekday", factor.alias("factor"))
+    history = history.withColumn("daily_mean", F.col("total") / days)
+    # Weekday mean over overall mean, with four flat weeks added as a prior; a weekday without failures counts as 0.
+    weekday_total = F.coalesce(F.col("weekday_total"), F.lit(0))
+    factor = 7.0 * (weekday_total + 4.0 * F.col("daily_mean")) / (F.col("total") + 28.0 * F.col("daily_mean"))
     # Equipment without failures in the window is forecast at 0.
-    recent = join_null_safe(history.select(GROUP, NAME), recent, [GROUP, NAME], "left").fillna(0.0, ["level"])
+    recent = join_null_safe(history.select(GROUP, NAME, "total", "daily_mean"), recent, [GROUP, NAME], "left").fillna(0.0, ["level"])
     future = recent.select(
-        GROUP, NAME, "level", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("ahead")
+        GROUP, NAME, "level", "total", "daily_mean", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("ahead")
     ).withColumn("date", F.date_add(F.lit(last), F.col("ahead")))
     future = future.withColumn("weekday", F.dayofweek("date"))
-    joined = join_null_safe(future, profile, [GROUP, NAME, "weekday"], "left")
-    return joined.select(
-        GROUP, NAME, "date", (F.col("level") * F.coalesce(F.col("factor"), F.lit(1.0))).alias("forecast_failures")
-    )
+    joined = join_null_safe(future, by_weekday, [GROUP, NAME, "weekday"], "left")
+    return joined.select(GROUP, NAME, "date", (F.col("level") * factor).alias("forecast_failures"))
 

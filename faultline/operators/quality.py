@@ -53,7 +53,7 @@ def duplicate_failure_lines(landed_log: DataFrame) -> DataFrame:
     through the shuffle; the full text of the few lines whose hash occurs at two or more places is
     then grouped exactly, so a hash collision cannot merge different texts.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     keyed = landed_log.select("file_name", "line_no", text.alias("text")).where(~F.col("text").rlike(BLANK))
     keyed = keyed.withColumn("h", F.xxhash64("text"))
     places = keyed.select("h", "file_name", "line_no").distinct()

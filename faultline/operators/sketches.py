@@ -123,9 +123,12 @@ def approx_top_sensors(log: DataFrame, share: float = 0.01, k: int = 2000) -> Da
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each row kept independently with probability ``fraction``; the same seed and the same input
-    files give the same rows."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each different row kept with probability ``fraction``, decided by a seeded hash of its columns.
+
+    The same seed and rows give the same sample however the input is split; exact copies of a row
+    are kept or dropped together."""
+    parts = 1_000_000
+    return df.where(F.pmod(F.xxhash64(F.lit(seed), *df.columns), F.lit(parts)) < round(fraction * parts))
 
 
 # Reference SQL (DuckDB): nearest-rank temperature percentiles per equipment.

@@ -22,11 +22,11 @@ def strip_white_space(text: Column) -> Column:
 
 def unquote(text: Column) -> Column:
     """Remove one pair of enclosing double quotes."""
-    return F.regexp_replace(text, r'(?s)^"(.*)"$', "$1")
+    return F.regexp_replace(text, r'(?s)^"(.*)"\z', "$1")
 
 
 def _without_cr(text: Column) -> Column:
-    return F.regexp_replace(text, "\r$", "")
+    return F.regexp_replace(text, r"\r\z", "")
 
 
 def read_sensor_map_csv(files: DataFrame) -> DataFrame:
