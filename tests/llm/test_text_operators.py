@@ -134,7 +134,7 @@ def test_plan_uses_every_piece_once():
     assert packing.plan_packing(np.zeros(11, np.int64)) == []
 
 
-def test_base_scores_equal_plain_counts_and_pairs_help(spark):
+def test_scores_equal_plain_counts(spark):
     texts = ["a b a c", "b a b a", "c C c", "", None, "a b"]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     model = language_model.train(documents)
@@ -145,11 +145,27 @@ def test_base_scores_equal_plain_counts_and_pairs_help(spark):
     chance = lambda token: np.log10((counts[token] + 0.1) / (counts.total() + 0.1 * (len(counts) + 1)))
     assert rows[0].base_score == pytest.approx(sum(map(chance, ["a", "b", "a", "b", None])))
     assert (rows[1].n_tokens, rows[1].n_known, rows[2].n_tokens) == (3, 2, 1)
-    assert rows[0].score > rows[0].base_score
-    # All words that may follow a context, an unseen one included, share a probability of one.
-    after = ["a", "b", "c", "unseen"]
-    pairs = spark.createDataFrame([(i, f"a {w}") for i, w in enumerate(after)] + [(9, "a")], "doc_id long, text string")
-    assert all(r.score < 0 for r in language_model.score_texts(pairs, model).collect())
+
+    pairs = Counter((before, word) for own in tokens for before, word in zip([None, *own], own))
+    total, before_word = Counter(), Counter(word for _, word in pairs)
+    for (before, _), count in pairs.items():
+        total[before] += count
+    taken, taken_alone = model.pair_discounts, model.word_discounts
+    spread = sum(taken_alone[min(n, 3)] for n in before_word.values()) / len(pairs) / (len(counts) + 1)
+
+    def likely(before: str | None, word: str | None) -> float:
+        """The chance of a word after another, from plain counts."""
+        alone = max(before_word[word] - taken_alone[min(before_word[word], 3)], 0) / len(pairs) + spread
+        if not total[before]:
+            return alone
+        left = sum(taken[min(n, 3)] for (other, _), n in pairs.items() if other == before)
+        count = pairs[before, word]
+        return (max(count - taken[min(count, 3)], 0) + left * alone) / total[before]
+
+    for before in [*counts, "zz"]:
+        assert sum(likely(before, word) for word in [*counts, "zz"]) == pytest.approx(1)
+    for doc_id, own in enumerate((["a", "b", "a", "b", None], ["zz", "a", None], [None])):
+        assert rows[doc_id].score == pytest.approx(sum(np.log10(likely(*pair)) for pair in zip([None, *own], own)))
 
 
 def test_secrets_keep_pattern_spans_and_hide_them(spark):
