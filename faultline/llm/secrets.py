@@ -87,10 +87,12 @@ def _calibrated(raw: np.ndarray, slope: float, shift: float) -> np.ndarray:
 
 def learn_secrets(documents: DataFrame) -> SecretModel | None:
     """A model for ``documents`` (doc_id, text), or None if they hold too few labelled findings."""
-    sample = (
-        documents.where("text is not null").select("doc_id", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(SAMPLE_DOCUMENTS).toArrow()["text"].to_pylist()
-    )
+    # Ids are chosen first, so that no texts but the sample's are sorted or sent.
+    texts = documents.where("text is not null")
+    chosen = texts.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+    sample = texts.select("doc_id", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text")).join(
+        F.broadcast(chosen), "doc_id", "left_semi"
+    ).toArrow()["text"].to_pylist()
     secret, plain = set(), set()
     for text in sample:
         known = pattern_spans(text)
