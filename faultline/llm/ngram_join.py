@@ -30,6 +30,8 @@ TILE = 2_048
 FANOUT = 8
 #: Copies of the small side in joins on keys that a third of all documents may share.
 SALTS = 16
+#: Bits of the filter that texts pass before they are shuffled; 4 MB.
+FILTER_BITS = 1 << 25
 
 
 def document_sets(part: Slice, words: int) -> list[np.ndarray]:
@@ -217,6 +219,22 @@ def _links_in_groups(rows: DataFrame, key: str, compare: Callable[[pa.Table], li
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(compare_all, "a long, b long").distinct()
 
 
+def _likely_rows(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` may be in ``wanted``, by a broadcast bitmap of FILTER_BITS hashes.
+
+    This spares a join the shuffle of texts that it would drop. The fuller the bitmap, the more other
+    rows pass, so the join must follow.
+    """
+    code = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)) + 1
+    bits = wanted.groupBy(F.bitmap_bucket_number(code).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(code)).alias("bits")
+    )
+    place = F.bitmap_bit_position(code)
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("bucket", F.bitmap_bucket_number(code)).join(F.broadcast(bits), "bucket")
+    return found.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*rows.columns)
+
+
 def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Rows (doc_id, n_shingles, component_id), one for each row of ``documents`` (doc_id, text).
 
@@ -250,11 +268,16 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
         F.first("size").alias("size"), F.first("prefix").alias("prefix"), F.first("bitmap").alias("bitmap")
     ).checkpoint()
 
-    prefix = nodes.select("node", "size", F.explode("prefix").alias("shingle"))
-    shared = prefix.join(prefix.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingle")
     # Similar sets lie in the same class of sizes or in neighbouring ones, so each set enters its own and the next.
+    # There it meets larger sets only, which share more with it, so fewer of its shingles need to enter.
     size_class = F.floor(F.log("size") / (1.0001 * F.log(F.lit(100 / percent)) + 1e-9))
-    in_blocks = shared.select("node", F.explode(F.array(size_class, size_class + 1)).alias("class"), "shingle").select(
+    enters_next = F.col("size") * (2 * percent) <= (F.col("size") - F.col("place")) * (100 + percent)
+    prefix = nodes.select("node", "size", F.posexplode("prefix").alias("place", "shingle")).select(
+        "node", (2 * size_class + enters_next.cast("int")).cast("int").alias("entry"), "shingle"
+    )
+    shared = prefix.join(prefix.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "shingle")
+    classes = F.expr("sequence(entry div 2, entry div 2 + entry % 2)")
+    in_blocks = shared.select("node", F.explode(classes).alias("class"), "shingle").select(
         "node", F.xxhash64("shingle", "class").alias("block")
     )
     blocks = in_blocks.groupBy("block").agg(F.count("*").alias("members"), F.sum(F.shiftright(F.xxhash64("node"), 24)).alias("code"))
@@ -286,7 +309,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
                 )
 
     sets = (
-        texts.where("text is not null").join(wanted, "doc_id")
+        _likely_rows(texts.where("text is not null"), wanted, "doc_id").join(wanted, "doc_id")
         .mapInArrow(read_sets, "cluster long, members long, node long, wanted long, hashes binary")
         .where("node = wanted")  # a doc_id that rows with different texts share
     )
