@@ -69,8 +69,8 @@ class Landed:
         return fact.fact_counts(self.log if log is None else log, self.sensor_map, self.equipment, keys)
 
     def hot_sensors(self) -> list[int]:
-        """Sensors writing a large share of lines, from a sample of a bounded number of files."""
-        return fact.hot_sensors(landed.failure_log_file_sample(self.spark, self.folder))
+        """Sensors writing a large share of all lines."""
+        return fact.hot_sensors(self.log)
 
 
 # Parsing steps -------------------------------------------------------------------------------
@@ -114,7 +114,7 @@ def equipment_file_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def attach_sensor_map(spark: SparkSession, folder: str) -> DataFrame:
     """Typed log rows with the equipment id of each matching map row."""
     src = Landed(spark, folder)
-    return fact.attach_sensor_map(src.log, src.sensor_map)
+    return fact.attach_sensor_map(src.log, src.sensor_map, hot=src.hot_sensors())
 
 
 def enriched_log_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -486,7 +486,7 @@ def approx_top_sensors(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """A reproducible 1% sample of landed log rows."""
-    return sketches.sample_rows(landed.failure_log(spark, folder, spread_input=False), fraction=0.01, seed=42)
+    return sketches.sample_rows(landed.failure_log(spark, folder), fraction=0.01, seed=42)
 
 
 # Readings --------------------------------------------------------------------------------------

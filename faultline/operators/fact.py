@@ -12,9 +12,9 @@ Plan shape, chosen for a large, skewed log:
 * Questions that only count lines aggregate the log per sensor (plus any log-side keys such as the
   day) before the join (:func:`fact_counts`). Partial aggregation collapses hot sensors map-side,
   and the join then sees one row per sensor instead of one per line.
-* Row-level joins route hot sensors, found on a small sample, through a broadcast of their few
-  dimension rows (or a salted join when that is too large), and the rest through Spark's normal
-  join (:func:`join_sensor_dimension`). No single task receives a hot sensor's lines.
+* Row-level joins read the log once and join on (``sensor_id``, salt). Lines of hot sensors, and
+  lines without a sensor, are dealt over all salts; only the hot sensors' dimension rows are copied
+  (:func:`join_on_sensor`). No single task receives a hot sensor's lines.
 """
 
 from __future__ import annotations
@@ -27,13 +27,10 @@ from pyspark.sql import functions as F
 from faultline.functions.logline import sensor_text
 from faultline.operators.conform import RAW_TABLE_CTES
 
-# Most dimension rows sent whole to every task for the hot-sensor part of a row-level join.
-BROADCAST_ROW_LIMIT = 1_000_000
-# Copies of the hot dimension rows when they are too many to broadcast.
-SALT_BUCKETS = 64
-# A sensor is hot when it writes at least this share of the sampled lines.
+# Parts over which the lines of a hot sensor, and those without a sensor, are dealt in a join.
+SALTS = 64
+# A sensor is hot when it writes at least this share of all lines.
 HOT_SHARE = 0.002
-HOT_SAMPLE_FRACTION = 0.01
 
 
 def dimension_columns(sensor_map: DataFrame, equipment: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -59,64 +56,42 @@ def sensor_dimension(sensor_map: DataFrame, equipment: DataFrame) -> DataFrame:
     )
 
 
-def hot_sensors(landed_log: DataFrame, share: float = HOT_SHARE, fraction: float = HOT_SAMPLE_FRACTION,
-                seed: int = 17) -> list[int]:
-    """Sensors that write at least ``share`` of a random sample of landed lines.
+def hot_sensors(log: DataFrame, share: float = HOT_SHARE) -> list[int]:
+    """Sensors that write at least ``share`` of all rows of a typed log; at most ``1 / share`` can.
 
-    Only the sampled lines are parsed. At most ``1 / share`` ids can qualify, so the list is small
-    by construction. The list only steers the physical plan; it never changes a result.
+    The counts are complete and combined before they are shuffled. The list only steers how a join
+    is dealt over tasks; it never changes a result.
     """
-    # Counting rows reads no column data; the expected sample size sets the threshold.
-    threshold = max(1.0, share * fraction * landed_log.count())
-    sample = landed_log.sample(fraction=fraction, seed=seed)
-    ids = sample.select(sensor_text(F.col("line")).try_cast("int").alias("sensor_id")).where(
-        F.col("sensor_id").isNotNull()
-    )
-    hot = ids.groupBy("sensor_id").count().where(F.col("count") >= threshold)
-    return sorted(r["sensor_id"] for r in hot.select("sensor_id").limit(int(1 / share) + 1).collect())
+    least = max(1.0, share * log.count())
+    counts = log.where(F.col("sensor_id").isNotNull()).groupBy("sensor_id").agg(F.count(F.lit(1)).alias("lines"))
+    return sorted(r["sensor_id"] for r in counts.where(F.col("lines") >= least).select("sensor_id").collect())
+
 
+def join_on_sensor(rows: DataFrame, dimension: DataFrame, hot: Sequence[int] = ()) -> DataFrame:
+    """Left join of log rows to ``dimension`` on ``sensor_id``, dealing hot sensors over SALTS parts.
 
-def hot_sensor_ids(log: DataFrame, share: float = HOT_SHARE, fraction: float = HOT_SAMPLE_FRACTION,
-                   seed: int = 17) -> list[int]:
-    """Like :func:`hot_sensors`, for typed log rows (for instance the raw log read from the lake)."""
-    threshold = max(1.0, share * fraction * log.count())
-    sample = log.select("sensor_id").sample(fraction=fraction, seed=seed).where(F.col("sensor_id").isNotNull())
-    hot = sample.groupBy("sensor_id").count().where(F.col("count") >= threshold)
-    return sorted(r["sensor_id"] for r in hot.select("sensor_id").limit(int(1 / share) + 1).collect())
+    Output: the row's columns, ``sensor_id`` first, then the dimension's other columns. The salt is a
+    hash of the row, so a recomputed task sends every row to the same part again.
+    """
+    is_hot = F.col("sensor_id").isin(list(hot)) if hot else F.lit(False)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(SALTS)).cast("int")
+    salted = rows.withColumn("_salt", F.when(F.col("sensor_id").isNull() | is_hot, salt).otherwise(0))
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    return salted.join(dimension.withColumn("_salt", F.explode(copies)), ["sensor_id", "_salt"], "left").drop("_salt")
 
 
 def join_sensor_dimension(rows: DataFrame, dimension: DataFrame, hot: Sequence[int] = ()) -> DataFrame:
-    """Left join of log rows to the sensor dimension on ``sensor_id``, splitting out hot sensors.
+    """Log rows with equipment_id, equipment_name and equipment_group_name of their sensor."""
+    return join_on_sensor(
+        rows, dimension.select("sensor_id", "equipment_id", "equipment_name", "equipment_group_name"), hot
+    )
 
-    Output: the row's columns plus equipment_id, equipment_name, equipment_group_name.
-    """
-    dim = dimension.select("sensor_id", "equipment_id", "equipment_name", "equipment_group_name")
-    if not hot:
-        return rows.join(dim, "sensor_id", "left")
-    hot_ids = list(hot)
-    is_hot = F.col("sensor_id").isin(hot_ids)
-    cold_rows = rows.where(F.col("sensor_id").isNull() | ~is_hot)
-    cold = cold_rows.join(dim.where(~is_hot), "sensor_id", "left")
-    hot_rows = rows.where(is_hot)
-    hot_dim = dim.where(is_hot)
-    if hot_dim.count() <= BROADCAST_ROW_LIMIT:
-        hot_part = hot_rows.join(F.broadcast(hot_dim), "sensor_id", "left")
-    else:
-        # Each hot line goes to one of SALT_BUCKETS copies of its sensor's dimension rows. The salt
-        # is a hash of the row, so a recomputed task sends every row to the same bucket again.
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(SALT_BUCKETS))
-        salted_rows = hot_rows.withColumn("_salt", salt)
-        salted_dim = hot_dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
-        hot_part = salted_rows.join(salted_dim, ["sensor_id", "_salt"], "left").drop("_salt")
-    return cold.unionByName(hot_part)
-
-
-def attach_sensor_map(log: DataFrame, sensor_map: DataFrame) -> DataFrame:
+
+def attach_sensor_map(log: DataFrame, sensor_map: DataFrame, hot: Sequence[int] = ()) -> DataFrame:
     """Typed log rows with the equipment_id of every matching map row (NULL when none)."""
     mapping = sensor_map.where(F.col("sensor_id").isNotNull()).select("sensor_id", "equipment_id")
-    return log.select("timestamp", "level", "sensor_id", "temperature", "vibration").join(
-        mapping, "sensor_id", "left"
-    ).select("timestamp", "level", "sensor_id", "temperature", "vibration", "equipment_id")
+    rows = log.select("timestamp", "level", "sensor_id", "temperature", "vibration")
+    return join_on_sensor(rows, mapping, hot).select(*rows.columns, "equipment_id")
 
 
 def enriched_readings(log: DataFrame, sensor_map: DataFrame, equipment: DataFrame,

@@ -144,7 +144,7 @@ def full_refresh(spark: SparkSession, failure_log: DataFrame, sensor_map_files:
     raw_log = lake.read_table(spark, layout.raw_log, RAW_LOG)
     raw_map = lake.read_table(spark, layout.raw_sensor_map, RAW_SENSOR_MAP)
     raw_equipment = lake.read_table(spark, layout.raw_equipment, RAW_EQUIPMENT)
-    hot = fact.hot_sensor_ids(raw_log)
+    hot = fact.hot_sensors(raw_log)
     order = tuple(c for c in REFRESH_FACT_ORDER if c not in fact_partitions)
     ingest.publish_fact(raw_log, raw_map, raw_equipment, layout.fact, fact_partitions, hot=hot, sort_by=order)
 

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Elements as raw JSON text, to check that each one is an object.
-ELEMENTS_AS_TEXT = "array<string>"
+# A register is checked as the first of two elements of an array: the parser ignores what follows a
+# complete value, so only the known second element shows that the register ended where it should.
+WRAPPED = "array<array<map<string,string>>>"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The three fields a register object carries; a JSON string stays as written, a JSON number
 # becomes its decimal text, null or a missing key becomes NULL. Other keys are ignored.
 RECORDS = "array<struct<equipment_id:string,name:string,group_name:string>>"
@@ -19,9 +21,10 @@ RECORDS = "array<struct<equipment_id:string,name:string,group_name:string>>"
 
 def is_register(content: Column) -> Column:
     """True when the content is one JSON array whose elements are all objects."""
-    elements = F.from_json(content, ELEMENTS_AS_TEXT)
-    all_objects = F.forall(elements, lambda e: e.isNotNull() & e.startswith("{"))
-    return F.coalesce(elements.isNotNull() & all_objects & content.rlike(r"\]\s*$"), F.lit(False))
+    wrapped = F.from_json(F.concat(F.lit("["), content, F.lit(',[{"register":"ends"}]]')), WRAPPED, STRICT)
+    objects = F.get(wrapped, F.lit(0))
+    ended = F.get(F.get(wrapped, F.lit(1)), F.lit(0))["register"] == "ends"
+    return F.coalesce((F.size(wrapped) == 2) & ended & F.forall(objects, lambda e: e.isNotNull()), F.lit(False))
 
 
 def read_equipment_json(files: DataFrame) -> DataFrame:

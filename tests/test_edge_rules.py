@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from faultline.functions import logline, timeparts
 from faultline.operators.models import failure_forecast_by_equipment
 from faultline.operators.sketches import sample_rows
+from faultline.sources.equipment_json import is_register
 from faultline.sources.sensor_csv import _without_cr
 
 
@@ -44,3 +45,13 @@ def test_sample_does_not_depend_on_partitions(spark):
     rows = spark.range(20_000).select(F.col("id"), F.concat(F.lit("line "), "id").alias("line"))
     one, other = (sorted(map(tuple, sample_rows(rows.repartition(n)).collect())) for n in (2, 7))
     assert one == other and 120 < len(one) < 290
+
+
+def test_only_one_array_of_objects_is_a_register(spark):
+    # Made-up registers; the bad ones are what a lenient parser accepts.
+    good = ['[{"a": 1}]', ' [\n{"a": "]"}, {"b": null, "c": {"d": [1]}}]\n', "[]"]
+    bad = ['[{"a":1}][{"b":2}]', '["{x"]', '[{"a":1}] x]', "[{'a':1}]", '[{"a":NaN}]', '[{"a":1}],"z":[2]', '[{"a":1}],[{"b":2}]',
+           '[{"a":1}]]', '{"a":1}', '[{"a":1}, null]', '[{"a":1}, 2]', '[{"a":1}', "", None]
+    rows = spark.createDataFrame([(text,) for text in good + bad], "content string")
+    found = [r[0] for r in rows.select(is_register(F.col("content"))).collect()]
+    assert found == [True] * len(good) + [False] * len(bad)

@@ -144,11 +144,11 @@ def test_hot_sensor_split_gives_the_same_fact(spark, landed):
     assert as_set(plain) == as_set(split)
 
 
-def test_salted_hot_join_gives_the_same_fact(spark, landed, monkeypatch):
-    log, smap, equipment, _ = landed(sensor_map=SENSOR_MAP + "2,10\n")
-    monkeypatch.setattr(fact, "BROADCAST_ROW_LIMIT", 0)
-    split = fact.build_fact(log, smap, equipment, hot=[10, 20])
-    assert as_set(split) == as_set(fact.build_fact(log, smap, equipment))
+def test_attached_maps_equal_a_plain_join_with_hot_sensors(spark, landed):
+    log, smap, _, _ = landed(sensor_map=SENSOR_MAP + "2,10\n")
+    plain = log.join(smap.where("sensor_id is not null").select("sensor_id", "equipment_id"), "sensor_id", "left")
+    dealt = fact.attach_sensor_map(log, smap, hot=[10, 20, 77])
+    assert as_set(dealt) == as_set(plain.select(*dealt.columns))
 
 
 def test_blank_lines_count_and_null_equipment_can_win(spark, landed):

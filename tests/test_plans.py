@@ -105,16 +105,19 @@ def test_raw_file_readers(spark, workdir):
     assert [(r["equipment_id"], r["sensor_id"]) for r in rows] == [("7", "1")]
 
 
-def test_file_sample_reads_a_bounded_number_of_files(spark, workdir):
-    from faultline.sources import landed
-
+def test_row_level_join_reads_the_log_once(spark, workdir):
     folder = os.path.join(workdir, "landed")
-    rows = spark.range(1000).select(
+    # Made-up lines: one sensor writes half of them, the others one each.
+    sensor = F.when(F.col("id") % 2 == 0, F.lit(1)).otherwise(F.col("id") + 1)
+    spark.range(2000).select(
         F.lit("f").alias("file_name"), F.col("id").alias("line_no"),
-        F.lit("[2022-01-01 00:00:00]\tERROR\tsensor[1]:\t(temperature\t1, vibration\t2)").alias("line"),
+        F.concat(F.lit("[2022-01-01 00:00:00]\tERROR\tsensor["), sensor, F.lit("]:\t(temperature\t1, vibration\t2)")).alias("line"),
         F.current_timestamp().alias("landed_at"),
-    )
-    rows.repartition(10).write.parquet(os.path.join(folder, "failure_log.parquet"))
-    assert len(landed.failure_log_file_sample(spark, folder, max_files=3).inputFiles()) == 3
-    assert len(landed.failure_log_file_sample(spark, folder, max_files=64).inputFiles()) == 10
-    assert jobs.Landed(spark, folder).hot_sensors() == [1]
+    ).write.parquet(os.path.join(folder, "failure_log.parquet"))
+    log = jobs.Landed(spark, folder).log
+    hot = fact.hot_sensors(log)
+    assert hot == [1]
+    dimension = spark.createDataFrame([(1, 7, "a", "g")], "sensor_id int, equipment_id int, equipment_name string, equipment_group_name string")
+    joined = fact.join_sensor_dimension(log, dimension, hot)
+    assert plan_text(joined).count("FileScan parquet") == 1
+    assert joined.where("equipment_name = 'a'").count() == 1000 and joined.count() == 2000
