@@ -18,6 +18,7 @@ from faultline.operators import (
     conform,
     dimensions,
     fact,
+    history,
     models,
     quality,
     questions,
@@ -129,6 +130,12 @@ def failure_fact(spark: SparkSession, folder: str) -> DataFrame:
     return fact.build_fact(src.log, src.sensor_map, src.equipment, hot=src.hot_sensors())
 
 
+def build_point_in_time_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Every failure line once, with the equipment its sensor belonged to when it failed."""
+    src = Landed(spark, folder)
+    return history.point_in_time_fact(src.failure_log, src.sensor_map_files, src.equipment_files)
+
+
 # The failure questions -------------------------------------------------------------------------
 
 
@@ -197,6 +204,11 @@ def failure_pivot_group_by_level(spark: SparkSession, folder: str) -> DataFrame:
     return questions.failure_pivot_group_by_level(Landed(spark, folder).counts("level"))
 
 
+def failures_by_sensor_and_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Failures per sensor and level within each equipment."""
+    return questions.failures_by_sensor_and_level(Landed(spark, folder).counts("level"))
+
+
 # Failures over time ----------------------------------------------------------------------------
 
 
@@ -331,6 +343,17 @@ def late_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_log_lines(Landed(spark, folder).failure_log)
 
 
+def file_landing_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file, the delay between its newest event and its landing."""
+    return quality.file_landing_delay(Landed(spark, folder).failure_log)
+
+
+def reconcile_fact_with_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file, how many of its lines found no equipment or entered the fact more than once."""
+    src = Landed(spark, folder)
+    return quality.reconcile_fact_with_log(src.failure_log, src.sensor_map, src.equipment)
+
+
 def rejected_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines without a usable time, level or sensor, written to the quarantine table; returns it."""
     dst = scratch_dir(spark, "quarantine")
@@ -362,6 +385,14 @@ def unknown_equipment_in_map(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.unknown_equipment_in_map(src.sensor_map, src.equipment)
 
 
+def equipment_without_sensors(spark: SparkSession, folder: str) -> DataFrame:
+    """Equipment of any register or delivery that no sensor map lists."""
+    src = Landed(spark, folder)
+    deliveries = landed.read_landed(spark, folder, landed.EQUIPMENT_DELIVERY_FILES)
+    registers = conform.raw_equipment(src.equipment_files.unionByName(deliveries))
+    return dimensions.equipment_without_sensors(registers, src.sensor_map)
+
+
 def idle_equipment(spark: SparkSession, folder: str) -> DataFrame:
     """Registered equipment with no failure line."""
     src = Landed(spark, folder)

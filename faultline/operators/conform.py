@@ -84,8 +84,8 @@ def raw_log(landed_log: DataFrame, at: dt.datetime | None = None) -> DataFrame:
 def type_sensor_map(raw_rows: DataFrame, at: dt.datetime | None = None) -> DataFrame:
     """Untyped CSV rows -> equipment_id INT, sensor_id INT, ts_load."""
     return raw_rows.select(
-        typed_id(F.col("equipment_id")).alias("equipment_id"),
-        typed_id(F.col("sensor_id")).alias("sensor_id"),
+        typed_id(F.col("equipment_field")).alias("equipment_id"),
+        typed_id(F.col("sensor_field")).alias("sensor_id"),
         load_time(at).alias("ts_load"),
     )
 
@@ -98,7 +98,7 @@ def raw_sensor_map(sensor_map_files: DataFrame, at: dt.datetime | None = None) -
 def type_equipment(records: DataFrame, at: dt.datetime | None = None) -> DataFrame:
     """Untyped register records -> equipment_id INT, name, group_name, ts_load."""
     return records.select(
-        typed_equipment_id(F.col("equipment_id")).alias("equipment_id"),
+        typed_equipment_id(F.col("equipment_id"), F.col("id_quoted")).alias("equipment_id"),
         F.col("name"),
         F.col("group_name"),
         load_time(at).alias("ts_load"),
@@ -179,14 +179,16 @@ sensor_csv_rows AS (
            NULLIF(regexp_replace(string_split(l, ',')[list_position(header, 'equipment_id')], '(?s)^"(.*)"$', '\1'), '')
                AS equipment_id,
            NULLIF(regexp_replace(string_split(l, ',')[list_position(header, 'sensor_id')], '(?s)^"(.*)"$', '\1'), '')
-               AS sensor_id
+               AS sensor_id,
+           string_split(l, ',')[list_position(header, 'equipment_id')] AS e_field,
+           string_split(l, ',')[list_position(header, 'sensor_id')] AS s_field
     FROM (SELECT *, regexp_replace(raw, '\r$', '') AS l FROM sensor_csv_exploded)
     WHERE line_number > 1 AND NOT regexp_full_match(l, '\s*')
 ),
 sensor_csv_clean AS (
     SELECT *,
-           regexp_replace(regexp_replace(equipment_id, '^\s+|\s+$', '', 'g'), '(?s)^"(.*)"$', '\1') AS e_text,
-           regexp_replace(regexp_replace(sensor_id, '^\s+|\s+$', '', 'g'), '(?s)^"(.*)"$', '\1') AS s_text
+           trim(regexp_replace(regexp_replace(e_field, '^\s+|\s+$', '', 'g'), '(?s)^"(.*)"$', '\1')) AS e_text,
+           trim(regexp_replace(regexp_replace(s_field, '^\s+|\s+$', '', 'g'), '(?s)^"(.*)"$', '\1')) AS s_text
     FROM sensor_csv_rows
 ),
 raw_sensor_map AS (
@@ -223,13 +225,15 @@ equipment_json_elements AS (
 equipment_json_rows AS (
     SELECT file_name, position, landed_at,
            json_extract_string(e, '$.equipment_id') AS equipment_id,
+           json_type(e, '$.equipment_id') = 'VARCHAR' AS id_quoted,
            json_extract_string(e, '$.name') AS name,
            json_extract_string(e, '$.group_name') AS group_name
     FROM equipment_json_elements
 ),
 raw_equipment AS (
     SELECT file_name, position, landed_at,
-           CASE WHEN regexp_full_match(regexp_replace(equipment_id, '^\s+|\s+$', '', 'g'), '-?[0-9]+')
+           CASE WHEN regexp_full_match(regexp_replace(equipment_id, '^\s+|\s+$', '', 'g'),
+                                     CASE WHEN id_quoted THEN '[0-9]+' ELSE '-?[0-9]+' END)
                 THEN TRY_CAST(regexp_replace(equipment_id, '^\s+|\s+$', '', 'g') AS INTEGER) END AS equipment_id,
            name, group_name
     FROM equipment_json_rows

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.functions.timeparts import utc_date
-from faultline.operators.conform import RAW_LOG_CTES, parse_log
+from faultline.operators.conform import RAW_LOG_CTES, RAW_TABLE_CTES, parse_log
+from faultline.operators.fact import dimension_columns
 
 BLANK = r"^\s*$"
 
@@ -98,6 +99,47 @@ def late_log_lines(landed_log: DataFrame) -> DataFrame:
     )
 
 
+def file_landing_delay(landed_log: DataFrame) -> DataFrame:
+    """Per landed file: landed_at, its newest event time and the seconds between them.
+
+    The delay is negative when the newest event lies after the landing, and NULL without event times.
+    """
+    per_file = parse_log(landed_log, keep=("file_name", "landed_at")).groupBy("file_name").agg(
+        F.max("landed_at").alias("landed_at"), F.max("timestamp").alias("newest_event")
+    )
+    delay = (F.unix_micros("landed_at") - F.unix_micros("newest_event")) / 1e6
+    return per_file.withColumn("delay_seconds", delay)
+
+
+def reconcile_fact_with_log(landed_log: DataFrame, sensor_map: DataFrame, equipment: DataFrame) -> DataFrame:
+    """Per landed file, how its lines enter the fact.
+
+    Columns: file_name, lines, fact_rows, unmapped_lines (no map row has the sensor),
+    unregistered_lines (mapped, but no register has the equipment) and multiplied_lines (more than
+    one fact row each). Lines are counted per file and sensor before they meet the dimensions.
+    """
+    mapping, registry = dimension_columns(sensor_map, equipment)
+    records = registry.groupBy("equipment_id").agg(F.count(F.lit(1)).alias("_records"))
+    per_sensor = mapping.join(records, "equipment_id", "left").groupBy("sensor_id").agg(
+        F.sum(F.coalesce("_records", F.lit(1))).alias("_rows"), F.count("_records").alias("_registered")
+    )
+    counts = parse_log(landed_log, keep=("file_name",)).groupBy("file_name", "sensor_id").agg(
+        F.count(F.lit(1)).alias("_lines")
+    )
+    joined = counts.join(per_sensor, "sensor_id", "left")
+
+    def lines_where(condition: F.Column) -> F.Column:
+        return F.sum(F.when(condition, F.col("_lines")).otherwise(0)).cast("bigint")
+
+    return joined.groupBy("file_name").agg(
+        F.sum("_lines").cast("bigint").alias("lines"),
+        F.sum(F.col("_lines") * F.coalesce("_rows", F.lit(1))).cast("bigint").alias("fact_rows"),
+        lines_where(F.col("_rows").isNull()).alias("unmapped_lines"),
+        lines_where(F.col("_registered") == 0).alias("unregistered_lines"),
+        lines_where(F.col("_rows") > 1).alias("multiplied_lines"),
+    )
+
+
 def rejected_log_lines(landed_log: DataFrame) -> DataFrame:
     """Lines without a usable time, level or sensor, naming every missing field in order.
 
@@ -162,3 +204,22 @@ SELECT file_name, line_no, line,
                       CASE WHEN vibration IS NULL THEN 'vibration' END) AS missing
 FROM raw_log_parsed
 WHERE "timestamp" IS NULL OR level = '' OR sensor_id IS NULL"""
+
+FILE_LANDING_DELAY_SQL = "WITH " + RAW_LOG_CTES + """
+SELECT file_name, max(landed_at) AS landed_at, max("timestamp") AS newest_event,
+       (epoch_us(max(landed_at)) - epoch_us(max("timestamp"))) / 1e6 AS delay_seconds
+FROM raw_log_parsed GROUP BY 1"""
+
+RECONCILE_FACT_WITH_LOG_SQL = "WITH " + RAW_TABLE_CTES + """,
+numbered AS (SELECT row_number() OVER () AS n, file_name, sensor_id FROM raw_log_parsed),
+paired AS (
+    SELECT l.n, l.file_name, count(*) AS fact_rows, count(m.sensor_id) AS maps, count(e.equipment_id) AS registers
+    FROM numbered l LEFT JOIN raw_sensor_map m ON m.sensor_id = l.sensor_id
+    LEFT JOIN raw_equipment e ON e.equipment_id = m.equipment_id
+    GROUP BY 1, 2
+)
+SELECT file_name, count(*) AS lines, CAST(sum(fact_rows) AS BIGINT) AS fact_rows,
+       count(*) FILTER (WHERE maps = 0) AS unmapped_lines,
+       count(*) FILTER (WHERE maps > 0 AND registers = 0) AS unregistered_lines,
+       count(*) FILTER (WHERE fact_rows > 1) AS multiplied_lines
+FROM paired GROUP BY 1"""

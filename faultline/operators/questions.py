@@ -122,6 +122,11 @@ def failures_by_level(counts: DataFrame) -> DataFrame:
     return counts.groupBy(GROUP, "level").agg(_sum_failures())
 
 
+def failures_by_sensor_and_level(counts: DataFrame) -> DataFrame:
+    """equipment_group_name, equipment_name, sensor_id, level as written, failures."""
+    return counts.groupBy(GROUP, NAME, "sensor_id", "level").agg(_sum_failures())
+
+
 def failure_pivot_group_by_level(counts: DataFrame) -> DataFrame:
     """Per group: error, warning, critical and other failures; levels compare ignoring case."""
     level = F.upper(F.col("level"))
@@ -186,6 +191,9 @@ GROUP BY 1"""
 FAILURES_BY_LEVEL_SQL = FACT_CTES + """
 SELECT equipment_group_name, level, count(*) AS failures FROM fact GROUP BY 1, 2"""
 
+FAILURES_BY_SENSOR_AND_LEVEL_SQL = FACT_CTES + """
+SELECT equipment_group_name, equipment_name, sensor_id, level, count(*) AS failures FROM fact GROUP BY ALL"""
+
 FAILURE_PIVOT_GROUP_BY_LEVEL_SQL = FACT_CTES + """
 SELECT equipment_group_name,
        count(*) FILTER (WHERE upper(level) = 'ERROR') AS error,

@@ -4,17 +4,14 @@
 * Temperature quantiles per equipment: nearest-rank values from (equipment, temperature) counts,
   which stay exact and never gather an equipment's lines; ``percentile_approx`` (a mergeable
   quantile summary) for fact rows that are already built.
-* Heavy-hitter sensors: Misra-Gries summaries. Each task keeps at most ``k`` counters while it
-  reads its lines (one pass, memory independent of the number of sensors); summaries are merged
-  by adding counts and subtracting the (k+1)-th largest, which keeps the guarantee that every
-  estimate undercounts by at most N / (k + 1).
+* Heavy-hitter sensors: a frequent-items summary (``approx_top_k``) of bounded size per task, merged
+  at the end, so memory does not depend on the number of sensors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,44 +78,21 @@ def reading_quantiles_by_equipment(log: DataFrame, sensor_map: DataFrame, equipm
     return ranked.groupBy(GROUP, NAME).agg(F.max("n").cast("bigint").alias("n"), *picks)
 
 
-def _misra_gries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            ids = batch["sensor_id"].dropna()
-            total += len(ids)
-            summary = summary.add(ids.value_counts(), fill_value=0)
-            if len(summary) > k:
-                kth = summary.nlargest(k + 1).iloc[-1]
-                summary = summary[summary > kth] - kth
-        out = pd.DataFrame({"sensor_id": summary.index.astype("int64"), "count": summary.values.astype("int64")})
-        out["is_total"] = False
-        total_row = pd.DataFrame({"sensor_id": [None], "count": [total], "is_total": [True]})
-        yield pd.concat([out, total_row], ignore_index=True).astype({"sensor_id": "Int64"})
-
-    return summarize
-
-
-def approx_top_sensors(log: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
+def approx_top_sensors(log: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Sensors writing at least ``share`` of all lines with a non-null sensor, estimated in one pass.
 
-    Returns sensor_id, lines_estimate. Every sensor at or above ``share`` is listed; none below
-    ``share / 2`` can be (for ``k`` >= 2 / share); estimates undercount by at most N / (k + 1).
+    Returns sensor_id, lines_estimate. Each task counts at most ``tracked`` sensors, and an estimate is
+    off by at most 3.5 / ``tracked`` of all lines. Every sensor at or above ``share`` is listed; none
+    clearly below nine tenths of it is.
     """
-    summaries = log.select("sensor_id").where(F.col("sensor_id").isNotNull()).mapInPandas(
-        _misra_gries(k), "sensor_id long, count long, is_total boolean"
+    # At most 1 / share sensors can reach the share; twice as many leaves room for estimates.
+    most = math.ceil(2 / share)
+    summary = log.where(F.col("sensor_id").isNotNull()).agg(
+        F.count(F.lit(1)).alias("lines"), F.expr(f"approx_top_k(sensor_id, {most}, {tracked})").alias("top")
     )
-    summaries = summaries.checkpoint()  # the one pass over the log; later steps read its summary
-    total = summaries.where("is_total").agg(F.sum("count")).collect()[0][0] or 0
-    merged = summaries.where(~F.col("is_total")).groupBy("sensor_id").agg(F.sum("count").alias("count"))
-    # At most k + 1 rows reach the driver: the (k+1)-th largest merged count.
-    top = merged.orderBy(F.desc("count")).limit(k + 1).collect()
-    kth = top[-1]["count"] if len(top) > k else 0
-    threshold = share * total - total / (k + 1)
-    estimates = merged.select("sensor_id", (F.col("count") - kth).alias("lines_estimate"))
-    return estimates.where((F.col("lines_estimate") > 0) & (F.col("lines_estimate") >= threshold)).select(
-        F.col("sensor_id").cast("int").alias("sensor_id"), F.col("lines_estimate").cast("bigint")
+    estimates = summary.select("lines", F.inline("top"))
+    return estimates.where(F.col("count") >= 0.9 * share * F.col("lines")).select(
+        F.col("item").alias("sensor_id"), F.col("count").alias("lines_estimate")
     )
 
 

@@ -25,7 +25,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from faultline.operators import conform
 from faultline.operators.conform import RAW_EQUIPMENT_CTES, RAW_SENSOR_MAP_CTES
@@ -39,10 +38,8 @@ MANIFEST_SCHEMA = "batch STRING, file_name STRING, landed_at TIMESTAMP, committe
 
 
 def _manifest(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(os.path.join(root, MANIFEST))
-    except AnalysisException:
-        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    manifest = lake.read_if_present(spark, os.path.join(root, MANIFEST), MANIFEST_SCHEMA)
+    return spark.createDataFrame([], MANIFEST_SCHEMA) if manifest is None else manifest
 
 
 def pending_log_files(landed_log: DataFrame, root: str) -> DataFrame:
@@ -78,11 +75,10 @@ def ingest_new_log_files(landed_log: DataFrame, root: str, max_files: int | None
 
 def read_incremental_log(spark: SparkSession, root: str) -> DataFrame:
     """The raw log of all committed batches, with the raw-log columns."""
-    batches = [r["batch"] for r in _manifest(spark, root).select("batch").distinct().collect()]
-    if not batches:
+    data = lake.read_if_present(spark, os.path.join(root, "data"), RAW_LOG + ", batch STRING")
+    if data is None:
         return spark.createDataFrame([], RAW_LOG)
-    data = spark.read.schema(RAW_LOG + ", batch STRING").parquet(os.path.join(root, "data"))
-    return data.where(F.col("batch").isin(batches)).select(*RAW_LOG_COLUMNS)
+    return data.join(_manifest(spark, root).select("batch").distinct(), "batch", "left_semi").select(*RAW_LOG_COLUMNS)
 
 
 def _current(candidates: DataFrame, key: str, values: list[str]) -> DataFrame:
@@ -96,7 +92,7 @@ def _merge(spark: SparkSession, new: DataFrame, table_root: str, key: str, value
            schema: str) -> DataFrame:
     current = lake.latest_version(spark, table_root)
     if current is not None:
-        old = lake.read_table(spark, current[1], schema)
+        old = lake.read_table(spark, current.path, schema)
         new = new.unionByName(old)
     merged = _current(new, key, values)
     lake.publish(merged, table_root, partition_by=(), sort_by=(key,))
@@ -112,7 +108,7 @@ def upsert_equipment(equipment_files: DataFrame, table_root: str) -> DataFrame:
     (equipment_id, name, group_name). Invalid registers and NULL ids are skipped."""
     records = read_equipment_json(equipment_files)
     typed = records.select(
-        typed_equipment_id(F.col("equipment_id")).alias("equipment_id"),
+        typed_equipment_id(F.col("equipment_id"), F.col("id_quoted")).alias("equipment_id"),
         "landed_at", "file_name", F.col("position").cast("bigint").alias("position"), "name", "group_name",
     ).where(F.col("equipment_id").isNotNull())
     return _merge(equipment_files.sparkSession, typed, table_root, "equipment_id", ["name", "group_name"],
@@ -124,9 +120,9 @@ def current_sensor_map(sensor_map_files: DataFrame, table_root: str) -> DataFram
     (sensor_id, equipment_id). Rows with either id NULL are skipped."""
     rows = read_sensor_map_csv(sensor_map_files)
     typed = rows.select(
-        typed_id(F.col("sensor_id")).alias("sensor_id"),
+        typed_id(F.col("sensor_field")).alias("sensor_id"),
         "landed_at", "file_name", F.col("line_number").cast("bigint").alias("position"),
-        typed_id(F.col("equipment_id")).alias("equipment_id"),
+        typed_id(F.col("equipment_field")).alias("equipment_id"),
     ).where(F.col("sensor_id").isNotNull() & F.col("equipment_id").isNotNull())
     return _merge(sensor_map_files.sparkSession, typed, table_root, "sensor_id", ["equipment_id"], SENSOR_STATE)
 

@@ -17,14 +17,39 @@ import datetime as dt
 import os
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StringType
 
 from faultline.schemas import FACT_COLUMNS, FACT_PARTITIONS, FAILURE_FACT, struct
 
 VERSIONS = "_versions"
+VERSIONS_SCHEMA = "version BIGINT, path STRING, published_at TIMESTAMP, escaped ARRAY<STRING>"
+
+# Folder names cannot hold an empty text, and one name stands for NULL. In published tables such
+# values, and those that start with the mark, get the mark in front; reading removes it again.
+MARK = "~"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+class Version(NamedTuple):
+    """One complete publish: its number, its folder and the partition columns with marked texts."""
+
+    version: int
+    path: str
+    escaped: tuple[str, ...]
+
+
+def _marked(text: Column) -> Column:
+    needs_mark = text.isin("", NULL_FOLDER) | text.startswith(MARK)
+    return F.when(needs_mark, F.concat(F.lit(MARK), text)).otherwise(text)
+
+
+def _unmarked(text: Column) -> Column:
+    return F.when(text.startswith(MARK), F.substr(text, F.lit(len(MARK) + 1))).otherwise(text)
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), cluster: bool = True) -> None:
@@ -56,22 +81,25 @@ def read_table(spark: SparkSession, path: str, schema: str, columns: Sequence[st
     return df.select(*(columns or struct(schema).fieldNames()))
 
 
-def _versions(spark: SparkSession, root: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when there is no such folder; other errors are raised."""
     try:
-        return spark.read.schema("version BIGINT, path STRING, published_at TIMESTAMP").parquet(
-            os.path.join(root, VERSIONS)
-        )
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
-    """(version, path) of the newest complete publish under ``root``, or None."""
-    versions = _versions(spark, root)
+def latest_version(spark: SparkSession, root: str, at_most: int | None = None) -> Version | None:
+    """The newest complete publish under ``root`` (numbered ``at_most`` or lower, if given), or None."""
+    versions = read_if_present(spark, os.path.join(root, VERSIONS), VERSIONS_SCHEMA)
     if versions is None:
         return None
+    if at_most is not None:
+        versions = versions.where(F.col("version") <= at_most)
     newest = versions.orderBy(F.desc("version")).limit(1).collect()
-    return (newest[0]["version"], newest[0]["path"]) if newest else None
+    return Version(newest[0]["version"], newest[0]["path"], tuple(newest[0]["escaped"] or ())) if newest else None
 
 
 def publish(df: DataFrame, root: str, partition_by: Sequence[str] = FACT_PARTITIONS,
@@ -92,7 +120,9 @@ def publish(df: DataFrame, root: str, partition_by: Sequence[str] = FACT_PARTITI
         return root
     spark = df.sparkSession
     current = latest_version(spark, root)
-    version = 0 if current is None else current[0] + 1
+    version = 0 if current is None else current.version + 1
+    escaped = [c for c in partition_by if isinstance(df.schema[c].dataType, StringType)]
+    df = df.withColumns({c: _marked(F.col(c)) for c in escaped}) if escaped else df
     path = os.path.join(root, f"version={version:08d}-{uuid.uuid4().hex[:8]}")
     data = df.hint("rebalance", *partition_by) if partition_by else df
     if sort_by:
@@ -102,18 +132,23 @@ def publish(df: DataFrame, root: str, partition_by: Sequence[str] = FACT_PARTITI
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     marker = spark.createDataFrame(
-        [(version, path, dt.datetime.now(dt.timezone.utc))], "version BIGINT, path STRING, published_at TIMESTAMP"
+        [(version, path, dt.datetime.now(dt.timezone.utc), escaped)], VERSIONS_SCHEMA
     )
     marker.coalesce(1).write.mode("append").parquet(os.path.join(root, VERSIONS))
     return path
 
 
 def read_published(spark: SparkSession, root: str, schema: str = FAILURE_FACT,
-                   columns: Sequence[str] = FACT_COLUMNS, table_format: str = "parquet") -> DataFrame:
-    """The newest complete version under ``root``, with the given schema and column order."""
+                   columns: Sequence[str] = FACT_COLUMNS, table_format: str = "parquet",
+                   version: int | None = None) -> DataFrame:
+    """The newest complete version under ``root``, with the given schema and column order.
+
+    ``version`` names an earlier one (Parquet only): the newest that is not numbered higher.
+    """
     if table_format != "parquet":
         return spark.read.format(table_format).load(root).select(*columns)
-    current = latest_version(spark, root)
+    current = latest_version(spark, root, version)
     if current is None:
         raise FileNotFoundError(f"nothing published under {root}")
-    return read_table(spark, current[1], schema, columns)
+    table = read_table(spark, current.path, schema, columns)
+    return table.select(*[_unmarked(F.col(c)).alias(c) if c in current.escaped else c for c in table.columns])

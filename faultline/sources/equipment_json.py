@@ -17,6 +17,8 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The three fields a register object carries; a JSON string stays as written, a JSON number
 # becomes its decimal text, null or a missing key becomes NULL. Other keys are ignored.
 RECORDS = "array<struct<equipment_id:string,name:string,group_name:string>>"
+# Ids once more as variants, which know whether an id was written as a string or as a number.
+WRITTEN_IDS = "array<struct<equipment_id:variant>>"
 
 
 def is_register(content: Column) -> Column:
@@ -29,15 +31,18 @@ def is_register(content: Column) -> Column:
 
 def read_equipment_json(files: DataFrame) -> DataFrame:
     """Untyped records of every valid register: file_name, position (0-based), the three fields as
-    text, and the file's landed_at."""
+    text, id_quoted (whether the id was written as a JSON string), and the file's landed_at."""
     valid = files.where(is_register(F.col("content")))
-    records = valid.select(
-        "file_name", "landed_at", F.posexplode(F.from_json(F.col("content"), RECORDS)).alias("position", "r")
+    parsed = valid.select(
+        "file_name", "landed_at", F.from_json("content", RECORDS).alias("r"), F.from_json("content", WRITTEN_IDS).alias("w")
     )
+    records = parsed.select("file_name", "landed_at", F.posexplode(F.arrays_zip("r", "w")).alias("position", "both"))
+    records = records.select("file_name", "landed_at", "position", "both.r", "both.w")
     return records.select(
         "file_name",
         F.col("position").cast("int").alias("position"),
         F.col("r.equipment_id").alias("equipment_id"),
+        (F.schema_of_variant("w.equipment_id") == "STRING").alias("id_quoted"),
         F.col("r.name").alias("name"),
         F.col("r.group_name").alias("group_name"),
         "landed_at",
@@ -51,7 +56,11 @@ def rejected_registers(files: DataFrame) -> DataFrame:
     )
 
 
-def typed_equipment_id(raw: Column) -> Column:
-    """A JSON integer, or a string of digits after trimming white space, as INT; NULL otherwise."""
+def typed_equipment_id(raw: Column, quoted: Column) -> Column:
+    """A JSON integer, or a string of digits after trimming white space, as INT; NULL otherwise.
+
+    Only numbers may carry a sign.
+    """
     text = F.regexp_replace(raw, r"^\s+|\s+$", "")
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("int"))
+    digits = F.when(quoted, text.rlike(r"^[0-9]+\z")).otherwise(text.rlike(r"^-?[0-9]+\z"))
+    return F.when(digits, text.try_cast("int"))

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 FAILURE_LOG = "failure_log"
 SENSOR_MAP_FILES = "sensor_map_files"
 EQUIPMENT_FILES = "equipment_files"
+# Registers that came with new equipment, in the same form.
+EQUIPMENT_DELIVERY_FILES = "equipment_delivery_files"
 
 
 def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -33,8 +33,8 @@ def read_sensor_map_csv(files: DataFrame) -> DataFrame:
     """Untyped rows of every landed CSV, bound by header name.
 
     Output: file_name, line_number (1 is the header), equipment_id and sensor_id as text with
-    one pair of enclosing quotes removed and white space kept (an empty field is NULL), and the
-    file's landed_at. Blank lines are skipped; repeated header lines and exact repeats stay.
+    one pair of enclosing quotes removed and white space kept (an empty field is NULL), both fields
+    as written (equipment_field, sensor_field), from which ids are typed, and the file's landed_at. Blank lines are skipped; repeated header lines and exact repeats stay.
     """
     lines = F.split(F.regexp_replace(F.col("content"), "^" + BYTE_ORDER_MARK, ""), "\n")
     header = F.transform(F.split(_without_cr(F.get(F.col("_lines"), 0)), ","), lambda name: unquote(strip_white_space(name)))
@@ -53,24 +53,29 @@ def read_sensor_map_csv(files: DataFrame) -> DataFrame:
     body = body.where(~F.col("_line").rlike(r"^\s*$"))
     fields = F.split(F.col("_line"), ",", -1)
 
+    def written(at: str) -> Column:
+        return F.get(fields, F.col(at) - 1)
+
     def field(at: str) -> Column:
-        return F.nullif(unquote(F.get(fields, F.col(at) - 1)), F.lit(""))
+        return F.nullif(unquote(written(at)), F.lit(""))
 
     return body.select(
         "file_name",
         (F.col("_pos") + 1).cast("int").alias("line_number"),
         field("_equipment_at").alias("equipment_id"),
         field("_sensor_at").alias("sensor_id"),
+        written("_equipment_at").alias("equipment_field"),
+        written("_sensor_at").alias("sensor_field"),
         "landed_at",
     )
 
 
-def typed_id(raw: Column) -> Column:
-    """An id field as INT: white space and one pair of quotes removed, then signed digits in range."""
-    return strict_int(unquote(strip_white_space(raw)))
+def typed_id(written: Column) -> Column:
+    """A field as written to INT: white space and one pair of quotes removed, then signed digits in range."""
+    return strict_int(strip_white_space(unquote(strip_white_space(written))))
 
 
 def rows_with_unreadable_ids(raw_rows: DataFrame) -> DataFrame:
     """Rows of :func:`read_sensor_map_csv` whose equipment or sensor id does not type as INT."""
-    bad = typed_id(F.col("equipment_id")).isNull() | typed_id(F.col("sensor_id")).isNull()
+    bad = typed_id(F.col("equipment_field")).isNull() | typed_id(F.col("sensor_field")).isNull()
     return raw_rows.where(bad).select("file_name", "line_number", "equipment_id", "sensor_id")

@@ -9,14 +9,15 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
-LANDED = ("failure_log", "sensor_map_files", "equipment_files")
+LANDED = ("failure_log", "sensor_map_files", "equipment_files", "equipment_delivery_files")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in LANDED:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, name)}.parquet')")
+        if os.path.exists(os.path.join(folder, f"{name}.parquet")):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, name)}.parquet')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return names, cur.fetchall()

@@ -16,6 +16,7 @@ from faultline.operators import (
     conform,
     dimensions,
     fact,
+    history,
     quality,
     questions,
     readings,
@@ -37,6 +38,11 @@ CASES = {
     "attach_sensor_map": (jobs.attach_sensor_map, fact.ATTACH_SENSOR_MAP_SQL),
     "enriched_log_readings": (jobs.enriched_log_readings, fact.ENRICHED_LOG_READINGS_SQL),
     "failure_fact": (jobs.failure_fact, fact.BUILD_FAILURE_FACT_SQL),
+    "build_point_in_time_fact": (jobs.build_point_in_time_fact, history.POINT_IN_TIME_FACT_SQL),
+    "failures_by_sensor_and_level": (jobs.failures_by_sensor_and_level, questions.FAILURES_BY_SENSOR_AND_LEVEL_SQL),
+    "file_landing_delay": (jobs.file_landing_delay, quality.FILE_LANDING_DELAY_SQL),
+    "reconcile_fact_with_log": (jobs.reconcile_fact_with_log, quality.RECONCILE_FACT_WITH_LOG_SQL),
+    "equipment_without_sensors": (jobs.equipment_without_sensors, dimensions.EQUIPMENT_WITHOUT_SENSORS_SQL),
     "total_failures": (jobs.total_failures, questions.TOTAL_FAILURES_SQL),
     "top_equipment": (jobs.top_equipment, questions.TOP_EQUIPMENT_SQL),
     "average_failures_by_group": (jobs.average_failures_by_group, questions.AVERAGE_FAILURES_BY_GROUP_SQL),

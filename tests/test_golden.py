@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from faultline.operators import conform, fact, questions, sensors
 from faultline.plans import ingest, lake
-from faultline.schemas import FAILURE_FACT, RAW_LOG
+from faultline.schemas import EQUIPMENT_FILES, FACT_PARTITIONS, FAILURE_FACT, RAW_LOG, SENSOR_MAP_FILES
 
 T = "\t"
 LANDED = dt.datetime(2022, 3, 6, tzinfo=dt.timezone.utc)
@@ -312,3 +312,30 @@ def test_register_validation(spark):
     df = spark.createDataFrame([(c,) for c, _ in cases], "content STRING")
     got = [r[0] for r in df.select(is_register(F.col("content"))).collect()]
     assert got == [ok for _, ok in cases]
+
+
+@pytest.mark.parametrize("partition_by", [FACT_PARTITIONS, ["equipment_group_name"], []])
+def test_published_text_stays_exact(spark, workdir, partition_by):
+    # Made-up names that folder names could alter.
+    names = ["", None, "00012345", "pump ", "~", "~~a", "a/b=c", "__HIVE_DEFAULT_PARTITION__"]
+    rows = [(i, name, group, None, "ERROR") for i, name in enumerate(names) for group in ("", None, "G ")]
+    made = spark.createDataFrame(rows, FAILURE_FACT)
+    lake.publish(made, workdir, partition_by)
+    assert as_set(lake.read_published(spark, workdir)) == as_set(made)
+    lake.publish(made.limit(0), workdir, partition_by)
+    assert lake.read_published(spark, workdir).count() == 0
+    assert as_set(lake.read_published(spark, workdir, version=0)) == as_set(made)
+
+
+def test_quotes_are_removed_once(spark):
+    content = 'equipment_id,sensor_id\n""12"",5\n "13" ,"6"\n'
+    files = spark.createDataFrame([("f", content, None)], SENSOR_MAP_FILES)
+    got = conform.raw_sensor_map(files).select("equipment_id", "sensor_id")
+    assert as_set(got) == as_set(spark.createDataFrame([(None, 5), (13, 6)], "equipment_id INT, sensor_id INT"))
+
+
+def test_only_json_numbers_carry_a_sign(spark):
+    content = '[{"equipment_id":"-5"},{"equipment_id":-6},{"equipment_id":" 7 "},{"equipment_id":8.0},{"equipment_id":null}]'
+    files = spark.createDataFrame([("f", content, None)], EQUIPMENT_FILES)
+    ids = [r["equipment_id"] for r in conform.raw_equipment(files).collect()]
+    assert ids == [None, -6, 7, None, None]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import gzip
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,7 +75,8 @@ def test_history_reads_only_that_equipment(spark, lake_dir):
     published = lake.read_published(spark, f"{lake_dir}/fact")
     name = questions.top_equipment(fact.counts_of_fact(published)).collect()[0]["equipment_name"]
     history = timeseries.failure_history(published, name)
-    assert "PartitionFilters: [(equipment_name" in plan_text(history)
+    partition_filters = re.search(r"PartitionFilters: \[([^\]]*)", plan_text(history)).group(1)
+    assert "equipment_name" in partition_filters
     filtered = published.where(F.col("equipment_name").eqNullSafe(name))
     read = filtered.select(F.input_file_name()).distinct().collect()
     assert read and all(f"equipment_name={name}" in r[0] for r in read)
