@@ -280,9 +280,13 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     in_blocks = shared.select("node", F.explode(classes).alias("class"), "shingle").select(
         "node", F.xxhash64("shingle", "class").alias("block")
     )
-    blocks = in_blocks.groupBy("block").agg(F.count("*").alias("members"), F.sum(F.shiftright(F.xxhash64("node"), 24)).alias("code"))
+    # Two independent 64-bit hashes of each member, added up in halves, which cannot overflow.
+    hashes = (F.col("node"), F.xxhash64("node"))
+    halves = [half for h in hashes for half in (F.shiftright(h, 32), h.bitwiseAND(F.lit(0xFFFFFFFF)))]
+    codes = [f"code{k}" for k in range(len(halves))]
+    blocks = in_blocks.groupBy("block").agg(F.count("*").alias("members"), *(F.sum(h).alias(c) for h, c in zip(halves, codes, strict=True)))
     # Near copies share many blocks with the same members; one of these is enough.
-    blocks = blocks.where("members > 1").groupBy("members", "code").agg(F.min("block").alias("block"))
+    blocks = blocks.where("members > 1").groupBy("members", *codes).agg(F.min("block").alias("block"))
     in_blocks = in_blocks.join(blocks.select("block", "members"), "block").join(nodes.select("node", "size", "bitmap"), "node")
     candidates = _links_in_groups(
         _tiles(in_blocks, "block", F.col("members")).select("block", "node", "size", "bitmap"), "block",

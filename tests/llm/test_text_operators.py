@@ -69,6 +69,17 @@ def test_large_groups_are_cut_into_tiles(documents, monkeypatch):
     assert sorted(map(tuple, ngram_join.similar_documents(documents).collect())) == whole
 
 
+def test_pairs_whose_short_hash_sums_agree_keep_their_links(spark):
+    # The upper 40 bits of the members' hashes add up to the same number for the texts of each couple.
+    texts = []
+    for number in (5015, 1068004, 61719, 3156677, 867679, 1487695):
+        words = [f"{letter}{number}" for letter in "abcde"]
+        texts += [" ".join(words[:4]), " ".join(words)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = {r.doc_id: r.component_id for r in ngram_join.similar_documents(documents, words=1, percent=80).collect()}
+    assert groups == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_one_of_each_keeps_columns_and_unlinked_rows(documents):
     kept = ngram_join.one_of_each(documents)
     assert kept.columns == documents.columns
