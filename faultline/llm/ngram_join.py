@@ -235,18 +235,12 @@ def _likely_rows(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return found.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*rows.columns)
 
 
-def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Rows (doc_id, n_shingles, component_id), one for each row of ``documents`` (doc_id, text).
-
-    Documents link when 100 * intersection >= percent * union of their sets of shingles of ``words``
-    words; percent is over 50. component_id is the smallest doc_id that links reach. A text with fewer
-    words is one shingle; one without words, or null, has none and links with nothing. Repeated rows
-    stay repeated; other columns are not read. Sets count as equal when their 64-bit hashes are.
-    """
+def _linked_sets(documents: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's doc_id, text_code, size and node (its set), and the component of every node that has links."""
     if not 50 < percent <= 100:
         raise ValueError("percent must be over 50 and at most 100")
     checkpoint_root(documents.sparkSession)
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_code"))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -257,13 +251,16 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
                 ends = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])])
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch["doc_id"].slice(part.first, len(part)),
+                    "text_code": batch["text_code"].slice(part.first, len(part)),
                     "node": pa.array([set_code(s) if len(s) else None for s in sets], pa.int64()),
                     "size": pa.array([len(s) for s in sets], pa.int64()),
                     "prefix": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(prefixes), pa.int64())),
                     "bitmap": pa.array([bitmap(s).tobytes() if len(s) else None for s in sets], pa.binary()),
                 })
 
-    profiles = texts.mapInArrow(profile, "doc_id long, node long, size long, prefix array<long>, bitmap binary").checkpoint()
+    profiles = texts.mapInArrow(
+        profile, "doc_id long, text_code long, node long, size long, prefix array<long>, bitmap binary"
+    ).checkpoint()
     nodes = profiles.where("node is not null").groupBy("node").agg(
         F.first("size").alias("size"), F.first("prefix").alias("prefix"), F.first("bitmap").alias("bitmap")
     ).checkpoint()
@@ -313,7 +310,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
                 )
 
     sets = (
-        _likely_rows(texts.where("text is not null"), wanted, "doc_id").join(wanted, "doc_id")
+        _likely_rows(texts.where("text is not null").drop("text_code"), wanted, "doc_id").join(wanted, "doc_id")
         .mapInArrow(read_sets, "cluster long, members long, node long, wanted long, hashes binary")
         .where("node = wanted")  # a doc_id that rows with different texts share
     )
@@ -321,8 +318,18 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
         _tiles(sets, "cluster", F.col("members")).select("cluster", "node", "hashes"), "cluster",
         lambda group: exact_links([np.frombuffer(s, np.uint64) for s in group["hashes"].to_pylist()], percent),
     )
-    joined = connected_components(links)
+    return profiles.select("doc_id", "text_code", "size", "node"), connected_components(links)
 
+
+def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Rows (doc_id, n_shingles, component_id), one for each row of ``documents`` (doc_id, text).
+
+    Documents link when 100 * intersection >= percent * union of their sets of shingles of ``words``
+    words; percent is over 50. component_id is the smallest doc_id that links reach. A text with fewer
+    words is one shingle; one without words, or null, has none and links with nothing. Repeated rows
+    stay repeated; other columns are not read. Sets count as equal when their 64-bit hashes are.
+    """
+    profiles, joined = _linked_sets(documents, words, percent)
     salt = F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")
     copies = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
     group = F.coalesce("component", "node").alias("component")
@@ -339,12 +346,19 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
 def one_of_each(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with one row, the smallest doc_id, of each group of similar documents.
 
-    Rows with a doc_id that an earlier row has go too; those with a null doc_id stay.
+    Rows that share a doc_id but not their group each stay. Texts without words are in no group; of those,
+    only rows with the same doc_id and text count as one. Rows with a null doc_id stay.
     """
-    groups = similar_documents(documents, words, percent)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
+    profiles, joined = _linked_sets(documents, words, percent)
+    named = profiles.where("doc_id is not null").select("node", F.struct("doc_id", "text_code").alias("row"))
+    smallest = named.where("node is not null").groupBy("node").agg(F.min("row").alias("row")).join(joined, "node", "left")
+    smallest = smallest.groupBy(F.coalesce("component", "node")).agg(F.min("row").alias("row")).select("row")
+    kept = smallest.union(named.where("node is null").select("row").distinct())
+    kept = kept.select(F.col("row.doc_id").alias("kept_id"), F.col("row.text_code").alias("kept_code"))
+    coded = documents.where("doc_id is not null").withColumn("_text_code", F.xxhash64("text"))
+    found = coded.join(kept, (F.col("doc_id") == F.col("kept_id")) & (F.col("_text_code") == F.col("kept_code")), "left_semi")
     unnamed = documents.where("doc_id is null")
-    return documents.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"]).unionByName(unnamed)
+    return found.dropDuplicates(["doc_id", "_text_code"]).drop("_text_code").unionByName(unnamed)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

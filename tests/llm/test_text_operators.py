@@ -87,6 +87,14 @@ def test_one_of_each_keeps_columns_and_unlinked_rows(documents):
     assert {r.doc_id for r in kept.collect()} == groups
 
 
+def test_one_of_each_keeps_different_texts_that_share_a_doc_id(spark):
+    one, other, third = (" ".join(f"{letter}{i}" for i in range(40)) for letter in "abc")
+    near = other + " more"
+    rows = [(5, one), (5, other), (3, near), (7, third), (7, None), (7, third.upper()), (7, None), (None, one)]
+    kept = ngram_join.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, (r.text or "").lower()) for r in kept) == Counter([(5, one), (3, near), (7, third), (7, ""), (None, one)])
+
+
 @pytest.mark.parametrize("block_bytes", [decontamination.BLOCK_BYTES, 300])
 def test_contamination_equals_every_window(spark, documents, rows, monkeypatch, block_bytes):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
