@@ -29,7 +29,9 @@ KINDS = ("assign", "access", "hex", "learned")
 
 #: What else may be a secret: long runs without white space or ordinary punctuation.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-BEFORE, AFTER, LONGEST = 24, 8, 128
+SHORTEST = 16
+#: Characters around a candidate that are read with it, and how much of a longer run is judged at a time, every STEP characters.
+BEFORE, AFTER, LONGEST, STEP = 24, 8, 128, 64
 
 #: Documents to take labelled findings from, at most, and at most so many characters of each. These bounds hold for learning only.
 SAMPLE_DOCUMENTS = 6_000
@@ -53,17 +55,33 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+def _windows(start: int, end: int) -> list[tuple[int, int]]:
+    """A range in parts of at most LONGEST characters, each STEP after the one before; the last reaches the end."""
+    return [(k, k + LONGEST) for k in range(start, end - LONGEST, STEP)] + [(max(start, end - LONGEST), end)]
+
+
 def other_candidates(text: str, known: list[Span]) -> list[tuple[int, int]]:
-    """Candidates that no known span touches."""
-    found = []
+    """What known spans leave of each run, if long enough; runs over LONGEST as windows that overlap and reach their end."""
+    found, first = [], 0
+    known = sorted((start, end) for start, _, end in known)
     for m in CANDIDATE.finditer(text):
-        if not any(start < m.end() and m.start() < end for start, _, end in known):
-            found.append(m.span())
+        at, stop = m.span()
+        while first < len(known) and known[first][1] <= at:
+            first += 1
+        pieces = []
+        for start, end in known[first:]:
+            if start >= stop:
+                break
+            pieces.append((at, start))
+            at = max(at, end)
+        for start, end in [*pieces, (at, stop)]:
+            if end - start >= SHORTEST:
+                found += _windows(start, end)
     return found
 
 
 def _surroundings(text: str, start: int, end: int) -> tuple[str, str, str]:
-    return text[max(0, start - BEFORE) : start], text[start : min(end, start + LONGEST)], text[end : end + AFTER]
+    return text[max(0, start - BEFORE) : start], text[start:end], text[end : end + AFTER]
 
 
 @dataclass
@@ -99,7 +117,7 @@ def learn_secrets(documents: DataFrame) -> SecretModel | None:
         for start, kind, end in known:
             if kind == 0:  # the value alone; the word before it is context
                 start = ASSIGN.match(text, start).start(1)
-            secret.add(_surroundings(text, start, end))
+            secret.update(_surroundings(text, *part) for part in _windows(start, end))
         plain.update(_surroundings(text, *span) for span in other_candidates(text, known))
     if min(len(secret), len(plain)) < FEWEST:
         return None
@@ -137,6 +155,8 @@ def text_spans(texts: list[str | None], model: SecretModel | None) -> list[list[
             likely = model.probabilities(["".join(_surroundings(texts[i], start, end)) for i, start, end in some])
             for (i, start, end), p in zip(some, likely, strict=True):
                 if p >= model.threshold:
+                    if found[i] and found[i][-1][1] == 3 and start < found[i][-1][2]:  # the next window of the same run
+                        start = found[i].pop()[0]
                     found[i].append((start, 3, end))
     return [sorted(spans) for spans in found]
 

@@ -202,6 +202,27 @@ def test_secrets_keep_pattern_spans_and_hide_them(spark):
     assert clean == {1: 'é <secret>" key <secret> and <secret> token: abc', 2: None, 3: ""}
 
 
+class _MixedRuns:
+    """Takes for a secret what holds the made-up key of a test."""
+
+    threshold = 0.5
+
+    def probabilities(self, contexts: list[str]) -> np.ndarray:
+        return np.array([float("Xq7/Zp2Lw9vRt4" in context[secrets.BEFORE : -secrets.AFTER]) for context in contexts])
+
+
+def test_secrets_are_found_beside_known_ones_and_late_in_long_runs():
+    # Made-up credentials for this test.
+    key, access = "Xq7/Zp2Lw9vRt4Kd8sMn3", "AKIA" + "Q" * 16
+    margin = " " * secrets.BEFORE
+    beside = f"{margin}{access}/{key}{margin}"
+    late = margin + "some/long/path/" * 40 + key + "/more/of/it" * 30 + margin
+    for text in (beside, late):
+        spans = secrets.text_spans([text], _MixedRuns())[0]
+        assert key not in secrets.redact(text, spans)
+    assert secrets.redact(beside, secrets.text_spans([beside], _MixedRuns())[0]).split() == ["<secret><secret>"]
+
+
 def test_licenses_are_found_when_reflowed_or_altered(spark):
     notice = "Redistribution and use, in source and binary forms with or\nwithout any modification are permitted provided that the following conditions are met"
     documents = spark.createDataFrame([(1, f"é text. {notice}!"), (2, "Released under the MIT License."), (3, "under the tree"), (4, None)], "doc_id long, text string")
