@@ -1,13 +1,14 @@
 """Find secrets in whole texts: by pattern, and by a character network that judges every other candidate.
 
 The network reads a candidate with its surroundings. It learns from labelled findings, the patterns'
-own finds against ordinary long words, and its threshold is the highest that keeps the wanted recall.
+own finds against ordinary long words, with generated ones where documents hold few, and its threshold is the highest up to one half that keeps the wanted recall.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from faultline.llm.convnet import ByteNetwork
 from faultline.llm.words import slices
+from faultline.session import checkpoint_root
 
 #: Kinds of secrets that a pattern finds, in order; a number is the shortest length that counts, of the group if there is one.
 ASSIGN = re.compile(
@@ -33,14 +35,22 @@ SHORTEST = 16
 #: Characters around a candidate that are read with it, and how much of a longer run is judged at a time, every STEP characters.
 BEFORE, AFTER, LONGEST, STEP = 24, 8, 128, 64
 
-#: Documents to take labelled findings from, at most, and at most so many characters of each. These bounds hold for learning only.
-SAMPLE_DOCUMENTS = 6_000
-SAMPLE_CHARACTERS = 20_000
-#: Fewer labelled findings of either kind teach nothing; then only the patterns are used.
-FEWEST = 8
+#: Findings of each label to learn from, at most; they are drawn from those of all documents.
+SAMPLE = 4_000
+#: Where documents hold fewer findings of a label, generated ones are added up to this number.
+FEWEST = 400
+#: Words of which generated paths and names consist.
+ORDINARY = (
+    "account archive build cache client common config content current default document download example export file folder "
+    "general group history image import index item language library list message network number object option output package "
+    "page parser product project public record report request resource result search section server service source static "
+    "summary system table template test text update user value version website"
+).split()
 RECALL = 0.98
 PLACEHOLDER = "<secret>"
 
+_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+
 Span = tuple[int, int, int]  # start, kind, end
 
 
@@ -103,26 +113,80 @@ def _calibrated(raw: np.ndarray, slope: float, shift: float) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(slope * np.log(raw / (1 - raw)) + shift, -30, 30)))
 
 
-def learn_secrets(documents: DataFrame) -> SecretModel | None:
-    """A model for ``documents`` (doc_id, text), or None if they hold too few labelled findings."""
-    # Ids are chosen first, so that no texts but the sample's are sorted or sent.
-    texts = documents.where("text is not null")
-    chosen = texts.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-    sample = texts.select("doc_id", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text")).join(
-        F.broadcast(chosen), "doc_id", "left_semi"
-    ).toArrow()["text"].to_pylist()
-    secret, plain = set(), set()
-    for text in sample:
-        known = pattern_spans(text)
-        for start, kind, end in known:
-            if kind == 0:  # the value alone; the word before it is context
-                start = ASSIGN.match(text, start).start(1)
-            secret.update(_surroundings(text, *part) for part in _windows(start, end))
-        plain.update(_surroundings(text, *span) for span in other_candidates(text, known))
-    if min(len(secret), len(plain)) < FEWEST:
-        return None
+def _labelled(text: str) -> Iterator[tuple[int, tuple[str, str, str]]]:
+    """What the patterns find in a text (1) and all other candidates (0), with their surroundings."""
+    known = pattern_spans(text)
+    for start, kind, end in known:
+        if kind == 0:  # the value alone; the word before it is context
+            start = ASSIGN.match(text, start).start(1)
+        for part in _windows(start, end):
+            yield 1, _surroundings(text, *part)
+    for part in other_candidates(text, known):
+        yield 0, _surroundings(text, *part)
+
+
+def labelled_findings(documents: DataFrame) -> tuple[list[tuple[str, str, str]], list[tuple[str, str, str]]]:
+    """Up to SAMPLE different secrets and as many other candidates, drawn by hash from all of ``documents``."""
+    checkpoint_root(documents.sparkSession)
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: tuple[set, set] = (set(), set())
+        most = [1 << 32, 1 << 32]
+
+        def least(label: int) -> list:
+            return sorted(held[label])[:SAMPLE]
+
+        for batch in batches:
+            for text in batch["text"]:
+                for label, finding in _labelled(text.as_py()):
+                    code = zlib.crc32("\0".join(finding).encode())
+                    if code <= most[label]:
+                        held[label].add((code, *finding))
+                        if len(held[label]) >= 2 * SAMPLE:
+                            kept = least(label)
+                            held[label].clear()
+                            held[label].update(kept)
+                            most[label] = kept[-1][0]
+        for label in (0, 1):
+            rows = least(label)
+            columns = [list(c) for c in zip(*rows, strict=True)] if rows else [[]] * 4
+            kinds = (pa.int64(), pa.string(), pa.string(), pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([label] * len(rows), pa.int32()), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
+                ["label", "code", "before", "own", "after"],
+            )
+
+    drawn = documents.where("text is not null").select("text").mapInArrow(
+        draw, "label int, code long, before string, own string, after string"
+    ).distinct().checkpoint()
+    parts = ("before", "own", "after")
+    secret, plain = (
+        [tuple(r) for r in drawn.where(F.col("label") == label).orderBy("code", *parts).limit(SAMPLE).select(*parts).collect()]
+        for label in (1, 0)
+    )
+    return secret, plain
+
+
+def _generated(random: np.random.Generator, count: int, secret: bool) -> list[tuple[str, str, str]]:
+    """Random keys of usual alphabets and lengths, or paths and names of ordinary words."""
+    found = []
+    for _ in range(count):
+        if secret:
+            letters = ("0123456789abcdef", _LETTERS[:62], _LETTERS)[random.integers(3)]
+            own = "".join(random.choice(list(letters), random.integers(20, 65)))
+        else:
+            own = str(random.choice(list("/_-"))).join(random.choice(ORDINARY, random.integers(3, 9)))[:LONGEST]
+        found.append((" ", own, " "))
+    return found
+
+
+def learn_secrets(documents: DataFrame) -> SecretModel:
+    """A model for ``documents`` (text), from what they hold and, where that is little, generated findings."""
     random = np.random.default_rng(11)
-    secret, plain = ([group[i] for i in random.permutation(len(group))[:4_000]] for group in (sorted(secret), sorted(plain)))
+    secret, plain = labelled_findings(documents)
+    secret += _generated(random, FEWEST - len(secret), secret=True)
+    plain += _generated(random, FEWEST - len(plain), secret=False)
+    secret, plain = ([group[i] for i in random.permutation(len(group))] for group in (sorted(secret), sorted(plain)))
     # Each finding also appears in the surroundings of the other kind, so that both parts are learned from.
     swap = lambda own, other: [(o[0], f[1], o[2]) for f, o in zip(own, (other * len(own))[: len(own)], strict=True)]
     texts = ["".join(x) for x in [*secret, *swap(secret, plain), *plain, *swap(plain, secret)]]
@@ -141,7 +205,8 @@ def learn_secrets(documents: DataFrame) -> SecretModel | None:
         miss = 1 / (1 + np.exp(-np.clip(slope * score + shift, -30, 30))) - truth
         slope, shift = max(0.05, slope - 0.02 * float((miss * score).mean())), shift - 0.1 * float(miss.mean())
     kept = _calibrated(raw[truth == 1], slope, shift)
-    threshold = float(np.quantile(kept, 1 - RECALL, method="lower")) if len(kept) else 1.0
+    # Where the labels separate well, that recall alone would ask for near certainty; more likely than not is enough.
+    threshold = min(0.5, float(np.quantile(kept, 1 - RECALL, method="lower")))
     return SecretModel(network, slope, shift, threshold)
 
 

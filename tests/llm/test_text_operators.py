@@ -223,6 +223,18 @@ def test_secrets_are_found_beside_known_ones_and_late_in_long_runs():
     assert secrets.redact(beside, secrets.text_spans([beside], _MixedRuns())[0]).split() == ["<secret><secret>"]
 
 
+def test_secrets_are_learned_however_rare_they_are(spark):
+    # Made-up credentials for this test.
+    key = "Xq7/Zp2Lw9vRt4Kd8sMn3Bf6Hj1Gc5Ty0Ua"
+    plain = "see docs/general/history/index and the release-notes-of-version-two page"
+    rows = [(i, f"{plain} {i}") for i in range(50)] + [(50, f"{plain} then {key} there")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in secrets.find_secrets(documents, secrets.learn_secrets(documents)).collect()}
+    start = rows[50][1].index(key)
+    assert f"learned:{start}:{start + len(key)}" in found[50].split(",")
+    assert not any(found[i] for i in range(50))
+
+
 def test_licenses_are_found_when_reflowed_or_altered(spark):
     notice = "Redistribution and use, in source and binary forms with or\nwithout any modification are permitted provided that the following conditions are met"
     documents = spark.createDataFrame([(1, f"é text. {notice}!"), (2, "Released under the MIT License."), (3, "under the tree"), (4, None)], "doc_id long, text string")
