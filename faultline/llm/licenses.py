@@ -1,8 +1,8 @@
 """Find license notices in documents, also altered ones, with their place and how much of them is there.
 
-Fingerprints of the notices (hashes of word pairs, thinned by winnowing) form an inverted index. Where
-a document's own fingerprints meet it, the notice is aligned with the words around that place, within
-a band.
+Of each notice, the longest words are indexed: so many that enough of them remain whichever words a
+text leaves out. Where a text has enough of them in about the right places, the notice is aligned with
+the words around, within a band. Of notices in the same place, the one with most words found counts.
 """
 
 from __future__ import annotations
@@ -14,62 +14,51 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm.words import ALPHANUMERIC, Slice, Words, mix, slices, split_words
-
-#: Notices by which files and pages name their license.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-           "provided that the following conditions are met",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-}
+from faultline.llm.notices import NOTICES
+from faultline.llm.words import ALPHANUMERIC, Slice, ranges, slices, split_words
+
 #: Least share of a notice's words that must be found, in order.
 COVERAGE = 0.8
 #: How many words may be added or lost between a notice's words.
 BAND = 4
-WINDOW = 2
-
-
-def _fingerprints(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of word pairs that are the smallest of a window, and the first word of each."""
-    pairs = mix(words.hash[:-1] + mix(words.hash[1:]))
-    whole = np.ones(len(pairs), bool)  # a pair may not cross two texts
-    border = words.bounds[1:-1] - 1
-    whole[border[(border >= 0) & (border < len(pairs))]] = False
-    smallest = np.zeros(len(pairs), bool)
-    if len(pairs) < WINDOW:
-        smallest[:] = True
-    else:
-        windows = np.lib.stride_tricks.sliding_window_view(pairs, WINDOW)
-        smallest[windows.argmin(axis=1) + np.arange(len(windows))] = True
-        smallest[border[(border >= 1) & (border <= len(pairs))] - 1] = True  # a text's last pair has no window of its own
-        after = border + 1
-        smallest[after[(after >= 0) & (after < len(pairs))]] = True
-    chosen = np.flatnonzero(whole & smallest)
-    return pairs[chosen], chosen
 
 
 class NoticeIndex:
-    """Notices as word hashes, and the notice and place of each of their fingerprints."""
+    """Notices as word hashes, and the notice and place of each indexed word."""
 
-    def __init__(self, notices: dict[str, str]):
-        self.names, self.words, entries = list(notices), [], []
-        for number, text in enumerate(notices.values()):
+    def __init__(self, notices: dict[str, tuple[str, ...]], coverage: float):
+        self.names, self.words, self.needed, entries = [], [], [], []
+        for name, text in ((name, text) for name, texts in notices.items() for text in texts):
             words = split_words(next(slices(pa.array([text]))), ALPHANUMERIC)
+            size = len(words.hash)
+            missing = size - int(np.ceil(coverage * size - 1e-9))
+            needed = max(1, min(size // 3, size - missing))
+            longest = np.argsort(words.start - words.end, kind="stable")[: missing + needed]
+            entries += [(int(words.hash[at]), len(self.names), int(at)) for at in longest]
+            self.names.append(name)
             self.words.append(words.hash.tolist())
-            # All pairs, so that a document's thinned ones meet them wherever its windows begin.
-            pairs = mix(words.hash[:-1] + mix(words.hash[1:]))
-            entries += [(int(h), number, at) for at, h in enumerate(pairs)]
+            self.needed.append(needed)
         entries.sort()
         self.hashes = np.array([e[0] for e in entries], np.uint64)
         self.notice, self.place = (np.array([e[k] for e in entries], np.int64) for k in (1, 2))
         self.likely = np.zeros(1 << 16, bool)
         self.likely[(self.hashes >> np.uint64(48)).astype(np.int64)] = True
 
+    def candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, int]]:
+        """(text, notice, shift) wherever enough indexed words lie within BAND of their place + shift."""
+        at = np.flatnonzero(self.likely[(hashes >> np.uint64(48)).astype(np.int64)])
+        low, high = (np.searchsorted(self.hashes, hashes[at], side) for side in ("left", "right"))
+        entry, at = ranges(low, high - low), np.repeat(at, high - low)
+        text = np.searchsorted(bounds, at, "right") - 1
+        notice, shift = self.notice[entry], at - bounds[text] - self.place[entry]
+        # Shifts of one text and notice are neighbours, and far from all others.
+        margin = max(map(len, self.words)) + BAND + 1
+        span = len(hashes) + 2 * margin
+        key = np.sort((text * len(self.names) + notice) * span + shift + margin)
+        near = np.searchsorted(key, key + BAND, "right") - np.searchsorted(key, key - BAND, "left")
+        group, shift = np.divmod(np.unique(key[near >= np.array(self.needed)[key // span % len(self.names)]]), span)
+        return list(zip((group // len(self.names)).tolist(), (group % len(self.names)).tolist(), (shift - margin).tolist(), strict=True))
+
 
 def align(notice: list[int], words: list[int], shift: int) -> tuple[int, int, int]:
     """Most words of ``notice`` that occur in order in ``words``, with the first and last place.
@@ -93,42 +82,34 @@ def align(notice: list[int], words: list[int], shift: int) -> tuple[int, int, in
 def _findings(part: Slice, index: NoticeIndex, coverage: float) -> list[tuple[int, str, float, int, int]]:
     """(text, license, coverage, first character, end) of each notice found."""
     words = split_words(part, ALPHANUMERIC)
-    hashes, at = _fingerprints(words)
-    likely = index.likely[(hashes >> np.uint64(48)).astype(np.int64)]
-    hashes, at = hashes[likely], at[likely]
-    low, high = (np.searchsorted(index.hashes, hashes, side) for side in ("left", "right"))
-    asked = set()
-    for a, b, place in zip(low, high, at.tolist(), strict=True):
-        text = int(np.searchsorted(words.bounds, place, "right")) - 1 if a < b else 0
-        asked |= {(text, int(index.notice[e]), place - int(words.bounds[text]) - int(index.place[e])) for e in range(a, b)}
-    found: dict[tuple[int, int, int], tuple[int, int]] = {}
-    for text, notice, shift in sorted(asked):
+    found = set()
+    for text, notice, shift in index.candidates(words.hash, words.bounds):
         begin, target = int(words.bounds[text]), index.words[notice]
         left = max(0, shift - BAND)
         own = words.hash[begin + left : min(begin + shift + len(target) + BAND, int(words.bounds[text + 1]))].tolist()
         count, first, last = align(target, own, shift - left)
         if count >= coverage * len(target):
-            key = (text, notice, begin + left + first)
-            found[key] = max(found.get(key, (0, 0)), (count, -(begin + left + last)))
-    rows = []
-    until: dict[tuple[int, int], int] = {}
-    for (text, notice, first), (count, last) in sorted(found.items()):
-        if first <= until.get((text, notice), -1):  # the same occurrence, from another fingerprint
+            found.add((text, -count, -count / len(target), last - first, begin + left + first, notice))
+    rows, kept = [], {}
+    for text, _, share, size, first, notice in sorted(found):
+        places = kept.setdefault(text, [])
+        # Another wording of the same place, or the same one from another shift; neighbours may share a few words.
+        if any(2 * (min(first + size, end) - max(first, start) + 1) > size + 1 for start, end in places):
             continue
-        until[text, notice] = -last
+        places.append((first, first + size))
         offset = part.offsets[text]
         characters = lambda end, offset=offset: len(part.data[offset:end].tobytes().decode())
-        rows.append((text, index.names[notice], count / len(index.words[notice]), characters(words.start[first]), characters(words.end[-last])))
-    return rows
+        rows.append((text, index.names[notice], -share, characters(words.start[first]), characters(words.end[first + size])))
+    return sorted(rows, key=lambda row: (row[0], row[3]))
 
 
-def find_licenses(documents: DataFrame, notices: dict[str, str] | None = None, coverage: float = COVERAGE) -> DataFrame:
+def find_licenses(documents: DataFrame, notices: dict[str, tuple[str, ...]] | None = None, coverage: float = COVERAGE) -> DataFrame:
     """One row (doc_id, license, coverage, start, end) for each notice in ``documents`` (doc_id, text).
 
     start and end are characters of the text. Case, punctuation and line breaks don't matter. Documents
     without a notice, null texts among them, have no row; repeated rows each have theirs.
     """
-    index = NoticeIndex(notices or NOTICES)
+    index = NoticeIndex(notices or NOTICES, coverage)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -243,6 +243,14 @@ def test_licenses_are_found_when_reflowed_or_altered(spark):
     assert (rows[1].start, rows[1].end) == (8, 8 + len(notice))
 
 
+def test_license_texts_headers_and_altered_lines_are_told_apart(spark):
+    wordings = [(name, text) for name, texts in licenses.NOTICES.items() for text in texts]
+    wordings += [("MIT", "Released under an MIT License"), ("MIT", "Released now under the plain MIT open License")]
+    rows = [(i, f"some words before {text} and some after {i}") for i, (_, text) in enumerate(wordings)]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(wordings)]
+
+
 def test_quality_is_learned_and_applies_to_odd_texts(spark):
     random = np.random.default_rng(2)
     texts = ["".join(random.choice(list("abcdefgh "), 300)) for _ in range(200)]
