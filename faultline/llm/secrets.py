@@ -1,7 +1,8 @@
 """Find secrets in whole texts: by pattern, and by a character network that judges every other candidate.
 
 The network reads a candidate with its surroundings. It learns from labelled findings, the patterns'
-own finds against ordinary long words, with generated ones where documents hold few, and its threshold is the highest up to one half that keeps the wanted recall.
+own finds against ordinary long words, with generated ones where documents hold few. Its threshold is
+the highest up to one half that keeps the wanted recall.
 """
 
 from __future__ import annotations
