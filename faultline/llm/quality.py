@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from faultline.llm.convnet import ByteNetwork
 from faultline.llm.words import slices
 
-#: Labelled documents to learn from, at most, and at most so many bytes of each. These bounds hold for learning only.
+#: Labelled documents to learn from, at most; each is read whole, as in scoring.
 SAMPLE_DOCUMENTS = 4_000
-SAMPLE_BYTES = 8_000
 #: Steps of learning, at least, and times that each document is learned from, at least.
 STEPS, PASSES = 800, 8
 #: Documents that score less are rejected.
@@ -38,7 +37,7 @@ def learn_quality(documents: DataFrame, labels: DataFrame) -> ByteNetwork:
     marked = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     sample = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
     rows = (
-        documents.where("text is not null").select("doc_id", F.substring("text", 1, SAMPLE_BYTES).alias("text"))
+        documents.where("text is not null").select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id").select("doc_id", "text", "quality").orderBy("doc_id", "text").toArrow()
     )
     rows = rows.take(pa.array(np.random.default_rng(3).permutation(len(rows)))).combine_chunks()

@@ -260,3 +260,13 @@ def test_quality_is_learned_and_applies_to_odd_texts(spark):
     scores = {r.doc_id: r.score for r in quality.score_quality(documents, quality.learn_quality(documents, labels)).collect()}
     assert np.mean([(scores[i] > 0.5) == i % 2 for i in range(150, 200)]) >= 0.95
     assert 0 <= scores[500] <= 1 and 0 <= scores[501] <= 1
+
+
+def test_quality_is_learned_from_the_end_of_long_texts(spark):
+    random = np.random.default_rng(6)
+    texts = ["".join(random.choice(list("abcdefgh "), 9_500)) for _ in range(60)]
+    texts = [t if i % 2 else t[:8_200] + t[8_200:].replace(" ", "### ") for i, t in enumerate(texts)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    scores = {r.doc_id: r.score for r in quality.score_quality(documents, quality.learn_quality(documents, labels)).collect()}
+    assert np.mean([(scores[i] > 0.5) == i % 2 for i in range(40, 60)]) >= 0.9
