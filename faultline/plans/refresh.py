@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from faultline.operators import fact, questions
 from faultline.plans import ingest, lake
 from faultline.schemas import FACT_COLUMNS, RAW_EQUIPMENT, RAW_LOG, RAW_SENSOR_MAP
+from faultline.sources import files
 
 VIEW = "equipment_failures"
 
@@ -160,3 +161,15 @@ def full_refresh(spark: SparkSession, failure_log: DataFrame, sensor_map_files:
     for name, answer in answers.items():
         lake.write_table(answer.coalesce(1) if name != "sensor_ranking" else answer, layout.answer(name))
     return published.select(*FACT_COLUMNS)
+
+
+def refresh_from_files(spark: SparkSession, logs: str, sensor_maps: str, registers: str, lake_root: str,
+                       at: dt.datetime | None = None) -> DataFrame:
+    """:func:`full_refresh` from source files: text logs, CSV sensor maps and JSON equipment registers.
+
+    Each path is a file, a glob or a folder. Rejected registers are listed with their paths below ``registers``.
+    """
+    return full_refresh(
+        spark, files.log_lines(spark, logs), files.landed_text_files(spark, sensor_maps),
+        files.landed_text_files(spark, registers, under=registers), lake_root, at=at,
+    )

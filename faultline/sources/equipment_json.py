@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 # complete value, so only the known second element shows that the register ended where it should.
 WRAPPED = "array<array<map<string,string>>>"
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# The three fields a register object carries; a JSON string stays as written, a JSON number
-# becomes its decimal text, null or a missing key becomes NULL. Other keys are ignored.
+# The three fields a register object carries; a JSON string or number stays as written, null or a missing key becomes NULL. Other keys are ignored.
 RECORDS = "array<struct<equipment_id:string,name:string,group_name:string>>"
+# From one number outside strings to the next. Numbers are put in quotes before the three fields are read, as
+# the parser would rewrite them (1.50 as 1.5, 1e3 as 1000.0).
+NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 # Ids once more as variants, which know whether an id was written as a string or as a number.
 WRITTEN_IDS = "array<struct<equipment_id:variant>>"
 
@@ -33,8 +35,9 @@ def read_equipment_json(files: DataFrame) -> DataFrame:
     """Untyped records of every valid register: file_name, position (0-based), the three fields as
     text, id_quoted (whether the id was written as a JSON string), and the file's landed_at."""
     valid = files.where(is_register(F.col("content")))
+    as_written = F.regexp_replace("content", NUMBER, '$1"$2"')
     parsed = valid.select(
-        "file_name", "landed_at", F.from_json("content", RECORDS).alias("r"), F.from_json("content", WRITTEN_IDS).alias("w")
+        "file_name", "landed_at", F.from_json(as_written, RECORDS).alias("r"), F.from_json("content", WRITTEN_IDS).alias("w")
     )
     records = parsed.select("file_name", "landed_at", F.posexplode(F.arrays_zip("r", "w")).alias("position", "both"))
     records = records.select("file_name", "landed_at", "position", "both.r", "both.w")
