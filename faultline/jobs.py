@@ -27,7 +27,7 @@ from faultline.operators import (
     sketches,
     timeseries,
 )
-from faultline.plans import incremental, ingest, lake, refresh
+from faultline.plans import incremental, ingest, lake, maintained, refresh
 from faultline.schemas import RAW_EQUIPMENT, RAW_LOG, RAW_SENSOR_MAP
 from faultline.session import scratch_dir
 from faultline.sources import equipment_json, landed, sensor_csv
@@ -470,7 +470,7 @@ def failure_log_analysis(spark: SparkSession, folder: str) -> DataFrame:
     src = Landed(spark, folder)
     root = scratch_dir(spark, "lake")
     refresh.full_refresh(spark, src.failure_log, src.sensor_map_files, src.equipment_files, root)
-    return refresh.failure_log_analysis(spark, refresh.LakeLayout(root).fact)
+    return refresh.failure_log_analysis(spark, refresh.LakeLayout(root))
 
 
 def ingest_new_log_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -478,10 +478,19 @@ def ingest_new_log_files(spark: SparkSession, folder: str) -> DataFrame:
     src = Landed(spark, folder)
     root = scratch_dir(spark, "raw-log-incremental")
     files = src.failure_log.select("file_name").distinct().count()
-    incremental.ingest_new_log_files(src.failure_log, root, max_files=max(1, files // 2))
-    incremental.ingest_new_log_files(src.failure_log, root)
-    incremental.ingest_new_log_files(src.failure_log, root)  # nothing left: a no-op
-    return incremental.read_incremental_log(spark, root)
+    maintained.ingest_new_log_files(src.failure_log, root, max_files=max(1, files // 2))
+    maintained.ingest_new_log_files(src.failure_log, root)
+    maintained.ingest_new_log_files(src.failure_log, root)  # nothing left: a no-op
+    return maintained.read_log(spark, root)
+
+
+def refresh_fact_incrementally(spark: SparkSession, folder: str, files_per_batch: int = 10) -> DataFrame:
+    """Take all landed logs, maps and registers into a lake batch by batch; returns its fact."""
+    src = Landed(spark, folder)
+    root = scratch_dir(spark, "maintained-lake")
+    while maintained.refresh_fact(src.failure_log, src.sensor_map_files, src.equipment_files, root, files_per_batch):
+        pass
+    return maintained.read_fact(spark, root)
 
 
 def upsert_equipment(spark: SparkSession, folder: str) -> DataFrame:

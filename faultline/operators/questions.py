@@ -143,6 +143,18 @@ def failure_pivot_group_by_level(counts: DataFrame) -> DataFrame:
     )
 
 
+def failure_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Fact rows per (group, name) in two facts, and the difference; a missing equipment has 0.
+
+    NULL names and groups are values and equal each other.
+    """
+    rows = before.select(GROUP, NAME, F.lit(1).alias("b"), F.lit(0).alias("a")).unionByName(
+        after.select(GROUP, NAME, F.lit(0).alias("b"), F.lit(1).alias("a"))
+    )
+    counts = rows.groupBy(GROUP, NAME).agg(F.sum("b").alias("failures_before"), F.sum("a").alias("failures_after"))
+    return counts.withColumn("change", F.col("failures_after") - F.col("failures_before"))
+
+
 # Reference SQL (DuckDB) over the fact expression, one statement per question.
 TOTAL_FAILURES_SQL = FACT_CTES + "SELECT count(*) AS total_failures FROM fact"
 
@@ -153,18 +165,22 @@ TOP_EQUIPMENT_SQL = FAILURES_BY_EQUIPMENT_SQL + " ORDER BY failures DESC, equipm
 FAILURES_BY_GROUP_EQUIPMENT_SQL = FACT_CTES + """
 SELECT equipment_group_name, equipment_name, count(*) AS failures FROM fact GROUP BY 1, 2"""
 
+# A group's fact rows divided by its different names; a missing name is one of them.
 AVERAGE_FAILURES_BY_GROUP_SQL = FACT_CTES + """
-SELECT equipment_group_name, avg(failures) AS average_failures
-FROM (SELECT equipment_group_name, equipment_name, count(*) AS failures FROM fact GROUP BY 1, 2)
-GROUP BY 1 ORDER BY average_failures ASC, equipment_group_name ASC NULLS LAST"""
+SELECT equipment_group_name, count(*) / count(DISTINCT coalesce('n' || equipment_name, '')) AS average_failures
+FROM fact GROUP BY ALL ORDER BY average_failures, equipment_group_name NULLS LAST"""
 
 FAILURES_BY_SENSOR_SQL = FACT_CTES + """
 SELECT equipment_group_name, equipment_name, sensor_id, count(*) AS failures FROM fact GROUP BY 1, 2, 3"""
 
-SENSOR_RANKING_SQL = FACT_CTES + """
-SELECT equipment_group_name, equipment_name, sensor_id, count(*) AS failures,
-       CAST(rank() OVER (PARTITION BY equipment_group_name, equipment_name ORDER BY count(*) DESC) AS INTEGER) AS rank
-FROM fact GROUP BY 1, 2, 3"""
+# A sensor's rank is 1 plus the number of sensors of the same equipment with more failures.
+SENSOR_RANKING_SQL = FACT_CTES + """, counts AS (
+    SELECT equipment_group_name AS g, equipment_name AS e, sensor_id, count(*) AS failures FROM fact GROUP BY ALL
+), sensors AS (SELECT g, e, failures, count(*) AS n FROM counts GROUP BY ALL)
+SELECT g AS equipment_group_name, e AS equipment_name, sensor_id, failures, CAST(1 + coalesce((
+    SELECT sum(n) FROM sensors s
+    WHERE s.g IS NOT DISTINCT FROM c.g AND s.e IS NOT DISTINCT FROM c.e AND s.failures > c.failures), 0) AS INTEGER) AS rank
+FROM counts c"""
 
 EQUIPMENT_RANK_WITHIN_GROUP_SQL = FACT_CTES + """
 SELECT equipment_group_name, equipment_name, count(*) AS failures,

@@ -1,85 +1,21 @@
-"""Incremental maintenance: ingesting only newly landed log files, and merging newly landed
-registers and sensor maps into current-state tables.
-
-New log files
-    The raw log is stored as ``data/year=/month=/day=/batch=<id>/`` plus a ``_manifest`` table
-    listing, for every committed batch, the files it holds. A run picks files not in the manifest
-    (oldest landed first), records its choice, writes the batch, and only then appends the
-    batch's files to the manifest. Readers see committed batches only, so a run that stops midway
-    leaves nothing visible and a rerun takes the same files again under a new batch id; earlier
-    batches are never rewritten. Late lines land in their own event-date folders beside earlier
-    batches of those dates.
-
-Current-state merges
-    A record wins over another for the same key when its file landed later (ties: larger
-    file_name) or, within one file, when it comes later. The winner's ordering keys are kept in
-    the table, so merging files one at a time in landed order, or all at once, gives the same
-    table, and merging the same files again changes nothing. Each merge publishes a new version.
+"""Merging newly landed registers and sensor maps into current-state tables.
+
+A record wins over another for the same key when its file landed later (ties: larger file_name) or,
+within one file, when it comes later. The winner's ordering keys are kept in the table, so merging files
+one at a time in landed order, or all at once, gives the same table, and merging the same files again
+changes nothing. Each merge publishes a new version.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.operators import conform
 from faultline.operators.conform import RAW_EQUIPMENT_CTES, RAW_SENSOR_MAP_CTES
 from faultline.plans import lake
-from faultline.schemas import DATE_PARTITIONS, RAW_LOG, RAW_LOG_COLUMNS
 from faultline.sources.equipment_json import read_equipment_json, typed_equipment_id
 from faultline.sources.sensor_csv import read_sensor_map_csv, typed_id
 
-MANIFEST = "_manifest"
-MANIFEST_SCHEMA = "batch STRING, file_name STRING, landed_at TIMESTAMP, committed_at TIMESTAMP"
-
-
-def _manifest(spark: SparkSession, root: str) -> DataFrame:
-    manifest = lake.read_if_present(spark, os.path.join(root, MANIFEST), MANIFEST_SCHEMA)
-    return spark.createDataFrame([], MANIFEST_SCHEMA) if manifest is None else manifest
-
-
-def pending_log_files(landed_log: DataFrame, root: str) -> DataFrame:
-    """Landed files not yet in the manifest: file_name, landed_at."""
-    files = landed_log.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
-    done = _manifest(landed_log.sparkSession, root).select("file_name")
-    return files.join(done, "file_name", "left_anti")
-
-
-def ingest_new_log_files(landed_log: DataFrame, root: str, max_files: int | None = None,
-                         at: dt.datetime | None = None) -> str | None:
-    """Ingest up to ``max_files`` not yet ingested files, oldest first; returns the batch id."""
-    spark = landed_log.sparkSession
-    pending = pending_log_files(landed_log, root)
-    if max_files is not None:
-        pending = pending.orderBy("landed_at", "file_name").limit(max_files)
-    batch = f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
-    chosen_path = os.path.join(root, "_chosen", f"batch={batch}")
-    # Fix the batch's files before writing, so data and manifest name the same files.
-    pending.write.mode("errorifexists").parquet(chosen_path)
-    chosen = spark.read.schema("file_name STRING, landed_at TIMESTAMP").parquet(chosen_path)
-    if chosen.limit(1).count() == 0:
-        return None
-    lines = landed_log.join(chosen.select("file_name"), "file_name", "left_semi")
-    rows = conform.raw_log(lines, at=at).withColumn("batch", F.lit(batch))
-    lake.append_table(rows.hint("rebalance", *DATE_PARTITIONS), os.path.join(root, "data"), [*DATE_PARTITIONS, "batch"])
-    committed = chosen.select(
-        F.lit(batch).alias("batch"), "file_name", "landed_at", F.current_timestamp().alias("committed_at")
-    )
-    committed.coalesce(1).write.mode("append").parquet(os.path.join(root, MANIFEST))
-    return batch
-
-
-def read_incremental_log(spark: SparkSession, root: str) -> DataFrame:
-    """The raw log of all committed batches, with the raw-log columns."""
-    data = lake.read_if_present(spark, os.path.join(root, "data"), RAW_LOG + ", batch STRING")
-    if data is None:
-        return spark.createDataFrame([], RAW_LOG)
-    return data.join(_manifest(spark, root).select("batch").distinct(), "batch", "left_semi").select(*RAW_LOG_COLUMNS)
-
 
 def _current(candidates: DataFrame, key: str, values: list[str]) -> DataFrame:
     """Per key, the candidate with the greatest (landed_at, file_name, position)."""

@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -67,14 +67,6 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), clus
     writer.parquet(path)
 
 
-def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Append ``df`` to the Parquet table at ``path``."""
-    writer = df.write.mode("append").option("compression", "snappy")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def read_table(spark: SparkSession, path: str, schema: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a Parquet table with a fixed schema; partition columns come back in schema order."""
     df = spark.read.schema(struct(schema)).parquet(path)
@@ -103,8 +95,9 @@ def latest_version(spark: SparkSession, root: str, at_most: int | None = None) -
 
 
 def publish(df: DataFrame, root: str, partition_by: Sequence[str] = FACT_PARTITIONS,
-            sort_by: Sequence[str] = ("timestamp",), table_format: str = "parquet") -> str:
-    """Publish ``df`` as a new version below ``root``; returns the version's path.
+            sort_by: Sequence[str] = ("timestamp",), table_format: str = "parquet",
+            options: Mapping[str, str] | None = None) -> str:
+    """Publish ``df`` as a new version below ``root``; returns the version's path. ``options`` go to the writer.
 
     The data is written under a fresh folder first; the version becomes visible only when its
     row is appended to ``_versions`` after the write committed. With a transactional
@@ -113,7 +106,7 @@ def publish(df: DataFrame, root: str, partition_by: Sequence[str] = FACT_PARTITI
     """
     if table_format != "parquet":
         data = df.hint("rebalance", *partition_by) if partition_by else df
-        writer = data.write.format(table_format).mode("overwrite")
+        writer = data.write.format(table_format).mode("overwrite").options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(root)
@@ -127,7 +120,7 @@ def publish(df: DataFrame, root: str, partition_by: Sequence[str] = FACT_PARTITI
     data = df.hint("rebalance", *partition_by) if partition_by else df
     if sort_by:
         data = data.sortWithinPartitions(*partition_by, *sort_by)
-    writer = data.write.mode("errorifexists").option("compression", "snappy")
+    writer = data.write.mode("errorifexists").option("compression", "snappy").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -20,22 +20,26 @@ from faultline.schemas import FACT_COLUMNS, RAW_EQUIPMENT, RAW_LOG, RAW_SENSOR_M
 from faultline.sources import files
 
 VIEW = "equipment_failures"
-
-# The four failure questions in Spark SQL over the registered view. Ties in the first two orders
-# are broken by name so the answers repeat run after run.
-TOTAL_FAILURES_SPARK_SQL = f"SELECT COUNT(*) AS total_failures FROM {VIEW}"
-TOP_EQUIPMENT_SPARK_SQL = f"""
-SELECT equipment_name, COUNT(*) AS failures FROM {VIEW}
-GROUP BY equipment_name ORDER BY failures DESC, equipment_name ASC NULLS LAST LIMIT 1"""
-AVERAGE_FAILURES_BY_GROUP_SPARK_SQL = f"""
-SELECT equipment_group_name, AVG(failures) AS average_failures
-FROM (SELECT equipment_group_name, equipment_name, COUNT(*) AS failures FROM {VIEW}
-      GROUP BY equipment_group_name, equipment_name)
-GROUP BY equipment_group_name ORDER BY average_failures ASC, equipment_group_name ASC NULLS LAST"""
-SENSOR_RANKING_SPARK_SQL = f"""
-SELECT equipment_group_name, equipment_name, sensor_id, COUNT(*) AS failures,
-       RANK() OVER (PARTITION BY equipment_group_name, equipment_name ORDER BY COUNT(*) DESC) AS rank
-FROM {VIEW} GROUP BY equipment_group_name, equipment_name, sensor_id"""
+COUNTS_VIEW = "failure_counts"
+COUNTS = "equipment_group_name STRING, equipment_name STRING, sensor_id INT, failures BIGINT"
+
+# The failure questions in Spark SQL. The fact is counted once; all answers read the stored counts.
+COUNTS_SQL = f"SELECT equipment_group_name, equipment_name, sensor_id, COUNT(*) AS failures FROM {VIEW} GROUP BY ALL"
+ANSWERS_SQL = {
+    "total_failures": f"SELECT COALESCE(SUM(failures), 0) AS total_failures FROM {COUNTS_VIEW}",
+    "top_equipment": f"""
+SELECT equipment_name, SUM(failures) AS failures FROM {COUNTS_VIEW}
+GROUP BY ALL ORDER BY failures DESC, equipment_name NULLS LAST LIMIT 1""",
+    # STRUCT makes a missing name count as one equipment.
+    "average_failures_by_group": f"""
+SELECT equipment_group_name, SUM(failures) / COUNT(DISTINCT STRUCT(equipment_name)) AS average_failures
+FROM {COUNTS_VIEW} GROUP BY ALL ORDER BY average_failures, equipment_group_name NULLS LAST""",
+    # A sensor's rank is 1 plus the number of sensors with more failures.
+    "sensor_ranking": f"""
+SELECT *, 1 + COUNT(*) OVER (PARTITION BY equipment_group_name, equipment_name ORDER BY failures DESC
+                             RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS rank
+FROM {COUNTS_VIEW}""",
+}
 
 
 @dataclass(frozen=True)
@@ -76,62 +80,51 @@ def register_fact(fact_df: DataFrame, name: str = VIEW) -> None:
     fact_df.createOrReplaceTempView(name)
 
 
-def answer_questions(spark: SparkSession) -> dict[str, DataFrame]:
-    """The four answers over the registered view, in SQL."""
-    return {
-        "total_failures": spark.sql(TOTAL_FAILURES_SPARK_SQL),
-        "top_equipment": spark.sql(TOP_EQUIPMENT_SPARK_SQL),
-        "average_failures_by_group": spark.sql(AVERAGE_FAILURES_BY_GROUP_SPARK_SQL),
-        "sensor_ranking": spark.sql(SENSOR_RANKING_SPARK_SQL),
-    }
+def store_counts(fact_df: DataFrame, path: str) -> DataFrame:
+    """Register the fact, count it per group, name and sensor, and store and register the counts."""
+    register_fact(fact_df)
+    spark = fact_df.sparkSession
+    lake.write_table(spark.sql(COUNTS_SQL), path)
+    counts = lake.read_table(spark, path, COUNTS)
+    counts.createOrReplaceTempView(COUNTS_VIEW)
+    return counts
 
 
-def failure_log_analysis(spark: SparkSession, fact_root: str) -> DataFrame:
-    """Load the published fact, register the view and answer the four questions in SQL.
+def failure_log_analysis(spark: SparkSession, layout: LakeLayout) -> DataFrame:
+    """Load the published fact of a lake, register it as a view and answer the four questions in SQL.
 
     Returns all answers in one long table: question, equipment_group_name, equipment_name,
     sensor_id, value (the count or average) and rank (sensor ranking only).
     """
-    register_fact(lake.read_published(spark, fact_root))
-    answers = answer_questions(spark)
-    null_s, null_i = F.lit(None).cast("string"), F.lit(None).cast("int")
-    parts = [
-        answers["total_failures"].select(
-            F.lit("total_failures").alias("question"), null_s.alias("equipment_group_name"),
-            null_s.alias("equipment_name"), null_i.alias("sensor_id"),
-            F.col("total_failures").cast("double").alias("value"), null_i.alias("rank"),
-        ),
-        answers["top_equipment"].select(
-            F.lit("top_equipment").alias("question"), null_s.alias("equipment_group_name"), "equipment_name",
-            null_i.alias("sensor_id"), F.col("failures").cast("double").alias("value"), null_i.alias("rank"),
-        ),
-        answers["average_failures_by_group"].select(
-            F.lit("average_failures_by_group").alias("question"), "equipment_group_name",
-            null_s.alias("equipment_name"), null_i.alias("sensor_id"),
-            F.col("average_failures").cast("double").alias("value"), null_i.alias("rank"),
-        ),
-        answers["sensor_ranking"].select(
-            F.lit("sensor_ranking").alias("question"), "equipment_group_name", "equipment_name", "sensor_id",
-            F.col("failures").cast("double").alias("value"), F.col("rank").cast("int").alias("rank"),
-        ),
-    ]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
+    store_counts(lake.read_published(spark, layout.fact), layout.answer(COUNTS_VIEW))
+    columns = {"equipment_group_name": "string", "equipment_name": "string", "sensor_id": "int", "rank": "int"}
+    result = None
+    for question, sql in ANSWERS_SQL.items():
+        answer = spark.sql(sql)
+        value = next(c for c in answer.columns if c not in columns)
+        own = {c: (F.col(c) if c in answer.columns else F.lit(None)).cast(kind).alias(c) for c, kind in columns.items()}
+        rank = own.pop("rank")
+        answer = answer.select(F.lit(question).alias("question"), *own.values(), F.col(value).cast("double").alias("value"), rank)
+        result = answer if result is None else result.unionByName(answer)
     return result
 
 
 # The refresh publishes one folder per equipment group, with rows sorted by equipment name,
 # sensor and time inside the files: readers still skip groups by folder and names by Parquet
-# statistics, and the number of files does not grow with the number of sensors.
+# statistics, and the number of files does not grow with the number of sensors. Where statistics can't tell
+# whether a row group holds a sensor, its Bloom filter can.
 REFRESH_FACT_PARTITIONS = ("equipment_group_name",)
 REFRESH_FACT_ORDER = ("equipment_name", "sensor_id", "timestamp")
+FIND_SENSORS = {
+    "parquet.bloom.filter.enabled#sensor_id": "true",
+    "parquet.bloom.filter.expected.ndv#sensor_id": "100000",
+}
 
 
 def full_refresh(spark: SparkSession, failure_log: DataFrame, sensor_map_files: DataFrame,
                  equipment_files: DataFrame, lake_root: str, at: dt.datetime | None = None,
                  fact_partitions: tuple[str, ...] = REFRESH_FACT_PARTITIONS) -> DataFrame:
-    """Landed inputs -> raw tables -> published fact -> view -> four written answers.
+    """Landed inputs -> raw tables -> published fact -> stored counts -> four written answers.
 
     Returns the published fact as read back. ``fact_partitions`` may name the three-level
     layout (group, name, sensor) for readers that prune by equipment or sensor folder.
@@ -147,11 +140,11 @@ def full_refresh(spark: SparkSession, failure_log: DataFrame, sensor_map_files:
     raw_equipment = lake.read_table(spark, layout.raw_equipment, RAW_EQUIPMENT)
     hot = fact.hot_sensors(raw_log)
     order = tuple(c for c in REFRESH_FACT_ORDER if c not in fact_partitions)
-    ingest.publish_fact(raw_log, raw_map, raw_equipment, layout.fact, fact_partitions, hot=hot, sort_by=order)
+    ingest.publish_fact(raw_log, raw_map, raw_equipment, layout.fact, fact_partitions, hot=hot, sort_by=order,
+                        options=FIND_SENSORS)
 
     published = lake.read_published(spark, layout.fact)
-    register_fact(published)
-    counts = fact.counts_of_fact(published)
+    counts = store_counts(published, layout.answer(COUNTS_VIEW))
     answers = {
         "total_failures": questions.total_failures(counts),
         "top_equipment": questions.top_equipment(counts),
@@ -173,3 +166,25 @@ def refresh_from_files(spark: SparkSession, logs: str, sensor_maps: str, registe
         spark, files.log_lines(spark, logs), files.landed_text_files(spark, sensor_maps),
         files.landed_text_files(spark, registers, under=registers), lake_root, at=at,
     )
+
+
+def compare_versions(spark: SparkSession, fact_root: str, before: int, after: int | None = None) -> DataFrame:
+    """How each equipment's failures changed between two published versions of the fact (by default, to the newest).
+
+    Only the two versions are read.
+    """
+    return questions.failure_changes(
+        lake.read_published(spark, fact_root, version=before), lake.read_published(spark, fact_root, version=after)
+    )
+
+
+def sensor_failure_history(spark: SparkSession, fact_root: str, sensor_id: int | None = None) -> DataFrame:
+    """Every published failure of one sensor by time, NULL times last; by default, of the greatest id with equipment.
+
+    Row groups that can't hold the sensor are skipped by their statistics and Bloom filters.
+    """
+    published = lake.read_published(spark, fact_root)
+    if sensor_id is None:
+        sensor_id = published.where("equipment_name IS NOT NULL").agg(F.max("sensor_id")).first()[0]
+    found = published.where(F.col("sensor_id") == F.lit(sensor_id)).orderBy(F.asc_nulls_last("timestamp"))
+    return found.select("sensor_id", "equipment_group_name", "equipment_name", "timestamp", "level")

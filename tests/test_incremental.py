@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from faultline import jobs
 from faultline.operators import conform
-from faultline.plans import incremental
+from faultline.plans import incremental, maintained
 from faultline.schemas import RAW_LOG_COLUMNS
 
 
@@ -22,27 +23,21 @@ def test_new_files_are_ingested_once_even_after_a_stopped_run(spark, medium_dir,
     root = os.path.join(workdir, "raw")
     expected = multiset(conform.raw_log(landed_log).drop("ts_load"))
 
-    # A run that stops after writing its data but before recording its files leaves nothing visible.
-    real_append = incremental.lake.append_table
+    # A run that stops after writing its data leaves nothing visible.
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before readers were switched over")
 
-    def append_then_stop(df, path, partition_by=()):
-        real_append(df, path, partition_by)
-        raise RuntimeError("stopped before the manifest was written")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(maintained.parts, "switch", stop)
+        maintained.ingest_new_log_files(landed_log, root, max_files=1)
+    assert maintained.read_log(spark, root).count() == 0
 
-    monkeypatch.setattr(incremental.lake, "append_table", append_then_stop)
-    try:
-        incremental.ingest_new_log_files(landed_log, root, max_files=1)
-    except RuntimeError:
-        pass
-    monkeypatch.setattr(incremental.lake, "append_table", real_append)
-    assert incremental.read_incremental_log(spark, root).count() == 0
-
-    incremental.ingest_new_log_files(landed_log, root, max_files=1)
-    first = incremental.read_incremental_log(spark, root)
+    maintained.ingest_new_log_files(landed_log, root, max_files=1)
+    first = maintained.read_log(spark, root)
     assert 0 < first.count() < landed_log.count()
-    incremental.ingest_new_log_files(landed_log, root)
-    assert incremental.ingest_new_log_files(landed_log, root) is None
-    result = incremental.read_incremental_log(spark, root)
+    maintained.ingest_new_log_files(landed_log, root)
+    assert not maintained.ingest_new_log_files(landed_log, root)
+    result = maintained.read_log(spark, root)
     assert result.columns == RAW_LOG_COLUMNS
     assert multiset(result.drop("ts_load")) == expected
 
