@@ -97,12 +97,13 @@ def approx_top_sensors(log: DataFrame, share: float = 0.01, tracked: int = 10_00
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each different row kept with probability ``fraction``, decided by a seeded hash of its columns.
+    """Each row of a table read from Parquet kept independently with probability ``fraction``, copies too.
 
-    The same seed and rows give the same sample however the input is split; exact copies of a row
-    are kept or dropped together."""
+    A seeded hash of the row's file and its number there decides, so the same seed and files give the same
+    sample however they are split over tasks."""
     parts = 1_000_000
-    return df.where(F.pmod(F.xxhash64(F.lit(seed), *df.columns), F.lit(parts)) < round(fraction * parts))
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return df.where(F.pmod(place, F.lit(parts)) < round(fraction * parts))
 
 
 # Reference SQL (DuckDB): nearest-rank temperature percentiles per equipment.

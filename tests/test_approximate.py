@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 
 from faultline import jobs
+from faultline.operators import sketches
 from faultline.operators.fact import FACT_CTES
 from tests.compare import duckdb_rows
 from tests.conftest import data_dir
@@ -77,3 +78,9 @@ def test_sample_is_reproducible_subset_of_expected_size(spark):
     assert not Counter(map(tuple, first)) - everything
     n = sum(everything.values())
     assert abs(len(first) - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 5
+
+
+def test_copies_of_a_row_are_sampled_independently(spark, workdir):
+    spark.range(20_000).selectExpr("id % 2 AS same").repartition(3).write.parquet(workdir + "/copies")
+    sample = sketches.sample_rows(spark.read.parquet(workdir + "/copies"), 0.1)
+    assert abs(sample.where("same = 1").count() - 1000) < 150 and abs(sample.where("same = 0").count() - 1000) < 150
