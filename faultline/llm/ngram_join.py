@@ -1,8 +1,9 @@
 """Link documents whose sets of word shingles have at least a given Jaccard similarity, without loss.
 
 1. Equal sets are one node, so copies cost no more than a single text.
-2. Of every set, the smallest shingle hashes are its prefix, so long that similar sets share one.
-   Sets of about the same size that share a prefix shingle form a block.
+2. Of every set, the rarest shingles are its prefix, so long that similar sets share one. Sets of about
+   the same size that share a prefix shingle form a block. How common shingles are is counted by their
+   hashes' lowest bits; that only orders them, the same way in every set.
 3. In each block a signature tree holds the sets' bitmaps: a tree node has the OR of its children's
    bitmaps and their range of sizes. Two trees are walked together, and pairs of tree nodes whose largest
    possible overlap is too small are left out with all that is below them.
@@ -30,6 +31,9 @@ TILE = 2_048
 FANOUT = 8
 #: Copies of the small side in joins on keys that a third of all documents may share.
 SALTS = 16
+#: Counters for how common shingles are, and the parts in which tasks' counters are added up.
+COUNTERS = 1 << 20
+COUNTER_PARTS = 16
 #: Bits of the filter that texts pass before they are shuffled; 4 MB.
 FILTER_BITS = 1 << 25
 
@@ -44,6 +48,11 @@ def document_sets(part: Slice, words: int) -> list[np.ndarray]:
     return found
 
 
+def rarest(own: np.ndarray, common: np.ndarray, size: int) -> np.ndarray:
+    """The first ``size`` shingles of a sorted set, by how common they are, then by hash."""
+    return own[np.argsort(common[(own & np.uint64(len(common) - 1)).astype(np.int64)], kind="stable")[:size]]
+
+
 def set_code(own: np.ndarray) -> int:
     """A 64-bit hash of a set, as a signed number."""
     return int(mix(np.sum(mix(own), dtype=np.uint64, keepdims=True) + np.uint64(len(own))).view(np.int64)[0])
@@ -235,19 +244,47 @@ def _likely_rows(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return found.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*rows.columns)
 
 
+def _common_shingles(texts: DataFrame, words: int) -> np.ndarray:
+    """How common the shingles of each counter are over all texts, in eighths of a power of two."""
+    size = COUNTERS // COUNTER_PARTS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.uint32)
+        for batch in batches:
+            for part in slices(batch["text"]):
+                hashes, _ = shingle_hashes(split_words(part, NOT_SPACE), words)
+                counts += np.bincount((hashes & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
+        yield pa.record_batch({"part": np.arange(COUNTER_PARTS), "counts": [c.tobytes() for c in counts.reshape(-1, size)]})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch["part"].to_pylist(), batch["counts"].to_pylist(), strict=True):
+                sums[part] = sums.get(part, np.uint64(0)) + np.frombuffer(counts, np.uint32).astype(np.uint64)
+        yield pa.record_batch({"part": pa.array(list(sums), pa.int64()), "counts": pa.array([s.tobytes() for s in sums.values()], pa.binary())})
+
+    schema = "part long, counts binary"
+    counted = texts.select("text").mapInArrow(count, schema).repartition(COUNTER_PARTS, "part").mapInArrow(add_up, schema)
+    total = np.zeros((COUNTER_PARTS, size))
+    for row in counted.collect():
+        total[row["part"]] = np.frombuffer(row["counts"], np.uint64)
+    return np.minimum(8 * np.log2(total.ravel() + 1), 255).astype(np.uint8)
+
+
 def _linked_sets(documents: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
     """Each row's doc_id, text_code, size and node (its set), and the component of every node that has links."""
     if not 50 < percent <= 100:
         raise ValueError("percent must be over 50 and at most 100")
     checkpoint_root(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_code"))
+    common = _common_shingles(texts, words)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
                 sets = document_sets(part, words)
                 # A similar set has at least percent of this one's shingles.
-                prefixes = [s[: len(s) - -(-percent * len(s) // 100) + 1].view(np.int64) for s in sets]
+                prefixes = [rarest(s, common, len(s) - -(-percent * len(s) // 100) + 1).view(np.int64) for s in sets]
                 ends = np.concatenate([[0], np.cumsum([len(p) for p in prefixes])])
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch["doc_id"].slice(part.first, len(part)),
@@ -355,10 +392,12 @@ def one_of_each(documents: DataFrame, words: int = 5, percent: int = 80) -> Data
     smallest = smallest.groupBy(F.coalesce("component", "node")).agg(F.min("row").alias("row")).select("row")
     kept = smallest.union(named.where("node is null").select("row").distinct())
     kept = kept.select(F.col("row.doc_id").alias("kept_id"), F.col("row.text_code").alias("kept_code"))
-    coded = documents.where("doc_id is not null").withColumn("_text_code", F.xxhash64("text"))
-    found = coded.join(kept, (F.col("doc_id") == F.col("kept_id")) & (F.col("_text_code") == F.col("kept_code")), "left_semi")
-    unnamed = documents.where("doc_id is null")
-    return found.dropDuplicates(["doc_id", "_text_code"]).drop("_text_code").unionByName(unnamed)
+    # Whole rows are carried in one column, so that columns of any name may come along.
+    coded = documents.where("doc_id is not null").select(
+        F.struct("*").alias("document"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_code")
+    )
+    found = coded.join(kept, (F.col("own_id") == F.col("kept_id")) & (F.col("own_code") == F.col("kept_code")), "left_semi")
+    return found.dropDuplicates(["own_id", "own_code"]).select("document.*").unionByName(documents.where("doc_id is null"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from faultline.llm import decontamination, language_model, licenses, ngram_join, packing, quality, secrets
 
@@ -81,6 +82,8 @@ def test_pairs_whose_short_hash_sums_agree_keep_their_links(spark):
 
 
 def test_one_of_each_keeps_columns_and_unlinked_rows(documents):
+    names = ("kept_id", "own_id", "_text_code", "document", "text_code", "component")
+    documents = documents.withColumns({name: F.lit(name) for name in names})
     kept = ngram_join.one_of_each(documents)
     assert kept.columns == documents.columns
     groups = {r.component_id for r in ngram_join.similar_documents(documents).collect()}
