@@ -33,7 +33,7 @@ FANOUT = 8
 SALTS = 16
 #: Counters for how common shingles are, and the parts in which tasks' counters are added up.
 COUNTERS = 1 << 20
-COUNTER_PARTS = 16
+COUNTER_PARTS = 1 << 10
 #: Bits of the filter that texts pass before they are shuffled; 4 MB.
 FILTER_BITS = 1 << 25
 
@@ -264,7 +264,7 @@ def _common_shingles(texts: DataFrame, words: int) -> np.ndarray:
         yield pa.record_batch({"part": pa.array(list(sums), pa.int64()), "counts": pa.array([s.tobytes() for s in sums.values()], pa.binary())})
 
     schema = "part long, counts binary"
-    counted = texts.select("text").mapInArrow(count, schema).repartition(COUNTER_PARTS, "part").mapInArrow(add_up, schema)
+    counted = texts.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add_up, schema)
     total = np.zeros((COUNTER_PARTS, size))
     for row in counted.collect():
         total[row["part"]] = np.frombuffer(row["counts"], np.uint64)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from faultline.llm.store import BUCKETS, Mapped, bucket_of, mapped_folder, save
 from faultline.llm.words import (
-    NOT_SPACE, SLICE_BYTES, Slice, distinct_with_places, joined_words, ranges, slices, split_words,
+    LOWER, NOT_SPACE, SLICE_BYTES, Slice, Words, distinct_with_places, joined_words, mix, ranges, slices, split_words,
 )
 from faultline.session import checkpoint_root
 
@@ -44,10 +44,27 @@ def _tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+def _tokenized_words(part: Slice) -> tuple[Words, np.ndarray]:
+    """The words of a slice with a hash for each that has ids of its own, and the bytes to tokenize.
+
+    ASCII words are taken in lower case. Others stay as written and keep their case in the hash, as the tokenizer
+    composes characters before it ignores case.
+    """
+    words, text = split_words(part, NOT_SPACE), LOWER[part.data]
+    beyond = np.append(0, np.cumsum(part.data >= 0x80))
+    written = beyond[words.end] > beyond[words.start]
+    capital = np.flatnonzero((part.data >= 0x41) & (part.data <= 0x5A))
+    owner = np.searchsorted(words.start, capital, "right") - 1
+    capital, owner = capital[written[owner]], owner[written[owner]]
+    text[capital] = part.data[capital]
+    np.add.at(words.hash, owner, mix((capital - words.start[owner] + 1).astype(np.uint64)))
+    return words, text
+
+
 def word_tokens(documents: DataFrame, tokenizer: str) -> Mapped:
     """The ids of every distinct word of ``documents``, each word tokenized once.
 
-    This holds for tokenizers that ignore the case of A-Z and take white space only as a border.
+    This holds for tokenizers that ignore the case of ASCII words and take white space only as a border.
     """
     folder = mapped_folder(documents.sparkSession, "word-tokens")
 
@@ -55,7 +72,7 @@ def word_tokens(documents: DataFrame, tokenizer: str) -> Mapped:
         seen = np.zeros(0, np.uint64)
         for batch in batches:
             for part in slices(batch["text"]):
-                found = split_words(part, NOT_SPACE)
+                found, written = _tokenized_words(part)
                 order = np.argsort(found.hash)
                 keys = found.hash[order]
                 new = np.ones(len(keys), bool)
@@ -68,7 +85,7 @@ def word_tokens(documents: DataFrame, tokenizer: str) -> Mapped:
                 buckets = bucket_of(keys)
                 bounds = np.searchsorted(buckets, np.arange(BUCKETS + 1))
                 some = np.flatnonzero(np.diff(bounds) > 0)
-                text, begins = joined_words(part, found, order)
+                text, begins = joined_words(written, found, order)
                 yield pa.RecordBatch.from_pydict({
                     "bucket": pa.array(some, pa.int32()),
                     "words": pa.array([text[begins[bounds[b]] : begins[bounds[b + 1]]] for b in some], pa.binary()),
@@ -83,7 +100,8 @@ def word_tokens(documents: DataFrame, tokenizer: str) -> Mapped:
         for bucket in list(held):
             each = sorted(set(b"".join(held.pop(bucket)).decode().split(" ")) - {""})
             part = next(slices(pa.array([" ".join(each)]), 1))
-            keys, order = (found := split_words(part, NOT_SPACE)).hash, np.argsort(found.hash)
+            keys = _tokenized_words(part)[0].hash
+            order = np.argsort(keys)
             ids = []
             for at in range(0, len(each), 10_000):
                 ids += [np.array(x.ids, np.uint32) for x in encoder.encode_batch_fast(each[at : at + 10_000], add_special_tokens=False)]
@@ -108,7 +126,7 @@ def word_tokens(documents: DataFrame, tokenizer: str) -> Mapped:
 
 def _token_ids(part: Slice, table: Mapped) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts of a slice, each text's followed by SEPARATOR, and where each begins."""
-    words = split_words(part, NOT_SPACE)
+    words, _ = _tokenized_words(part)
     keys, places = distinct_with_places(words.hash)
     numbers = table.find(keys)
     size = table.take("size", numbers)

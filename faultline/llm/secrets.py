@@ -1,8 +1,9 @@
 """Find secrets in whole texts: by pattern, and by a character network that judges every other candidate.
 
 The network reads a candidate with its surroundings. It learns from labelled findings, the patterns'
-own finds against ordinary long words, with generated ones where documents hold few. Its threshold is
-the highest up to one half that keeps the wanted recall.
+own finds against ordinary long words, with generated ones where documents hold few, and against rules,
+UUIDs and numbers that are never secret. Its threshold is the highest up to one half that keeps the wanted
+recall on findings that it didn't learn from.
 """
 
 from __future__ import annotations
@@ -48,6 +49,7 @@ ORDINARY = (
     "summary system table template test text update user value version website"
 ).split()
 RECALL = 0.98
+ALMOST_SURE = 0.99
 PLACEHOLDER = "<secret>"
 
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
@@ -79,12 +81,10 @@ def other_candidates(text: str, known: list[Span]) -> list[tuple[int, int]]:
         at, stop = m.span()
         while first < len(known) and known[first][1] <= at:
             first += 1
-        pieces = []
-        for start, end in known[first:]:
-            if start >= stop:
-                break
-            pieces.append((at, start))
-            at = max(at, end)
+        pieces, k = [], first
+        while k < len(known) and known[k][0] < stop:
+            pieces.append((at, known[k][0]))
+            at, k = max(at, known[k][1]), k + 1
         for start, end in [*pieces, (at, stop)]:
             if end - start >= SHORTEST:
                 found += _windows(start, end)
@@ -181,25 +181,39 @@ def _generated(random: np.random.Generator, count: int, secret: bool) -> list[tu
     return found
 
 
-def learn_secrets(documents: DataFrame) -> SecretModel:
-    """A model for ``documents`` (text), from what they hold and, where that is little, generated findings."""
-    random = np.random.default_rng(11)
-    secret, plain = labelled_findings(documents)
-    secret += _generated(random, FEWEST - len(secret), secret=True)
-    plain += _generated(random, FEWEST - len(plain), secret=False)
-    secret, plain = ([group[i] for i in random.permutation(len(group))] for group in (sorted(secret), sorted(plain)))
-    # Each finding also appears in the surroundings of the other kind, so that both parts are learned from.
-    swap = lambda own, other: [(o[0], f[1], o[2]) for f, o in zip(own, (other * len(own))[: len(own)], strict=True)]
-    texts = ["".join(x) for x in [*secret, *swap(secret, plain), *plain, *swap(plain, secret)]]
-    labels = np.repeat([1, 0], [2 * len(secret), 2 * len(plain)])
-    order = random.permutation(len(texts))
-    texts, labels = pa.array([texts[i] for i in order]), labels[order]
-    cut = len(texts) * 3 // 4
-    parts = list(slices(texts[:cut], 10_000))
+def _never_secret(random: np.random.Generator, count: int) -> list[tuple[str, str, str]]:
+    """Lines drawn with one character, UUIDs and long numbers, as ordinary texts hold them."""
+    found = []
+    for k in range(count):
+        line = str(random.choice(list("=_-+/"))) * int(random.integers(16, LONGEST))
+        digits = random.bytes(16).hex()
+        name = "-".join((digits[:8], digits[8:12], digits[12:16], digits[16:20], digits[20:]))
+        number = "".join(map(str, random.integers(0, 10, random.integers(16, 40))))
+        found.append((" ", (line, name, name.upper(), number)[k % 4], " "))
+    return found
+
+
+def _fit(random: np.random.Generator, secret: list, plain: list) -> SecretModel:
+    """A model that tells ``secret`` findings from ``plain`` ones, calibrated on a quarter that it didn't learn from."""
+    secret, plain = ([group[i] for i in random.permutation(len(group))] for group in (secret, plain))
+
+    def examples(secret: list, plain: list) -> tuple[pa.Array, np.ndarray]:
+        # Each finding also appears in the surroundings of the other kind, so that both parts are learned from.
+        swap = lambda own, other: [(o[0], f[1], o[2]) for f, o in zip(own, (other * len(own))[: len(own)], strict=True)]
+        texts = ["".join(x) for x in [*secret, *swap(secret, plain), *plain, *swap(plain, secret)]]
+        labels = np.repeat([1, 0], [2 * len(secret), 2 * len(plain)])
+        order = random.permutation(len(texts))
+        return pa.array([texts[i] for i in order]), labels[order]
+
+    # Findings are parted before they are put in other surroundings, so none is on both sides.
+    cuts = [len(group) * 3 // 4 for group in (secret, plain)]
+    texts, labels = examples(secret[: cuts[0]], plain[: cuts[1]])
+    unseen, truth = examples(secret[cuts[0] :], plain[cuts[1] :])
+    parts = list(slices(texts, 10_000))
     passes = max(20, 1_500 // len(parts))
     network = ByteNetwork(filters=16).fit(parts, [labels[p.first : p.first + len(p)] for p in parts], passes)
     # Calibration and threshold come from findings that the network hasn't seen.
-    raw, truth = np.concatenate([network.probabilities(part) for part in slices(texts[cut:])]), labels[cut:]
+    raw = np.concatenate([network.probabilities(part) for part in slices(unseen)])
     score = np.log(np.clip(raw, 1e-9, 1 - 1e-9) / (1 - np.clip(raw, 1e-9, 1 - 1e-9)))
     slope, shift = 1.0, 0.0
     for _ in range(200):
@@ -211,6 +225,22 @@ def learn_secrets(documents: DataFrame) -> SecretModel:
     return SecretModel(network, slope, shift, threshold)
 
 
+def learn_secrets(documents: DataFrame) -> SecretModel:
+    """A model for ``documents`` (text), from what they hold and, where that is little, generated findings.
+
+    Other candidates count as plain, but for those that a first model, which knows generated plain ones only,
+    is almost sure about: they may be secrets that no pattern finds.
+    """
+    random = np.random.default_rng(11)
+    secret, plain = (sorted(found) for found in labelled_findings(documents))
+    secret += _generated(random, FEWEST - len(secret), secret=True)
+    ordinary = _generated(random, FEWEST, secret=False) + _never_secret(random, max(FEWEST, len(plain) // 4))
+    if plain:
+        likely = _fit(random, secret, ordinary).probabilities(["".join(finding) for finding in plain])
+        plain = [finding for finding, p in zip(plain, likely, strict=True) if p < ALMOST_SURE]
+    return _fit(random, secret, plain + ordinary)
+
+
 def text_spans(texts: list[str | None], model: SecretModel | None) -> list[list[Span]]:
     """All spans of each text, by start and kind."""
     found = [pattern_spans(text) if text else [] for text in texts]

@@ -170,10 +170,10 @@ def ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - (ends - size), size)
 
 
-def joined_words(part: Slice, words: Words, chosen: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """The chosen words, A-Z lower-cased, each followed by a space; and where each begins, and the end."""
+def joined_words(text: np.ndarray, words: Words, chosen: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """The chosen words of ``text``, each followed by a space; and where each begins, and the end."""
     size = words.end[chosen] - words.start[chosen] + 1
-    text = np.append(LOWER[part.data], np.uint8(0x20))[ranges(words.start[chosen], size)]
+    joined = np.append(text, np.uint8(0x20))[ranges(words.start[chosen], size)]
     ends = np.cumsum(size)
-    text[ends - 1] = 0x20
-    return text.tobytes(), np.append(0, ends)
+    joined[ends - 1] = 0x20
+    return joined.tobytes(), np.append(0, ends)

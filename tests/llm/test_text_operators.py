@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
+import uuid
 import zlib
 from collections import Counter
 
@@ -126,10 +128,12 @@ def test_contamination_equals_every_window(spark, documents, rows, monkeypatch,
 
 def test_packing_keeps_every_token(documents, rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
-    special = documents.sparkSession.createDataFrame([(900, "a <|endoftext|> b", ""), (901, "<|ENDOFTEXT|>", "")], documents.schema)
-    packed = packing.pack_documents(documents.unionByName(special), length=256).collect()
+    # Special tokens, and capitals followed by a combining mark, which compose with the small letter only.
+    special = [(900, "a <|endoftext|> b"), (901, "<|ENDOFTEXT|>"), (902, "J\u030cab j\u030cab J\u030cAB"), (903, "J\u030cab <| j\u030cab")]
+    more = documents.sparkSession.createDataFrame([(*row, "") for row in special], documents.schema)
+    packed = packing.pack_documents(documents.unionByName(more), length=256).collect()
     tokenizer, expected = packing._tokenizer(path), Counter()
-    for doc_id, text in [*rows, (900, "a <|endoftext|> b"), (901, "<|ENDOFTEXT|>")]:
+    for doc_id, text in [*rows, *special]:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], np.uint32)
         for at in range(0, len(ids), 256):
             expected[doc_id, at // 256, at, len(ids[at : at + 256]), zlib.crc32(ids[at : at + 256].tobytes())] += 1
@@ -226,6 +230,23 @@ def test_secrets_are_found_beside_known_ones_and_late_in_long_runs():
     assert secrets.redact(beside, secrets.text_spans([beside], _MixedRuns())[0]).split() == ["<secret><secret>"]
 
 
+def test_secrets_take_linear_time_and_leave_ordinary_runs(spark):
+    # Made-up checksums, rules and identifiers for this test.
+    sums = "\n".join(hashlib.sha256(str(i).encode()).hexdigest() for i in range(60_000))
+    known = secrets.pattern_spans(sums)
+    began = time.perf_counter()
+    assert len(known) == 60_000 and not secrets.other_candidates(sums, known)
+    assert time.perf_counter() - began < 5
+    model = secrets.learn_secrets(spark.createDataFrame([("a plain text",)], "text string"))
+    random = np.random.default_rng(5)
+    plain = ["=" * 20, "-" * 60, "_" * 33, *(str(uuid.UUID(bytes=random.bytes(16))) for _ in range(50)), "2024/05/17/report-of-the-year"]
+    texts = [f"Here is {own} in a text." for own in plain]
+    found = sum(bool(spans) for spans in secrets.text_spans(texts, model))
+    assert found <= 3
+    keys = ["".join(random.choice(list(secrets._LETTERS), 40)) for _ in range(50)]
+    assert sum(bool(spans) for spans in secrets.text_spans([f"Here is {own} in a text." for own in keys], model)) >= 45
+
+
 def test_secrets_are_learned_however_rare_they_are(spark):
     # Made-up credentials for this test.
     key = "Xq7/Zp2Lw9vRt4Kd8sMn3Bf6Hj1Gc5Ty0Ua"
