@@ -49,7 +49,8 @@ ORDINARY = (
     "summary system table template test text update user value version website"
 ).split()
 RECALL = 0.98
-ALMOST_SURE = 0.99
+#: A candidate that no pattern finds is not taught as plain from this probability on.
+ALMOST_SURE = 0.9
 PLACEHOLDER = "<secret>"
 
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
@@ -233,8 +234,15 @@ def learn_secrets(documents: DataFrame) -> SecretModel:
     """
     random = np.random.default_rng(11)
     secret, plain = (sorted(found) for found in labelled_findings(documents))
-    secret += _generated(random, FEWEST - len(secret), secret=True)
-    ordinary = _generated(random, FEWEST, secret=False) + _never_secret(random, max(FEWEST, len(plain) // 4))
+    # Generated findings take the surroundings of real candidates, so that these tell nothing.
+    around = [(before, after) for before, _, after in plain] or [(" ", " ")]
+
+    def placed(made: list[tuple[str, str, str]]) -> list[tuple[str, str, str]]:
+        chosen = random.integers(0, len(around), len(made))
+        return [(around[k][0], own, around[k][1]) for k, (_, own, _) in zip(chosen, made, strict=True)]
+
+    secret += placed(_generated(random, FEWEST - len(secret), secret=True))
+    ordinary = placed(_generated(random, FEWEST, secret=False) + _never_secret(random, max(FEWEST, len(plain) // 4)))
     if plain:
         likely = _fit(random, secret, ordinary).probabilities(["".join(finding) for finding in plain])
         plain = [finding for finding, p in zip(plain, likely, strict=True) if p < ALMOST_SURE]
