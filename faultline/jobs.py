@@ -526,7 +526,7 @@ def approx_top_sensors(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """A reproducible 1% sample of landed log rows."""
-    return sketches.sample_rows(landed.failure_log(spark, folder), fraction=0.01, seed=42)
+    return sketches.sample_rows(landed.failure_log(spark, folder), fraction=0.01, seed=42, by=sketches.ROW_PLACE)
 
 
 # Readings --------------------------------------------------------------------------------------

@@ -11,6 +11,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,14 +97,17 @@ def approx_top_sensors(log: DataFrame, share: float = 0.01, tracked: int = 10_00
     )
 
 
-def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each row of a table read from Parquet kept independently with probability ``fraction``, copies too.
+#: Tells every row of a table read from Parquet apart, copies too.
+ROW_PLACE = ("_metadata.file_name", "_metadata.row_index")
 
-    A seeded hash of the row's file and its number there decides, so the same seed and files give the same
-    sample however they are split over tasks."""
+
+def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42, by: Sequence[str] = ()) -> DataFrame:
+    """Rows kept with probability ``fraction``, decided by a seeded hash of the columns ``by`` (default: all).
+
+    The same seed and rows give the same sample however the input is split. Rows that are equal in ``by`` are
+    kept or dropped together; with ROW_PLACE each row is decided by itself."""
     parts = 1_000_000
-    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
-    return df.where(F.pmod(place, F.lit(parts)) < round(fraction * parts))
+    return df.where(F.pmod(F.xxhash64(F.lit(seed), *(by or df.columns)), F.lit(parts)) < round(fraction * parts))
 
 
 # Reference SQL (DuckDB): nearest-rank temperature percentiles per equipment.

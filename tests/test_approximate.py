@@ -82,5 +82,5 @@ def test_sample_is_reproducible_subset_of_expected_size(spark):
 
 def test_copies_of_a_row_are_sampled_independently(spark, workdir):
     spark.range(20_000).selectExpr("id % 2 AS same").repartition(3).write.parquet(workdir + "/copies")
-    sample = sketches.sample_rows(spark.read.parquet(workdir + "/copies"), 0.1)
+    sample = sketches.sample_rows(spark.read.parquet(workdir + "/copies"), 0.1, by=sketches.ROW_PLACE)
     assert abs(sample.where("same = 1").count() - 1000) < 150 and abs(sample.where("same = 0").count() - 1000) < 150
