@@ -1,8 +1,9 @@
-"""Score texts with an interpolated, modified Kneser-Ney model of word pairs.
+"""Score texts with an interpolated, modified Kneser-Ney model of word triples.
 
-Spark counts words and pairs; each task keeps its share as sorted hash arrays in the shared folder,
+Spark counts words and triples; each task keeps its share as sorted hash arrays in the shared folder,
 which the scoring workers map into memory. A word's number is its place among the sorted hashes, so a
-pair's key holds both numbers and no two pairs share one.
+pair's key holds both numbers and no two pairs share one. Triples stand under the pair they begin with.
+A pair itself counts by how many different words stand before it, and a word likewise.
 """
 
 from __future__ import annotations
@@ -18,15 +19,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.llm.quality import fold
-from faultline.llm.store import BUCKETS, Mapped, by_bucket, mapped_folder, save
+from faultline.llm.store import Mapped, by_bucket, mapped_folder, save
 from faultline.llm.words import NOT_SPACE, Slice, distinct, distinct_with_places, mix, slices, split_words, unmix
 
 #: The hash of the token that ends every text and also stands before its first word.
 END = np.uint64(0x5851F42D4C957F2D)
 #: Tokens that a task gathers before it adds them up.
 GATHERED = 4_000_000
+#: Bytes of text whose counts one bucket holds, so that a bucket's memory doesn't grow with the input.
+BUCKET_BYTES = 64_000_000
+#: Fewest buckets, so that small inputs are shared out too.
+FEWEST = 64
 COUNTS = "bucket int, keys binary, counts binary"
-STATISTICS = ("continuations", "total", "once", "twice", "more")
+TRIPLES = "bucket int, keys binary, sizes binary, words binary, counts binary"
+#: Of a pair or word: how often anything follows it, and how many words follow once, twice and more often.
+FOLLOWED = ("total", "once", "twice", "more")
+STATISTICS = ("continuations", *FOLLOWED)
+LOW = np.uint64(0xFFFFFFFF)
 
 
 def _tokens(part: Slice) -> tuple[np.ndarray, np.ndarray]:
@@ -43,32 +52,100 @@ def _previous(values: np.ndarray, bounds: np.ndarray, end: np.ndarray) -> np.nda
     return before
 
 
-def _share(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """Sorted keys and their counts, a row for each bucket."""
-    bounds = by_bucket(keys)
-    some = np.flatnonzero(np.diff(bounds) > 0)
-    cut = lambda x: pa.array([x[bounds[b] : bounds[b + 1]].tobytes() for b in some], pa.binary())
-    return pa.RecordBatch.from_pydict({"bucket": pa.array(some, pa.int32()), "keys": cut(keys), "counts": cut(counts.astype(np.uint32))})
+def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The key of two words' numbers."""
+    return mix(before.astype(np.uint64) << np.uint64(32) | word.astype(np.uint64) & LOW)
 
 
-def _count(texts: DataFrame, keys_of: Callable[[Slice], np.ndarray]) -> DataFrame:
-    """How often each key occurs, added up within each task, as rows of COUNTS."""
+def _rows(bucket_bounds: np.ndarray, **columns: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
+    """A row for each bucket that has keys; each column is its values and where each bucket's begin."""
+    some = np.flatnonzero(np.diff(bucket_bounds) > 0)
+    cut = lambda x, bounds: pa.array([x[bounds[b] : bounds[b + 1]].tobytes() for b in some], pa.binary())
+    return pa.RecordBatch.from_pydict({"bucket": pa.array(some, pa.int32())} | {name: cut(*column) for name, column in columns.items()})
+
+
+def _share(keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Sorted keys and their counts."""
+    bounds = by_bucket(keys, buckets)
+    return _rows(bounds, keys=(keys, bounds), counts=(counts.astype(np.uint32), bounds))
+
+
+def _add_up(pairs: np.ndarray, words: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Sorted distinct pairs, how many words follow each, those words in order, and their counts."""
+    keys, places = distinct_with_places(pairs)
+    triples = places.astype(np.uint64) << np.uint64(32) | words
+    if counts is None:
+        triples, counts = distinct(triples)
+    else:
+        order = np.argsort(triples)
+        triples = triples[order]
+        first = np.flatnonzero(np.append(True, triples[1:] != triples[:-1]))
+        triples, counts = triples[first], np.add.reduceat(counts[order].astype(np.int64), first)
+    sizes = np.bincount((triples >> np.uint64(32)).astype(np.int64), minlength=len(keys))
+    return keys, sizes, (triples & LOW).astype(np.uint32), counts
+
+
+def _count_words(texts: DataFrame, buckets: int) -> DataFrame:
+    """How often each word occurs, added up within each task, as rows of COUNTS."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for part in slices(batch["text"]):
-                held.append(keys_of(part))
-                size += len(held[-1])
-                if size > GATHERED:
-                    yield _share(*distinct(np.concatenate(held)))
-                    held, size = [], 0
-        if size:
-            yield _share(*distinct(np.concatenate(held)))
+        for tokens in _gathered(batches, lambda part: (_tokens(part)[0],)):
+            yield _share(*distinct(*tokens), buckets)
 
     return texts.mapInArrow(count, COUNTS)
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], of: Callable[[Slice], tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
+    """What ``of`` gives for the texts, joined until there are GATHERED tokens."""
+    held, size = [], 0
+    for batch in batches:
+        for part in slices(batch["text"]):
+            held.append(of(part))
+            size += len(held[-1][0])
+            if size > GATHERED:
+                yield [np.concatenate(x) for x in zip(*held, strict=True)]
+                held, size = [], 0
+    if size:
+        yield [np.concatenate(x) for x in zip(*held, strict=True)]
+
+
+def _count_triples(texts: DataFrame, words: Mapped, buckets: int) -> DataFrame:
+    """How often each triple occurs, added up within each task, as rows of TRIPLES."""
+
+    def triples(part: Slice) -> tuple[np.ndarray, np.ndarray]:
+        hashes, bounds = _tokens(part)
+        keys, places = distinct_with_places(hashes)
+        numbers = words.find(keys).astype(np.uint64)
+        end = numbers[np.searchsorted(keys, END)]
+        before = _previous(numbers[places], bounds, end)
+        return _pair(_previous(before, bounds, end), before), numbers[places]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _gathered(batches, triples):
+            keys, sizes, followers, counts = _add_up(*found)
+            bounds = by_bucket(keys, buckets)
+            inner = np.append(0, np.cumsum(sizes))[bounds]
+            yield _rows(
+                bounds, keys=(keys, bounds), sizes=(sizes.astype(np.uint32), bounds),
+                words=(followers, inner), counts=(counts.astype(np.uint32), inner),
+            )
+
+    return texts.mapInArrow(count, TRIPLES)
+
+
+def _gather_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
+    """Every bucket of a task with its triples, added up."""
+    held = defaultdict(list)
+    for batch in batches:
+        for bucket, keys, sizes, words, counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            held[bucket].append((keys, sizes, words, counts))
+    for bucket in list(held):
+        parts = held.pop(bucket)
+        keys = np.concatenate([np.repeat(np.frombuffer(k, np.uint64), np.frombuffer(s, np.uint32)) for k, s, _, _ in parts])
+        words, counts = (np.concatenate([np.frombuffer(part[at], np.uint32) for part in parts]) for at in (2, 3))
+        yield bucket, _add_up(keys, words, counts)
+
+
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Every bucket of a task with its sorted keys and their summed counts."""
     held = defaultdict(list)
@@ -91,11 +168,52 @@ def _discounts(once: float, twice: float, thrice: float, four: float) -> np.ndar
     return np.clip(found, [0, 0.05, 0.05, 0.05], [0, 0.95, 1.95, 2.95])
 
 
+class Triples(Mapped):
+    """Pairs that begin triples, what FOLLOWED says of them, and the words that follow, with counts."""
+
+    def follow(self, numbers: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """How often each word follows the pair of that number; numbers are sorted."""
+        out = np.zeros(len(numbers), np.int64)
+        bounds = np.append(np.searchsorted(numbers, self.first[:-1]), len(numbers))
+        for bucket in np.flatnonzero(np.diff(bounds) > 0):
+            own = slice(bounds[bucket], bounds[bucket + 1])
+            begins, have, asked = self.part("begins", bucket), self.part("words", bucket), words[own]
+            pair = numbers[own] - self.first[bucket]
+            low, end = begins[pair].astype(np.int64), begins[pair + 1].astype(np.int64)
+            high = end - 1
+            # All pairs' sorted words are halved together until one word of each is left.
+            while (low < high).any():
+                middle = (low + high) // 2
+                later = have[middle] < asked
+                low, high = np.where(later, np.minimum(middle + 1, high), low), np.where(later, high, middle)
+            out[own] = np.where(have[low] == asked, self.part("counts", bucket)[low], 0)
+        return out
+
+
+def _small(values: np.ndarray) -> np.ndarray:
+    """The same numbers in as few bytes as the largest needs."""
+    return values.astype(np.min_scalar_type(values.max()))
+
+
+def _frequent(counts: np.ndarray) -> np.ndarray:
+    """How many counts are 1, 2, 3 and 4."""
+    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
+
+
+def _about(folder: str, buckets: int) -> tuple[list[int], np.ndarray]:
+    """Keys in each bucket of a folder, and the discounts that follow from all its counts."""
+    paths = [f"{folder}/about-{bucket}.npy" for bucket in range(buckets)]
+    about = np.array([np.load(path) if os.path.exists(path) else np.zeros(5, np.int64) for path in paths])
+    return about[:, 0].tolist(), _discounts(*about[:, 1:].sum(axis=0))
+
+
 @dataclass
 class LanguageModel:
     words: Mapped  # counts, and for each word the STATISTICS of the pairs it is in
-    pairs: Mapped  # counts
+    pairs: Mapped  # counts of different words before
+    triples: Triples
     tokens: int
+    triple_discounts: np.ndarray
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
     kinds: int  # different pairs
@@ -125,47 +243,68 @@ class LanguageModel:
 
         end = np.searchsorted(keys, END)  # each text has one
         before = _previous(places, bounds, end)
-        pair = numbers[before].astype(np.uint64) << np.uint64(32) | numbers[places].astype(np.uint64)
-        asked, at = distinct_with_places(mix(pair))
+        asked, at = distinct_with_places(_pair(numbers[before], numbers[places]))
         found = self.pairs.find(asked)
         seen = np.flatnonzero(found >= 0)
         pair_count = np.zeros(len(asked))
         pair_count[seen] = self.pairs.take("counts", found[seen])
-        pair_count = np.where((numbers[before] >= 0) & (numbers[places] >= 0), pair_count[at], 0)
+        pair_count = pair_count[at]
         own = np.maximum(pair_count - self.pair_discounts[np.minimum(pair_count, 3).astype(np.int64)], 0)
-        score = np.log10(own / np.maximum(total[before], 1) + left[before] * alone[places])
+        after_one = own / np.maximum(total[before], 1) + left[before] * alone[places]
+        score = np.log10(self._after_two(_pair(numbers[_previous(before, bounds, end)], numbers[before]), numbers[places], after_one))
         add = lambda x: np.add.reduceat(x, bounds[:-1])
         return {"n_tokens": np.diff(bounds), "n_known": add((count > 0).astype(np.int64)), "base_score": add(base), "score": add(score)}
 
+    def _after_two(self, pairs: np.ndarray, words: np.ndarray, after_one: np.ndarray) -> np.ndarray:
+        """The chance of each word after a pair, from its chance after the last word alone."""
+        asked, at = distinct_with_places(pairs)
+        found = self.triples.find(asked)
+        seen = np.flatnonzero(found >= 0)
+        total, *followers = np.zeros((len(FOLLOWED), len(asked)))
+        for values, name in zip((total, *followers), FOLLOWED, strict=True):
+            values[seen] = self.triples.take(name, found[seen])
+        left = np.where(total > 0, np.dot(self.triple_discounts[1:], followers) / np.maximum(total, 1), 1.0)
+        order = np.argsort(at, kind="stable")
+        order = order[(found[at[order]] >= 0) & (words[order] >= 0)]
+        counts = np.zeros(len(at))
+        counts[order] = self.triples.follow(found[at[order]], words[order])
+        own = np.maximum(counts - self.triple_discounts[np.minimum(counts, 3).astype(np.int64)], 0)
+        return own / np.maximum(total[at], 1) + left[at] * after_one
+
 
 def train(texts: DataFrame) -> LanguageModel:
-    """Count all of ``texts`` (text; null: empty)."""
+    """Count all of ``texts`` (text; null: empty). Repeated rows count each time; of no rows, all words are unknown."""
     spark = texts.sparkSession
-    word_folder, pair_folder = mapped_folder(spark, "word-counts"), mapped_folder(spark, "pair-counts")
+    word_folder, pair_folder, triple_folder = (mapped_folder(spark, f"{kind}-counts") for kind in ("word", "pair", "triple"))
     texts = texts.select("text")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(FEWEST, 1 << (size // BUCKET_BYTES).bit_length())
 
     def keep_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, keys, counts in _gather(batches):
             save(word_folder, bucket, keys=keys, counts=counts)
             yield pa.RecordBatch.from_pydict({"bucket": pa.array([bucket], pa.int32()), "size": [len(keys)], "total": [int(counts.sum())]})
 
-    found = {r.bucket: r for r in _count(texts, lambda part: _tokens(part)[0]).repartition("bucket")
+    found = {r.bucket: r for r in _count_words(texts, buckets).repartition(buckets, "bucket")
              .mapInArrow(keep_words, "bucket int, size long, total long").collect()}
-    words = Mapped(word_folder, [found[b].size if b in found else 0 for b in range(BUCKETS)])
+    words = Mapped(word_folder, [found[b].size if b in found else 0 for b in range(buckets)])
     tokens = sum(r.total for r in found.values())
 
-    def pair_keys(part: Slice) -> np.ndarray:
-        hashes, bounds = _tokens(part)
-        keys, places = distinct_with_places(hashes)
-        numbers = words.find(keys).astype(np.uint64)
-        before = _previous(places, bounds, np.searchsorted(keys, END))
-        return mix(numbers[before] << np.uint64(32) | numbers[places])
+    def keep_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, (keys, sizes, followers, counts) in _gather_triples(batches):
+            begins = np.append(0, np.cumsum(sizes))
+            add = lambda x, begins=begins: np.add.reduceat(x.astype(np.int64), begins[:-1])
+            followed = dict(zip(FOLLOWED, map(add, (counts, counts == 1, counts == 2, counts > 2)), strict=True))
+            save(
+                triple_folder, bucket, keys=keys, words=followers, about=np.append(len(keys), _frequent(counts)),
+                **{name: _small(x) for name, x in (followed | {"begins": begins, "counts": counts}).items()},
+            )
+            yield _share(*distinct(_pair(np.repeat(unmix(keys) & LOW, sizes), followers)), buckets)
 
     def keep_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered = []
         for bucket, keys, counts in _gather(batches):
-            frequent = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
-            save(pair_folder, bucket, keys=keys, counts=counts.astype(np.min_scalar_type(counts.max())), about=np.append(len(keys), frequent))
+            save(pair_folder, bucket, keys=keys, counts=_small(counts), about=np.append(len(keys), _frequent(counts)))
             gathered.append((unmix(keys), counts))
         if not gathered:
             return
@@ -180,7 +319,8 @@ def train(texts: DataFrame) -> LanguageModel:
         yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), *map(cut, table)], ["bucket", "numbers", *STATISTICS])
 
     columns = ", ".join(f"{name} binary" for name in ("numbers", *STATISTICS))
-    shares = _count(texts, pair_keys).repartition("bucket").mapInArrow(keep_pairs, f"bucket int, {columns}")
+    pair_counts = _count_triples(texts, words, buckets).repartition(buckets, "bucket").mapInArrow(keep_triples, COUNTS)
+    shares = pair_counts.repartition(buckets, "bucket").mapInArrow(keep_pairs, f"bucket int, {columns}")
 
     def keep_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables: dict[int, np.ndarray] = {}
@@ -192,19 +332,20 @@ def train(texts: DataFrame) -> LanguageModel:
                 for own, values in zip(tables[bucket], table, strict=True):
                     own[at] += np.frombuffer(values, np.uint64)
         for bucket, table in tables.items():
-            save(word_folder, bucket, **{name: x.astype(np.min_scalar_type(x.max())) for name, x in zip(STATISTICS, table, strict=True)})
+            save(word_folder, bucket, **{name: _small(x) for name, x in zip(STATISTICS, table, strict=True)})
             frequent = np.bincount(np.minimum(table[0], 5).astype(np.int64), minlength=6)[1:].tolist()
             yield pa.RecordBatch.from_pydict({"frequent": pa.array([frequent], pa.list_(pa.int64()))})
 
-    of_words = shares.repartition("bucket").mapInArrow(keep_statistics, "frequent array<long>").collect()
-    about = {b: np.load(f"{pair_folder}/about-{b}.npy") for b in range(BUCKETS) if os.path.exists(f"{pair_folder}/about-{b}.npy")}
-    pairs = Mapped(pair_folder, [int(about[b][0]) if b in about else 0 for b in range(BUCKETS)])
+    of_words = shares.repartition(buckets, "bucket").mapInArrow(keep_statistics, "frequent array<long>").collect()
+    pair_sizes, pair_discounts = _about(pair_folder, buckets)
+    triple_sizes, triple_discounts = _about(triple_folder, buckets)
+    pairs = Mapped(pair_folder, pair_sizes)
     word_kinds = np.sum([r.frequent for r in of_words] or [[0] * 5], axis=0)
     word_discounts = _discounts(*word_kinds[:4])
     kinds = int(pairs.first[-1])
     taken = word_discounts[1] * word_kinds[0] + word_discounts[2] * word_kinds[1] + word_discounts[3] * word_kinds[2:].sum()
-    pair_discounts = _discounts(*np.sum([x[1:] for x in about.values()] or [[0] * 4], axis=0))
-    return LanguageModel(words, pairs, tokens, pair_discounts, word_discounts, kinds, taken / kinds if kinds else 1.0)
+    triples = Triples(triple_folder, triple_sizes)
+    return LanguageModel(words, pairs, triples, tokens, triple_discounts, pair_discounts, word_discounts, kinds, taken / kinds if kinds else 1.0)
 
 
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:

@@ -1,6 +1,6 @@
 """Sorted hash arrays in the shared folder, which tasks write and workers map into memory.
 
-Keys are spread over buckets by their highest bits. Each bucket is a few ``.npy`` files, written by one
+Keys are spread over buckets, a power of two of them, by their highest bits. Each bucket is a few ``.npy`` files, written by one
 task under another name first, so a task that runs again leaves the same files.
 """
 
@@ -34,9 +34,9 @@ def bucket_of(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(56)).astype(np.int64)
 
 
-def by_bucket(keys: np.ndarray) -> np.ndarray:
+def by_bucket(keys: np.ndarray, buckets: int = BUCKETS) -> np.ndarray:
     """Where each bucket begins in sorted keys, and the end."""
-    return np.append(np.searchsorted(keys, np.arange(BUCKETS, dtype=np.uint64) << np.uint64(56)), len(keys))
+    return np.append(np.searchsorted(keys, np.arange(buckets, dtype=np.uint64) << np.uint64(65 - buckets.bit_length())), len(keys))
 
 
 def save(folder: str, bucket: int, **arrays: np.ndarray) -> None:
@@ -67,7 +67,7 @@ class Mapped:
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The number of each of the sorted keys; -1 where there is none."""
         numbers = np.full(len(keys), -1)
-        bounds = by_bucket(keys)
+        bounds = by_bucket(keys, len(self.first) - 1)
         for bucket in np.flatnonzero((np.diff(bounds) > 0) & (np.diff(self.first) > 0)):
             asked, have = keys[bounds[bucket] : bounds[bucket + 1]], self.part("keys", bucket)
             at = np.minimum(np.searchsorted(have, asked), len(have) - 1)

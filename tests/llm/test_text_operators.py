@@ -172,26 +172,40 @@ def test_scores_equal_plain_counts(spark):
     assert rows[0].base_score == pytest.approx(sum(map(chance, ["a", "b", "a", "b", None])))
     assert (rows[1].n_tokens, rows[1].n_known, rows[2].n_tokens) == (3, 2, 1)
 
-    pairs = Counter((before, word) for own in tokens for before, word in zip([None, *own], own))
-    total, before_word = Counter(), Counter(word for _, word in pairs)
-    for (before, _), count in pairs.items():
-        total[before] += count
-    taken, taken_alone = model.pair_discounts, model.word_discounts
-    spread = sum(taken_alone[min(n, 3)] for n in before_word.values()) / len(pairs) / (len(counts) + 1)
-
-    def likely(before: str | None, word: str | None) -> float:
-        """The chance of a word after another, from plain counts."""
-        alone = max(before_word[word] - taken_alone[min(before_word[word], 3)], 0) / len(pairs) + spread
-        if not total[before]:
-            return alone
-        left = sum(taken[min(n, 3)] for (other, _), n in pairs.items() if other == before)
-        count = pairs[before, word]
-        return (max(count - taken[min(count, 3)], 0) + left * alone) / total[before]
-
-    for before in [*counts, "zz"]:
-        assert sum(likely(before, word) for word in [*counts, "zz"]) == pytest.approx(1)
+    triples = Counter(triple for own in tokens for triple in zip([None, None, *own], [None, *own], own))
+    pairs = Counter((before, word) for _, before, word in triples)
+    words = Counter(word for _, word in pairs)
+    spread = sum(model.word_discounts[min(n, 3)] for n in words.values()) / len(pairs) / (len(counts) + 1)
+
+    def after(seen: dict, taken: np.ndarray, word: str | None, shorter: float) -> float:
+        """The chance of a word, from plain counts of what follows and the chance in a shorter context."""
+        if not seen:
+            return shorter
+        own = max(seen.get(word, 0) - taken[min(seen.get(word, 0), 3)], 0)
+        return (own + sum(taken[min(n, 3)] for n in seen.values()) * shorter) / sum(seen.values())
+
+    def likely(first: str | None, second: str | None, word: str | None) -> float:
+        alone = max(words[word] - model.word_discounts[min(words[word], 3)], 0) / len(pairs) + spread
+        after_one = after({w: n for (v, w), n in pairs.items() if v == second}, model.pair_discounts, word, alone)
+        return after({w: n for (u, v, w), n in triples.items() if (u, v) == (first, second)}, model.triple_discounts, word, after_one)
+
+    for first in [*counts, "zz"]:
+        for second in [*counts, "zz"]:
+            assert sum(likely(first, second, word) for word in [*counts, "zz"]) == pytest.approx(1)
     for doc_id, own in enumerate((["a", "b", "a", "b", None], ["zz", "a", None], [None])):
-        assert rows[doc_id].score == pytest.approx(sum(np.log10(likely(*pair)) for pair in zip([None, *own], own)))
+        assert rows[doc_id].score == pytest.approx(sum(np.log10(likely(*t)) for t in zip([None, None, *own], [None, *own], own)))
+
+
+def test_scores_of_odd_tables(spark):
+    columns = "doc_id long, text string, counts string, words long"
+    rows = [(1, "a b " * 200_000, None, 1), (1, "a b", "x", None), (1, "a b", "x", None), (None, None, None, None)]
+    documents = spark.createDataFrame(rows, columns)
+    found = language_model.score_texts(documents, language_model.train(documents)).collect()
+    assert sorted(r.n_tokens for r in found) == [1, 3, 3, 400_001]
+    assert len({r.score for r in found if r.n_tokens == 3}) == 1
+    none = language_model.train(documents.limit(0))
+    assert language_model.score_texts(documents.limit(0), none).count() == 0
+    assert all(r.n_known == 0 and np.isfinite(r.score) for r in language_model.score_texts(documents, none).collect())
 
 
 def test_secrets_keep_pattern_spans_and_hide_them(spark):
