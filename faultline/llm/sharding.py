@@ -51,10 +51,9 @@ def assign_shards(rows: DataFrame, key: str, shards: int = SHARDS, slots: int =
     return placed.join(F.broadcast(lookup), "slot").select("row.*", F.col("holder").cast("int").alias("shard"))
 
 
-def write_shards(placed: DataFrame, path: str, tasks_per_shard: int = 8) -> None:
-    """Write one folder for each shard, each by several tasks, so that none waits for a large one."""
-    salted = placed.repartition("shard", (F.rand(7) * tasks_per_shard).cast("int"))
-    salted.write.partitionBy("shard").parquet(path)
+def write_shards(placed: DataFrame, path: str) -> None:
+    """Write one folder for each shard. Large shards are split over tasks, and a repeated task writes the same rows."""
+    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

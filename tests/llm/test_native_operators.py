@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import struct
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 from faultline.llm import components, embedding_join, sharding, url_filter
 
 RULES = [("com", "/"), ("example.com", "/en/"), ("www.example.com", "/en/"), ("net", "/es/"), ("net", "/fr/")]
 
 
+def _signed(value: int) -> int:
+    return value - (1 << 64) if value >> 63 else value
+
+
 def test_longest_rule_decides(spark):
     urls = [
         None, "", "no scheme", "http://", "http://a.com", "http://a.com/", "HTTPS://WWW.Example.com/en/x?y#z", "http://example.com/en/",
@@ -37,6 +43,23 @@ def test_shards_are_even_and_stable(spark):
     assert placed.where("doc_id = 1").distinct().count() == 1
 
 
+def test_shards_follow_the_table_and_are_written_whole(spark, tmp_path):
+    keys = [0, 1, -5, 2**60, *range(100, 400), *[7] * 200]
+    placed = sharding.assign_shards(spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "doc_id long, slot int"), "doc_id")
+    table = sharding.slot_table([f"shard-{i}" for i in range(sharding.SHARDS)])
+    expected = sorted((k, i, table[_signed(xxhash.xxh64_intdigest(struct.pack("<q", k), seed=42)) % sharding.SLOTS]) for i, k in enumerate(keys))
+    assert sorted(map(tuple, placed.collect())) == expected
+    sharding.write_shards(placed, str(tmp_path / "shards"))
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "shards")).collect())) == expected
+
+
+def test_urls_and_shards_run_no_python(spark):
+    pages = spark.range(3).selectExpr("id AS page_id", "'http://a.com/' AS url")
+    for result in (url_filter.judge_urls(pages, spark.sql(url_filter.CRAWL_RULES_SQL)), sharding.assign_shards(pages, "page_id")):
+        plan = result._jdf.queryExecution().toString()
+        assert not [word for word in ("Python", "Pandas", "Arrow", "ExternalRDD") if word in plan]
+
+
 @pytest.mark.parametrize("tile", [embedding_join.TILE, 3])
 def test_vector_links_equal_all_pairs(spark, monkeypatch, tile):
     monkeypatch.setattr(embedding_join, "TILE", tile)
