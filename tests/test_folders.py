@@ -40,4 +40,5 @@ def test_published_rows_are_read_with_and_without_folder_names(spark, workdir):
     for name in names:
         own = lake.read_published(spark, workdir, schema, columns, inside={"name": name})
         assert own.collect() == [(name, 5, "x")] * 2 and len(own.inputFiles()) == 1
+    assert lake.read_published(spark, workdir, schema, columns, inside={"name": ..., "sensor_id": "5"}).count() == len(names) * 2
     assert lake.read_published(spark, workdir, schema, columns, inside={"name": "none"}).count() == 0
