@@ -126,3 +126,15 @@ def test_small_files_are_merged_by_date_and_size(spark, workdir, monkeypatch):
     maintained.compact_raw_log(spark, workdir, file_bytes=limit).collect()
     assert parts.current(spark, workdir) == files
     assert len(parts.unlisted_folders(spark, workdir, "raw_log")) > 20
+
+
+def test_files_appended_apart_have_data_files_of_their_own(spark, workdir):
+    landed = dt.datetime(2023, 1, 1)
+    line = "[2022-03-0{} 08:00:00]\tERROR\tsensor[1]:\t(temperature\t1.5, vibration\t1.5)"  # made up
+    rows = [(f"log{i}", n, line.format(n), landed) for i in range(3) for n in (1, 2)] + [("log0", 3, "junk", landed)]
+    log = spark.createDataFrame(rows, "file_name STRING, line_no BIGINT, line STRING, landed_at TIMESTAMP")
+    assert maintained.ingest_new_log_files(log, workdir, apart=True)
+    assert not maintained.ingest_new_log_files(log, workdir, apart=True)
+    found = maintained.compact_raw_log(spark, workdir).select("day", "lines", "files_before", "files_after").collect()
+    assert sorted(map(tuple, found), key=str) == [(1, 3, 3, 1), (2, 3, 3, 1), (None, 1, 1, 1)]
+    assert maintained.read_log(spark, workdir).count() == len(rows)
