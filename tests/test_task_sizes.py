@@ -20,3 +20,11 @@ def _plan(spark, name: str) -> str:
 def test_filters_do_not_parse_lines_again(spark, name):
     filters = [line for line in _plan(spark, name).splitlines() if "Filter" in line]
     assert not [line for line in filters if "regexp_extract(CASE WHEN Contains(line" in line]
+
+
+@pytest.mark.parametrize("name", ["cumulative_failures_by_group", "failure_episodes", "sensor_failure_streaks",
+                                  "co_failing_equipment_pairs"])
+def test_narrow_rows_are_dealt_over_all_shuffle_partitions(spark, name):
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    dealt = [line for line in _plan(spark, name).splitlines() if "RepartitionByExpression" in line]
+    assert dealt and all(line.rstrip().endswith(f", {parts}") for line in dealt)
