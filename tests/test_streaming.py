@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
+from faultline.plans import lake
 from faultline.schemas import FAILURE_LOG
 from faultline.streaming import jobs as streams
 
@@ -17,23 +20,45 @@ def _stamp(name: str, number: int, time: str) -> tuple:
     return name, number, line, dt.datetime(2022, 3, 2)
 
 
-def test_late_lines_count_within_the_bound_only(spark, workdir):
-    landing = os.path.join(workdir, "landing")
-    # File by file: once event time has passed 15:00, lines of hours that ended by 13:00 are too late.
-    files = [["10:10", "10:20"], ["11:50", "10:30"], ["15:00"], ["15:10"], ["10:40", "13:30"], ["20:00"], ["20:01"]]
+def _land(spark, landing: str, files: list[list[str]]) -> None:
     for i, times in enumerate(files):
         rows = spark.createDataFrame([_stamp(str(i), n, t) for n, t in enumerate(times)], FAILURE_LOG)
         rows.coalesce(1).write.mode("append").parquet(landing)
         for name in os.listdir(landing):
             if name.endswith(".parquet") and os.path.getmtime(os.path.join(landing, name)) > 1_000_000_000:
                 os.utime(os.path.join(landing, name), (1000 * (i + 1),) * 2)
+
+
+def _tables(spark) -> tuple:
     maps = spark.createDataFrame([(10, 1)], "equipment_id INT, sensor_id INT")
-    equipment = spark.createDataFrame([(10, "A", "G")], "equipment_id INT, name STRING, group_name STRING")
+    return maps, spark.createDataFrame([(10, "A", "G")], "equipment_id INT, name STRING, group_name STRING")
+
+
+def test_late_lines_count_within_the_bound_only(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    # File by file: once event time has passed 15:00, lines of hours that ended by 13:00 are too late.
+    files = [["10:10", "10:20"], ["11:50", "10:30"], ["15:00"], ["15:10"], ["10:40", "13:30"], ["20:00"], ["20:01"]]
+    _land(spark, landing, files)
     out = os.path.join(workdir, "out")
     streams.start_hourly_failures_with_watermark(
-        streams.landed_log_stream(spark, landing), maps, equipment, out, os.path.join(workdir, "checkpoint")
+        streams.landed_log_stream(spark, landing), *_tables(spark), out, os.path.join(workdir, "checkpoint")
     ).awaitTermination()
     rows = streams.read_batches(spark, out, HOURLY, ["equipment_name", "window_start", "failures"])
     found = sorted((r["equipment_name"], r["window_start"].hour, r["failures"]) for r in rows.collect())
     # 10:30 came late and counts, 10:40 came too late; the hour of 20:00 was still open at the end.
     assert found == [("A", 10, 3), ("A", 11, 1), ("A", 13, 1), ("A", 15, 2)]
+
+
+@pytest.mark.parametrize(("answer", "schema", "expected"), [
+    ("top_equipment", "equipment_name STRING, failures BIGINT", ("A", 4)),
+])
+def test_counts_of_earlier_batches_are_added_to_without_a_part_per_shuffle_partition(spark, workdir, answer, schema, expected):
+    landing, out, checkpoint = (os.path.join(workdir, name) for name in ("landing", "out", "checkpoint"))
+    _land(spark, landing, [["10:10", "10:20"], ["11:50"], ["10:30"]])
+    for _ in range(2):  # the second run finds nothing new
+        streams.start_failure_answer(
+            streams.landed_log_stream(spark, landing), *_tables(spark), answer, out, checkpoint
+        ).awaitTermination()
+    rows = lake.read_published(spark, out, schema, [field.split()[0] for field in schema.split(", ")]).collect()
+    assert [tuple(row) for row in rows] == [expected]
+    assert not os.path.exists(os.path.join(checkpoint, "state"))
