@@ -62,3 +62,14 @@ def test_counts_of_earlier_batches_are_added_to_without_a_part_per_shuffle_parti
     rows = lake.read_published(spark, out, schema, [field.split()[0] for field in schema.split(", ")]).collect()
     assert [tuple(row) for row in rows] == [expected]
     assert not os.path.exists(os.path.join(checkpoint, "state"))
+
+
+def test_late_lines_add_to_their_hour_of_an_earlier_batch(spark, workdir):
+    landing, out, checkpoint = (os.path.join(workdir, name) for name in ("landing", "out", "checkpoint"))
+    _land(spark, landing, [["10:10", "10:20"], ["15:00"], ["10:30"]])
+    streams.start_hourly_failures(
+        streams.landed_log_stream(spark, landing), *_tables(spark), out, checkpoint
+    ).awaitTermination()
+    rows = lake.read_published(spark, out, HOURLY, ["equipment_name", "window_start", "failures"]).collect()
+    assert sorted((r["equipment_name"], r["window_start"].hour, r["failures"]) for r in rows) == [("A", 10, 3), ("A", 15, 1)]
+    assert not os.path.exists(os.path.join(checkpoint, "state"))
