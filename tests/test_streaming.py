@@ -51,6 +51,7 @@ def test_late_lines_count_within_the_bound_only(spark, workdir):
 
 @pytest.mark.parametrize(("answer", "schema", "expected"), [
     ("top_equipment", "equipment_name STRING, failures BIGINT", ("A", 4)),
+    ("sensor_ranking", "equipment_name STRING, sensor_id INT, failures BIGINT, rank INT", ("A", 1, 4, 1)),
 ])
 def test_counts_of_earlier_batches_are_added_to_without_a_part_per_shuffle_partition(spark, workdir, answer, schema, expected):
     landing, out, checkpoint = (os.path.join(workdir, name) for name in ("landing", "out", "checkpoint"))
