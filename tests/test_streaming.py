@@ -74,3 +74,15 @@ def test_late_lines_add_to_their_hour_of_an_earlier_batch(spark, workdir):
     rows = lake.read_published(spark, out, HOURLY, ["equipment_name", "window_start", "failures"]).collect()
     assert sorted((r["equipment_name"], r["window_start"].hour, r["failures"]) for r in rows) == [("A", 10, 3), ("A", 15, 1)]
     assert not os.path.exists(os.path.join(checkpoint, "state"))
+
+
+def test_open_windows_are_dealt_over_the_cores_only(spark, workdir):
+    landing, out, checkpoint = (os.path.join(workdir, name) for name in ("landing", "out", "checkpoint"))
+    _land(spark, landing, [["10:10"]])
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    streams.start_hourly_failures_with_watermark(
+        streams.landed_log_stream(spark, landing), *_tables(spark), out, checkpoint
+    ).awaitTermination()
+    written = [name for name in os.listdir(os.path.join(checkpoint, "state", "0")) if name.isdigit()]
+    assert len(written) == spark.sparkContext.defaultParallelism < int(parts)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == parts
