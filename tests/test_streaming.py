@@ -86,3 +86,12 @@ def test_open_windows_are_dealt_over_the_cores_only(spark, workdir):
     written = [name for name in os.listdir(os.path.join(checkpoint, "state", "0")) if name.isdigit()]
     assert len(written) == spark.sparkContext.defaultParallelism < int(parts)
     assert spark.conf.get("spark.sql.shuffle.partitions") == parts
+
+
+def test_a_batch_writes_few_files_for_a_date(spark, workdir):
+    landing, raw = os.path.join(workdir, "landing"), os.path.join(workdir, "raw")
+    _land(spark, landing, [["10:10", "11:10"]] * 12)
+    stream = streams.landed_log_stream(spark, landing, files_per_batch=12)
+    streams.start_raw_log_ingest(stream, raw, os.path.join(workdir, "checkpoint")).awaitTermination()
+    written = spark.read.parquet(raw)
+    assert written.count() == 24 and len(written.inputFiles()) == 1
