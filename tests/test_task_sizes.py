@@ -28,3 +28,8 @@ def test_narrow_rows_are_dealt_over_all_shuffle_partitions(spark, name):
     parts = spark.conf.get("spark.sql.shuffle.partitions")
     dealt = [line for line in _plan(spark, name).splitlines() if "RepartitionByExpression" in line]
     assert dealt and all(line.rstrip().endswith(f", {parts}") for line in dealt)
+
+
+@pytest.mark.parametrize(("name", "steps"), [("rolling_7day_failures_by_equipment", 4)])
+def test_every_step_over_many_narrow_rows_is_dealt(spark, name, steps):
+    assert _plan(spark, name).count("RepartitionByExpression") >= steps
