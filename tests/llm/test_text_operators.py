@@ -308,3 +308,12 @@ def test_quality_is_learned_from_the_end_of_long_texts(spark):
     labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
     scores = {r.doc_id: r.score for r in quality.score_quality(documents, quality.learn_quality(documents, labels)).collect()}
     assert np.mean([(scores[i] > 0.5) == i % 2 for i in range(40, 60)]) >= 0.9
+
+
+def test_counts_are_packed_small_and_come_back_whole():
+    made = np.random.default_rng(1)
+    keys, words = np.sort(made.integers(0, 1 << 58, 20_000, np.uint64)), made.integers(0, 1 << 17, 30_000, np.uint32)
+    for values, rising, share in ((keys, True, 0.8), (words, False, 0.6), (keys[:1], True, 3)):
+        packed = language_model._packed(values, rising)
+        assert len(packed) < share * values.nbytes
+        assert (language_model._unpacked(packed, values.dtype.type, rising) == values).all()
