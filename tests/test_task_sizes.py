@@ -31,6 +31,6 @@ def test_narrow_rows_are_dealt_over_all_shuffle_partitions(spark, name):
 
 
 @pytest.mark.parametrize(("name", "steps"), [("rolling_7day_failures_by_equipment", 4), ("failure_episodes", 2),
-                                             ("mean_gap_between_failures_by_sensor", 2)])
+                                             ("mean_gap_between_failures_by_sensor", 2), ("cumulative_failures_by_group", 2)])
 def test_every_step_over_many_narrow_rows_is_dealt(spark, name, steps):
     assert _plan(spark, name).count("RepartitionByExpression") >= steps
