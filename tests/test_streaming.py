@@ -76,6 +76,26 @@ def test_late_lines_add_to_their_hour_of_an_earlier_batch(spark, workdir):
     assert not os.path.exists(os.path.join(checkpoint, "state"))
 
 
+@pytest.mark.parametrize("answer", ["hourly", "failures_by_sensor"])
+def test_counts_that_are_the_answer_are_written_once(spark, workdir, answer):
+    landing, out, checkpoint = (os.path.join(workdir, name) for name in ("landing", "out", "checkpoint"))
+    _land(spark, landing, [["10:10", "10:20"], ["10:30"]])
+    stream = streams.landed_log_stream(spark, landing)
+    if answer == "hourly":
+        streams.start_hourly_failures(stream, *_tables(spark), out, checkpoint).awaitTermination()
+    else:
+        streams.start_failure_answer(stream, *_tables(spark), answer, out, checkpoint).awaitTermination()
+    published = lake.latest_version(spark, out).path
+    assert [r["failures"] for r in spark.read.parquet(published).collect()] == [3]
+    assert [tuple(r) for r in spark.read.parquet(os.path.join(checkpoint, "counts", "1")).collect()] == [(published,)]
+
+
+def test_ranking_kept_counts_does_not_add_them_up_again(spark):
+    counts = spark.createDataFrame([("G", "A", 1, 4)], "equipment_group_name STRING, equipment_name STRING, sensor_id INT, failures BIGINT")
+    plan = streams.ANSWERS["sensor_ranking"](counts)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1  # how many sensors share a count
+
+
 def test_open_windows_are_dealt_over_the_cores_only(spark, workdir):
     landing, out, checkpoint = (os.path.join(workdir, name) for name in ("landing", "out", "checkpoint"))
     _land(spark, landing, [["10:10"]])
