@@ -22,6 +22,11 @@ def test_filters_do_not_parse_lines_again(spark, name):
     assert not [line for line in filters if "regexp_extract(CASE WHEN Contains(line" in line]
 
 
+def test_filters_do_not_type_map_ids_again(spark):
+    filters = [line for line in _plan(spark, "failures_by_sensor").splitlines() if "Filter" in line]
+    assert not [line for line in filters if "try_cast" in line and "_sensor_at" in line]
+
+
 @pytest.mark.parametrize("name", ["cumulative_failures_by_group", "failure_episodes", "sensor_failure_streaks",
                                   "co_failing_equipment_pairs"])
 def test_narrow_rows_are_dealt_over_all_shuffle_partitions(spark, name):
