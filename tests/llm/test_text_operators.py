@@ -317,3 +317,28 @@ def test_counts_are_packed_small_and_come_back_whole():
         packed = language_model._packed(values, rising)
         assert len(packed) < share * values.nbytes
         assert (language_model._unpacked(packed, values.dtype.type, rising) == values).all()
+
+
+@pytest.mark.parametrize("words", [0, 1, 2, 1000, 70_000, 5_000_000, (1 << 32) - 1])
+def test_pair_keys_give_their_words_back(words):
+    keys = language_model.PairKeys(words.bit_length() or 1)
+    unknown = (1 << keys.bits) - 1
+    before, word = np.random.default_rng(3).integers(-1, max(words, 1), (2, 1000))
+    made = keys.of(before, word)
+    assert len(np.unique(made)) == len({*zip(before.tolist(), word.tolist(), strict=True)})
+    for given, back in zip((before, word), keys.words(made), strict=True):
+        assert (np.where(given < 0, unknown, given) == back.astype(np.int64)).all()
+
+
+def test_small_counts_keep_large_ones():
+    values = np.array([0, 1, 254, 255, 256, 1 << 40, 7])
+    assert (language_model._taken(language_model._small(values), np.array([5, 0, 3, 2, 4, 6, 1])) == values[[5, 0, 3, 2, 4, 6, 1]]).all()
+
+
+def test_stored_counts_take_few_bytes_a_triple(spark):
+    # Made-up texts in which nearly every triple is new.
+    numbers = np.random.default_rng(1).integers(0, 5000, (30, 20_000))
+    model = language_model.train(spark.createDataFrame([(" ".join(map(str, row)),) for row in numbers.tolist()], "text string"))
+    folders = {table.folder for table in vars(model).values() if hasattr(table, "folder")}
+    stored = sum(os.path.getsize(os.path.join(folder, name)) for folder in folders for name in os.listdir(folder))
+    assert stored < 16 * numbers.size
