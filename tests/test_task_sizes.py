@@ -7,6 +7,8 @@ import os
 import pytest
 
 from faultline import jobs
+from faultline.operators.fact import PARTS_PER_READ
+from faultline.session import setting
 from tests.conftest import data_dir
 
 
@@ -39,3 +41,10 @@ def test_narrow_rows_are_dealt_over_all_shuffle_partitions(spark, name):
                                              ("mean_gap_between_failures_by_sensor", 2), ("cumulative_failures_by_group", 2)])
 def test_every_step_over_many_narrow_rows_is_dealt(spark, name, steps):
     assert _plan(spark, name).count("RepartitionByExpression") >= steps
+
+
+def test_daily_counts_are_dealt_by_the_size_of_the_log_too(spark):
+    with setting(spark, "spark.sql.shuffle.partitions", 2):
+        dealt = [line for line in _plan(spark, "cumulative_failures_by_group").splitlines() if "RepartitionByExpression" in line]
+    parts = [int(line.rsplit(",", 1)[1]) for line in dealt]
+    assert len(parts) == 2 and min(parts) >= PARTS_PER_READ
